@@ -135,3 +135,42 @@ def owned_by_user(rows: DataFrame, logins: DataFrame, real_only: bool = True) ->
     """Attach ``user_uid`` to rows that carry a ``login``, one row per owning login row."""
     owners = real_logins(logins) if real_only else distinct_logins(logins).select("user_uid", "login")
     return rows.join(owners, "login")
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+# Common table expressions shared by the SQL statements that state what the
+# brokerage operators return; tables are views named after the stored tables.
+
+REAL_LOGINS_CTE = """real_logins AS (
+    SELECT user_uid, login FROM (SELECT DISTINCT user_uid, login, account_type FROM tb_logins) d
+    WHERE account_type IS NOT NULL AND account_type <> 'demo')"""
+
+REGISTRATIONS_CTE = """registrations AS (
+    SELECT uuid, min(registration_date) AS registration_date FROM tb_users GROUP BY uuid)"""
+
+USER_COUNTRIES_CTE = """user_countries AS (SELECT DISTINCT uuid, country FROM tb_users)"""
+
+FIRST_DEPOSITS_CTE = """first_deposits AS (
+    SELECT r.user_uid, min(o.operation_date) AS first_deposit_at
+    FROM tb_operations o JOIN real_logins r ON o.login = r.login
+    WHERE o.operation_type = 'deposit' AND o.operation_date IS NOT NULL
+    GROUP BY r.user_uid)"""
+
+FIRST_TRADES_CTE = """first_trades AS (
+    SELECT r.user_uid, min(t.order_close_date) AS first_trade_at
+    FROM tb_orders t JOIN real_logins r ON t.login = r.login
+    WHERE t.order_close_date IS NOT NULL
+    GROUP BY r.user_uid)"""
+
+
+def duration_sql(x: str) -> str:
+    """SQL text rendering seconds ``x`` as ``<d>d <hh>h <mm>m <ss>s``."""
+    a = f"abs({x})"
+    return (f"CASE WHEN {x} IS NULL THEN NULL ELSE (CASE WHEN {x} < 0 THEN '-' ELSE '' END) || "
+            f"CAST({a} // 86400 AS VARCHAR) || 'd ' || lpad(CAST(({a} % 86400) // 3600 AS VARCHAR), 2, '0') || 'h ' || "
+            f"lpad(CAST(({a} % 3600) // 60 AS VARCHAR), 2, '0') || 'm ' || lpad(CAST({a} % 60 AS VARCHAR), 2, '0') || 's' END")
+
+
+def trunc_mean_sql(x: str) -> str:
+    """SQL text of the mean of ``x`` truncated toward zero (null when no value)."""
+    return f"CAST(CASE WHEN count({x}) > 0 THEN CAST(sum({x}) AS HUGEINT) // count({x}) END AS BIGINT)"

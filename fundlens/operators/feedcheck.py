@@ -54,3 +54,29 @@ def feed_file_summary(lines: DataFrame) -> DataFrame:
                     F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"),
                     F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
                     F.coalesce(F.col("_h") == 1, F.lit(False)).alias("header_ok")))
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------------------
+
+_FILE_DAY_SQL = "CAST(strptime(regexp_extract(file_name, 'txn_([0-9]{8})', 1), '%Y%m%d') AS DATE)"
+
+LATE_LINES_SQL = f"""WITH {feed.FEED_CTES}
+SELECT file_name, line_no, id, transaction_date,
+       CAST(date_diff('day', CAST(transaction_date AS DATE), {_FILE_DAY_SQL}) AS INTEGER) AS days_late
+FROM feed_good WHERE CAST(transaction_date AS DATE) < {_FILE_DAY_SQL}"""
+
+FILE_SUMMARY_SQL = f"""WITH {feed.FEED_CTES},
+per_file AS (
+    SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE NOT ok) AS malformed,
+           count(*) FILTER (WHERE ok AND CAST(transaction_date AS DATE) < {_FILE_DAY_SQL}) AS late_lines,
+           count(DISTINCT id) FILTER (WHERE ok) AS distinct_ids
+    FROM feed_checked GROUP BY file_name),
+headers AS (
+    SELECT file_name, bool_or(lower(line) = '{feed.HEADER}') AS header_ok
+    FROM transaction_file_lines WHERE line_no = 1 GROUP BY file_name),
+names AS (SELECT DISTINCT file_name FROM transaction_file_lines)
+SELECT n.file_name, CAST(strptime(regexp_extract(n.file_name, 'txn_([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS file_day,
+       CAST(coalesce(p.data_lines, 0) AS BIGINT) AS data_lines, CAST(coalesce(p.malformed, 0) AS BIGINT) AS malformed,
+       CAST(coalesce(p.late_lines, 0) AS BIGINT) AS late_lines, CAST(coalesce(p.distinct_ids, 0) AS BIGINT) AS distinct_ids,
+       coalesce(h.header_ok, false) AS header_ok
+FROM names n LEFT JOIN per_file p ON p.file_name = n.file_name LEFT JOIN headers h ON h.file_name = n.file_name"""

@@ -275,3 +275,118 @@ def registration_cohort_conversion(users: DataFrame, logins: DataFrame, operatio
             .agg(F.count(F.lit(1)).alias("registered"),
                  F.count("_dep").alias("deposited_7d"),
                  F.count("_trd").alias("traded_7d")))
+
+
+# --- Reference SQL (DuckDB), at as_of 2024-07-01 with a 90-day lookback -----------
+
+_CUTOFF_SQL = "TIMESTAMP '2024-04-02 00:00:00'"
+_WITH = f"WITH {A.REAL_LOGINS_CTE},\n{A.REGISTRATIONS_CTE},\n{A.USER_COUNTRIES_CTE}"
+
+FIRST_TOUCH_FUNNEL_SQL = f"""{_WITH},
+{A.FIRST_DEPOSITS_CTE},
+{A.FIRST_TRADES_CTE},
+per_user AS (
+    SELECT r.uuid, date_diff('second', d.first_deposit_at, t.first_trade_at) AS gap
+    FROM registrations r JOIN first_deposits d ON d.user_uid = r.uuid JOIN first_trades t ON t.user_uid = r.uuid
+    WHERE r.registration_date > {_CUTOFF_SQL}),
+by_country AS (
+    SELECT c.country, {A.trunc_mean_sql('gap')} AS avg_diff_sec, count(*) AS n
+    FROM per_user p JOIN user_countries c ON c.uuid = p.uuid GROUP BY c.country)
+SELECT country, {A.duration_sql('avg_diff_sec')} AS avg_diff, avg_diff_sec,
+       CAST(n AS BIGINT) AS number_of_customers
+FROM by_country ORDER BY n DESC, country NULLS FIRST"""
+
+# Stage events after the cutoff for tb_users uuids owning a real login.
+_STAGE_EVENTS = f"""{_WITH},
+owners AS (SELECT DISTINCT uuid FROM tb_users WHERE uuid IN (SELECT user_uid FROM real_logins)),
+dep AS (
+    SELECT r.user_uid, min(o.operation_date) AS t FROM tb_operations o JOIN real_logins r ON o.login = r.login
+    WHERE o.operation_type = 'deposit' AND o.operation_date > {_CUTOFF_SQL} GROUP BY r.user_uid),
+trd AS (
+    SELECT r.user_uid, min(t.order_close_date) AS t FROM tb_orders t JOIN real_logins r ON t.login = r.login
+    WHERE t.order_close_date > {_CUTOFF_SQL} GROUP BY r.user_uid),
+events AS (
+    SELECT o.uuid, 1 AS stage, g.registration_date AS stage_time
+    FROM owners o JOIN registrations g ON g.uuid = o.uuid WHERE g.registration_date > {_CUTOFF_SQL}
+    UNION ALL SELECT o.uuid, 2, d.t FROM owners o JOIN dep d ON d.user_uid = o.uuid
+    UNION ALL SELECT o.uuid, 3, t.t FROM owners o JOIN trd t ON t.user_uid = o.uuid),
+staged_events AS (
+    SELECT uuid, stage, stage_time, count(*) OVER (PARTITION BY uuid) AS stages_reached FROM events)"""
+
+EVENT_LOG_FUNNEL_SQL = f"""{_STAGE_EVENTS},
+nexts AS (
+    SELECT uuid, stage, stage_time,
+           lead(stage_time) OVER (PARTITION BY uuid ORDER BY stage_time, stage) AS next_time
+    FROM staged_events WHERE stages_reached = 3),
+gaps AS (SELECT uuid, date_diff('second', stage_time, next_time) AS gap FROM nexts WHERE stage = 2),
+by_country AS (
+    SELECT c.country, {A.trunc_mean_sql('gap')} AS avg_diff_sec, count(*) AS n
+    FROM gaps g JOIN user_countries c ON c.uuid = g.uuid GROUP BY c.country)
+SELECT country, {A.duration_sql('avg_diff_sec')} AS avg_diff, avg_diff_sec,
+       CAST(n AS BIGINT) AS number_of_customers
+FROM by_country ORDER BY n DESC, country NULLS FIRST"""
+
+STAGE_LOG_SQL = f"""{_STAGE_EVENTS}
+SELECT uuid, CAST(stage AS INTEGER) AS stage, stage_time, CAST(stages_reached AS INTEGER) AS stages_reached
+FROM staged_events"""
+
+STAGE_DISTRIBUTION_SQL = f"""{_STAGE_EVENTS},
+per_user AS (SELECT DISTINCT uuid, stages_reached FROM staged_events)
+SELECT c.country, CAST(p.stages_reached AS INTEGER) AS stages_reached, CAST(count(*) AS BIGINT) AS users
+FROM per_user p JOIN user_countries c ON c.uuid = p.uuid GROUP BY c.country, p.stages_reached"""
+
+NEXT_EVENT_GAP_SQL = f"""{_STAGE_EVENTS},
+nexts AS (
+    SELECT uuid, stage, stage_time,
+           lead(stage) OVER (PARTITION BY uuid ORDER BY stage_time, stage) AS next_stage,
+           lead(stage_time) OVER (PARTITION BY uuid ORDER BY stage_time, stage) AS next_time
+    FROM staged_events)
+SELECT uuid, CAST(stage AS INTEGER) AS stage, stage_time, CAST(next_stage AS INTEGER) AS next_stage, next_time,
+       CAST(date_diff('second', stage_time, next_time) AS BIGINT) AS gap_sec
+FROM nexts"""
+
+BOTH_LEGS_FUNNEL_SQL = f"""{_WITH},
+{A.FIRST_DEPOSITS_CTE},
+{A.FIRST_TRADES_CTE},
+entrants AS (
+    SELECT uuid, registration_date FROM registrations
+    WHERE registration_date > {_CUTOFF_SQL} AND uuid IN (SELECT user_uid FROM real_logins)),
+per_user AS (
+    SELECT e.uuid,
+           date_diff('second', e.registration_date, d.first_deposit_at) AS leg1,
+           CASE WHEN d.first_deposit_at IS NOT NULL
+                THEN date_diff('second', d.first_deposit_at, t.first_trade_at) END AS leg2
+    FROM entrants e LEFT JOIN first_deposits d ON d.user_uid = e.uuid
+    LEFT JOIN first_trades t ON t.user_uid = e.uuid)
+SELECT c.country, CAST(count(*) AS BIGINT) AS registered, CAST(count(leg1) AS BIGINT) AS deposited,
+       CAST(count(leg2) AS BIGINT) AS traded,
+       {A.trunc_mean_sql('leg1')} AS reg_to_deposit_sec, {A.trunc_mean_sql('leg2')} AS deposit_to_trade_sec
+FROM per_user p JOIN user_countries c ON c.uuid = p.uuid GROUP BY c.country"""
+
+_GAPS = f"""WITH {A.REAL_LOGINS_CTE},
+{A.FIRST_DEPOSITS_CTE},
+{A.FIRST_TRADES_CTE},
+gaps AS (
+    SELECT d.user_uid, d.first_deposit_at, t.first_trade_at,
+           CAST(date_diff('second', d.first_deposit_at, t.first_trade_at) AS BIGINT) AS gap_sec
+    FROM first_deposits d JOIN first_trades t ON t.user_uid = d.user_uid)"""
+
+DEPOSIT_TO_TRADE_GAP_SQL = f"""{_GAPS}
+SELECT user_uid, first_deposit_at, first_trade_at, gap_sec, {A.duration_sql('gap_sec')} AS gap_text FROM gaps"""
+
+TRADE_BEFORE_DEPOSIT_SQL = f"""{_GAPS}
+SELECT user_uid, first_trade_at, first_deposit_at, -gap_sec AS lead_sec FROM gaps
+WHERE first_trade_at < first_deposit_at"""
+
+COHORT_CONVERSION_SQL = f"""WITH {A.REAL_LOGINS_CTE},
+reg AS (SELECT uuid, min(registration_date) AS r FROM tb_users GROUP BY uuid HAVING min(registration_date) IS NOT NULL),
+dep AS (
+    SELECT DISTINCT g.uuid FROM reg g JOIN real_logins l ON l.user_uid = g.uuid JOIN tb_operations o ON o.login = l.login
+    WHERE o.operation_type = 'deposit' AND o.operation_date >= g.r AND o.operation_date <= g.r + INTERVAL 7 DAY),
+trd AS (
+    SELECT DISTINCT g.uuid FROM reg g JOIN real_logins l ON l.user_uid = g.uuid JOIN tb_orders t ON t.login = l.login
+    WHERE t.order_close_date >= g.r AND t.order_close_date <= g.r + INTERVAL 7 DAY)
+SELECT CAST(date_trunc('month', g.r) AS DATE) AS cohort, CAST(count(*) AS BIGINT) AS registered,
+       CAST(count(d.uuid) AS BIGINT) AS deposited_7d, CAST(count(t.uuid) AS BIGINT) AS traded_7d
+FROM reg g LEFT JOIN dep d ON d.uuid = g.uuid LEFT JOIN trd t ON t.uuid = g.uuid
+GROUP BY 1"""

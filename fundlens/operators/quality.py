@@ -234,3 +234,79 @@ def check_required_and_width(tables: dict[str, DataFrame],
         parts.append(counts.select(F.lit(table).alias("table_name"), per_column.alias("x"))
                      .select("table_name", "x.column_name", "x.nulls", "x.max_width", "x.over_width"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+def _rule_sql(table: str, name: str, rule) -> str:
+    head = f"SELECT '{table}' AS table_name, '{name}' AS rule, "
+    if isinstance(rule, NotNull):
+        return head + f"CAST(count(*) FILTER (WHERE {rule.column} IS NULL) AS BIGINT) AS violations FROM {table}"
+    if isinstance(rule, Allowed):
+        values = ", ".join(f"'{v}'" for v in rule.values)
+        return head + (f"CAST(count(*) FILTER (WHERE {rule.column} IS NOT NULL AND {rule.column} NOT IN ({values})) "
+                       f"AS BIGINT) AS violations FROM {table}")
+    if isinstance(rule, MaxLength):
+        return head + f"CAST(count(*) FILTER (WHERE length({rule.column}) > {rule.width}) AS BIGINT) AS violations FROM {table}"
+    if isinstance(rule, Positive):
+        return head + (f"CAST(count(*) FILTER (WHERE {rule.column} IS NOT NULL AND {rule.column} <= 0) AS BIGINT) "
+                       f"AS violations FROM {table}")
+    if isinstance(rule, Unique):
+        return head + (f"CAST(coalesce(sum(c) FILTER (WHERE c > 1), 0) AS BIGINT) AS violations FROM "
+                       f"(SELECT {rule.column}, count(*) AS c FROM {table} WHERE {rule.column} IS NOT NULL "
+                       f"GROUP BY {rule.column}) k")
+    if isinstance(rule, ForeignKey):
+        return head + (f"CAST(count(*) AS BIGINT) AS violations FROM {table} c WHERE c.{rule.column} IS NOT NULL "
+                       f"AND NOT EXISTS (SELECT 1 FROM {rule.parent} p WHERE p.{rule.parent_column} = c.{rule.column})")
+    raise ValueError(rule)
+
+
+CONSTRAINT_AUDIT_SQL = "\nUNION ALL\n".join(
+    _rule_sql(table, name, rule) for table, rules in RULES.items() for name, rule in rules)
+
+PRIMARY_KEY_PROBLEMS_SQL = """SELECT 'tb_users' AS table_name, CAST(uuid AS VARCHAR) AS key_value,
+       CAST(sum(c) AS BIGINT) AS occurrences, CAST(count(*) AS BIGINT) AS versions
+FROM (SELECT uuid, registration_date, country, count(*) AS c FROM tb_users GROUP BY ALL) v
+GROUP BY uuid HAVING uuid IS NULL OR sum(c) > 1
+UNION ALL
+SELECT 'tb_logins', login, CAST(sum(c) AS BIGINT), CAST(count(*) AS BIGINT)
+FROM (SELECT user_uid, login, account_type, count(*) AS c FROM tb_logins GROUP BY ALL) v
+GROUP BY login HAVING login IS NULL OR sum(c) > 1"""
+
+ORPHAN_KEYS_SQL = """SELECT 'tb_logins' AS table_name, CAST(user_uid AS VARCHAR) AS key_value,
+       CAST(count(*) AS BIGINT) AS orphan_rows
+FROM tb_logins c WHERE user_uid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tb_users p WHERE p.uuid = c.user_uid)
+GROUP BY user_uid
+UNION ALL
+SELECT 'tb_operations', login, CAST(count(*) AS BIGINT)
+FROM tb_operations c WHERE login IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tb_logins p WHERE p.login = c.login)
+GROUP BY login
+UNION ALL
+SELECT 'tb_orders', login, CAST(count(*) AS BIGINT)
+FROM tb_orders c WHERE login IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tb_logins p WHERE p.login = c.login)
+GROUP BY login"""
+
+DISALLOWED_VALUES_SQL = """SELECT 'tb_logins' AS table_name, 'account_type' AS column_name, account_type AS value,
+       CAST(count(*) AS BIGINT) AS rows
+FROM tb_logins WHERE account_type IS NOT NULL AND account_type NOT IN ('real', 'demo') GROUP BY account_type
+UNION ALL
+SELECT 'tb_operations', 'operation_type', operation_type, CAST(count(*) AS BIGINT)
+FROM tb_operations WHERE operation_type IS NOT NULL AND operation_type NOT IN ('deposit', 'withdrawal')
+GROUP BY operation_type"""
+
+NON_POSITIVE_AMOUNTS_SQL = """SELECT operation_type, operation_date, login, amount FROM tb_operations
+WHERE amount IS NOT NULL AND amount <= 0"""
+
+
+def _column_sql(table: str, column: str, width: int | None) -> str:
+    over = (f"CAST(count(*) FILTER (WHERE length({column}) > {width}) AS BIGINT)" if width is not None
+            else "CAST(NULL AS BIGINT)")
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+            f"CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS nulls, "
+            f"CAST({width if width is not None else 'NULL'} AS INTEGER) AS max_width, {over} AS over_width FROM {table}")
+
+
+REQUIRED_AND_WIDTH_SQL = "\nUNION ALL\n".join(
+    _column_sql(table, field.name, schemas.WIDTHS.get((table, field.name)))
+    for table in ("tb_users", "tb_logins", "tb_operations", "tb_orders", "bank_transactions")
+    for field in schemas.TABLE_SCHEMAS[table].fields)

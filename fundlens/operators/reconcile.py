@@ -234,3 +234,97 @@ def duplicate_transaction_ids(ledger: DataFrame, feed_lines: DataFrame) -> DataF
                  F.count(F.lit(1)).cast("long").alias("versions"))
             .filter(F.col("occurrences") > 1)
             .select(F.col("adapterid").cast("int").alias("adapterid"), "id", "occurrences", "versions"))
+
+
+# --- Reference SQL (DuckDB), tolerance 10% ------------------------------------------
+
+STAGING_CTES = f"""{feed.FEED_CTES},
+staged AS (
+    SELECT id, 1 AS adapterid, client_id, account_number, transaction_date, amount FROM bank_transactions
+    WHERE id IS NOT NULL AND client_id IS NOT NULL AND account_number IS NOT NULL
+      AND transaction_date IS NOT NULL AND amount IS NOT NULL
+    UNION ALL
+    SELECT id, 2, client_id, account_number, transaction_date, amount FROM feed_good),
+staging AS (
+    SELECT id, CAST(adapterid AS INTEGER) AS adapterid, client_id, account_number, transaction_date, amount,
+           sha1(CAST(client_id AS VARCHAR) || '|' || account_number || '|' || strftime(transaction_date, '%Y-%m-%d')
+                || '|' || CAST(amount AS VARCHAR)) AS hash_val
+    FROM staged)"""
+
+_EXACT = "s1.hash_val = s2.hash_val"
+_SAME = ("s1.client_id = s2.client_id AND s1.account_number = s2.account_number "
+         "AND s1.transaction_date = s2.transaction_date")
+
+
+def _tolerant_sql(p: str) -> str:
+    return (f"({_EXACT} OR ({_SAME} AND abs(s1.amount - s2.amount) * 100 "
+            f"<= {p} * greatest(abs(s1.amount), abs(s2.amount))))")
+
+
+_S1 = "s1.id, s1.client_id, s1.account_number, s1.transaction_date, s1.amount"
+
+STAGING_SQL = f"""WITH {STAGING_CTES}
+SELECT * FROM staging"""
+
+EXACT_MATCHES_SQL = f"""WITH {STAGING_CTES}
+SELECT {_S1} FROM staging s1 JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <> 1 AND {_EXACT}
+WHERE s1.adapterid = 1"""
+
+TOLERANT_MATCHES_SQL = f"""WITH {STAGING_CTES}
+SELECT {_S1} FROM staging s1 JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <> 1 AND {_tolerant_sql('10')}
+WHERE s1.adapterid = 1"""
+
+PAIR_GAPS_SQL = f"""WITH {STAGING_CTES}
+SELECT s1.id, s1.amount AS amount_1, s2.amount AS amount_2,
+       CASE WHEN greatest(abs(s1.amount), abs(s2.amount)) = 0 THEN 0.0
+            ELSE CAST(abs(s1.amount - s2.amount) * 100 AS DOUBLE) / CAST(greatest(abs(s1.amount), abs(s2.amount)) AS DOUBLE)
+       END AS gap_pct,
+       ({_SAME}) AS same_fields
+FROM staging s1 JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <> 1 WHERE s1.adapterid = 1"""
+
+DAILY_MATCH_RATE_SQL = f"""WITH {STAGING_CTES},
+flagged AS (
+    SELECT CAST(s1.transaction_date AS DATE) AS txn_date,
+           EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> 1 AND {_tolerant_sql('10')}) AS hit
+    FROM staging s1 WHERE s1.adapterid = 1)
+SELECT txn_date, CAST(count(*) AS BIGINT) AS ledger_rows, CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS matched_rows,
+       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS match_rate
+FROM flagged GROUP BY txn_date"""
+
+UNMATCHED_ROWS_SQL = f"""WITH {STAGING_CTES},
+flagged AS (
+    SELECT s1.*,
+           EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> s1.adapterid
+                   AND {_tolerant_sql('10')}) AS hit,
+           (SELECT count(*) FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> s1.adapterid) AS counterparts,
+           EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> s1.adapterid AND {_SAME}) AS same_time,
+           EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> s1.adapterid
+                   AND s1.client_id = s2.client_id AND s1.account_number = s2.account_number) AS same_account,
+           EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> s1.adapterid
+                   AND s1.client_id = s2.client_id) AS same_client
+    FROM staging s1)
+SELECT adapterid, id, client_id, account_number, transaction_date, amount,
+       CASE WHEN counterparts = 0 THEN 'missing' WHEN same_time THEN 'amount' WHEN same_account THEN 'date'
+            WHEN same_client THEN 'account' ELSE 'client' END AS reason,
+       CAST(counterparts AS BIGINT) AS counterparts
+FROM flagged WHERE NOT hit"""
+
+TOLERANCE_SWEEP_SQL = f"""WITH {STAGING_CTES},
+tolerances AS (SELECT * FROM (VALUES (0), (1), (2), (5), (10), (20)) t(p)),
+pairs AS (
+    SELECT t.p, s1.id FROM tolerances t, staging s1
+    JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <> 1
+    WHERE s1.adapterid = 1 AND {_tolerant_sql('t.p')})
+SELECT CAST(t.p AS INTEGER) AS tolerance_pct, CAST(count(x.id) AS BIGINT) AS matched_pairs,
+       CAST(count(DISTINCT x.id) AS BIGINT) AS matched_ids
+FROM tolerances t LEFT JOIN pairs x ON x.p = t.p GROUP BY t.p"""
+
+DUPLICATE_IDS_SQL = f"""WITH {feed.FEED_CTES},
+sources AS (
+    SELECT 1 AS adapterid, id, client_id, account_number, transaction_date, amount FROM bank_transactions
+    UNION ALL SELECT 2, id, client_id, account_number, transaction_date, amount FROM feed_good),
+versions AS (
+    SELECT adapterid, id, client_id, account_number, transaction_date, amount, count(*) AS c FROM sources GROUP BY ALL)
+SELECT CAST(adapterid AS INTEGER) AS adapterid, id, CAST(sum(c) AS BIGINT) AS occurrences,
+       CAST(count(*) AS BIGINT) AS versions
+FROM versions GROUP BY adapterid, id HAVING sum(c) > 1"""

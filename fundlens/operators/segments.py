@@ -49,7 +49,9 @@ def users_avg_deposit_at_least(logins: DataFrame, operations: DataFrame,
 
 def users_avg_deposit_from_totals(totals: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
     """Filter per-user ``(deposits, deposit_sum)`` totals by their exact mean."""
-    avg = F.round(F.col("deposit_sum").cast("decimal(38,12)") / F.col("deposits").cast("decimal(20,0)"), 8)
+    # decimal(38,16) / decimal(20,0) keeps 16 decimals (22 integer digits), so
+    # the half-up rounding to 8 decimals sees the exact quotient's digits.
+    avg = F.round(F.col("deposit_sum").cast("decimal(38,16)") / F.col("deposits").cast("decimal(20,0)"), 8)
     return (totals.filter(_qualifies(threshold))
             .select("user_uid", F.col("deposits").cast("long").alias("deposits"),
                     F.col("deposit_sum").cast("decimal(28,4)").alias("deposit_sum"),
@@ -274,3 +276,132 @@ def users_with_real_account(users: DataFrame, logins: DataFrame) -> DataFrame:
     real = (logins.filter(A.is_real()).select(F.col("user_uid").alias("uuid"), "login").distinct()
             .groupBy("uuid").agg(F.count(F.lit(1)).alias("real_logins")))
     return real.join(users.select("uuid").distinct(), "uuid", "left_semi")
+
+
+# --- Reference SQL (DuckDB), threshold 1000 --------------------------------------
+
+_REAL = f"WITH {A.REAL_LOGINS_CTE}"
+_DEPOSITS = f"""{_REAL},
+deps AS (
+    SELECT r.user_uid, o.login, o.operation_date, o.amount
+    FROM tb_operations o JOIN real_logins r ON o.login = r.login
+    WHERE o.operation_type = 'deposit')"""
+_TOTALS = f"""{_DEPOSITS},
+totals AS (SELECT user_uid, count(amount) AS n, sum(amount) AS s FROM deps GROUP BY user_uid)"""
+
+THRESHOLD_BY_COUNTRY_SQL = f"""{_TOTALS},
+{A.USER_COUNTRIES_CTE},
+qualifying AS (SELECT user_uid FROM totals WHERE n > 0 AND s >= 1000 * n)
+SELECT c.country, CAST(count(*) AS BIGINT) AS number_of_customers,
+       CAST(count(q.user_uid) AS BIGINT) AS number_of_customers_with_1000
+FROM user_countries c LEFT JOIN qualifying q ON q.user_uid = c.uuid GROUP BY c.country"""
+
+# The mean is rounded half up to 8 decimals in exact integer arithmetic
+# (units of 1e-8); qualifying sums are positive.
+USERS_AVG_DEPOSIT_SQL = f"""{_TOTALS}
+SELECT user_uid, CAST(n AS BIGINT) AS deposits, CAST(s AS DECIMAL(28,4)) AS deposit_sum,
+       CAST(CAST((2 * CAST(s * 10000 AS HUGEINT) * 10000 + n) // (2 * n) AS DECIMAL(38,0))
+            * CAST(0.00000001 AS DECIMAL(18,8)) AS DECIMAL(22,8)) AS avg_deposit
+FROM totals WHERE n > 0 AND s >= 1000 * n"""
+
+FIRST_THREE_DEPOSITS_SQL = f"""{_DEPOSITS},
+ranked AS (
+    SELECT user_uid, login, operation_date,
+           dense_rank() OVER (PARTITION BY user_uid ORDER BY operation_date) AS rn
+    FROM deps WHERE operation_date IS NOT NULL)
+SELECT user_uid, login, operation_date, CAST(rn AS INTEGER) AS rn FROM ranked WHERE rn <= 3"""
+
+DEPOSIT_TIME_RANK_SQL = f"""{_DEPOSITS}
+SELECT user_uid, login, operation_date, amount,
+       CAST(dense_rank() OVER (PARTITION BY user_uid ORDER BY operation_date) AS INTEGER) AS rn
+FROM deps WHERE operation_date IS NOT NULL"""
+
+# Among rows at the earliest time, the smallest login and its smallest amount.
+USER_FIRST_DEPOSIT_SQL = f"""{_DEPOSITS},
+firsts AS (SELECT user_uid, min(operation_date) AS t FROM deps WHERE operation_date IS NOT NULL GROUP BY user_uid),
+at_first AS (SELECT d.* FROM deps d JOIN firsts f ON f.user_uid = d.user_uid AND d.operation_date = f.t),
+picked AS (SELECT user_uid, min(login) AS login, count(*) AS n FROM at_first GROUP BY user_uid)
+SELECT f.user_uid, f.t AS first_deposit_at, CAST(p.n AS BIGINT) AS deposits_at_first, p.login,
+       (SELECT min(a.amount) FROM at_first a WHERE a.user_uid = f.user_uid AND a.login = p.login) AS amount
+FROM firsts f JOIN picked p ON p.user_uid = f.user_uid"""
+
+USER_FIRST_TRADE_SQL = f"""{_REAL}
+SELECT r.user_uid, min(t.order_close_date) AS first_trade_at, CAST(count(*) AS BIGINT) AS trades
+FROM tb_orders t JOIN real_logins r ON t.login = r.login
+WHERE t.order_close_date IS NOT NULL GROUP BY r.user_uid"""
+
+DORMANT_DEPOSITORS_SQL = f"""{_DEPOSITS},
+traders AS (SELECT DISTINCT r.user_uid FROM tb_orders t JOIN real_logins r ON t.login = r.login)
+SELECT user_uid, min(operation_date) AS first_deposit_at, CAST(count(*) AS BIGINT) AS deposits,
+       CAST(sum(amount) AS DECIMAL(28,4)) AS deposit_sum
+FROM deps WHERE operation_date IS NOT NULL AND user_uid NOT IN (SELECT user_uid FROM traders)
+GROUP BY user_uid"""
+
+MONTHLY_NET_FLOW_SQL = f"""{_REAL},
+ops AS (
+    SELECT r.user_uid, CAST(date_trunc('month', o.operation_date) AS DATE) AS month, o.operation_type, o.amount
+    FROM tb_operations o JOIN real_logins r ON o.login = r.login
+    WHERE o.operation_type IN ('deposit', 'withdrawal') AND o.operation_date IS NOT NULL AND o.amount IS NOT NULL),
+sums AS (
+    SELECT user_uid, month,
+           CAST(coalesce(sum(amount) FILTER (WHERE operation_type = 'deposit'), 0) AS DECIMAL(28,4)) AS deposits,
+           CAST(coalesce(sum(amount) FILTER (WHERE operation_type = 'withdrawal'), 0) AS DECIMAL(28,4)) AS withdrawals,
+           CAST(count(*) AS BIGINT) AS operations
+    FROM ops GROUP BY user_uid, month)
+SELECT user_uid, month, deposits, withdrawals, CAST(deposits - withdrawals AS DECIMAL(28,4)) AS net, operations
+FROM sums"""
+
+COUNTRY_DAILY_DEPOSITS_SQL = f"""{_DEPOSITS},
+{A.USER_COUNTRIES_CTE}
+SELECT c.country, CAST(d.operation_date AS DATE) AS day, CAST(count(DISTINCT d.user_uid) AS BIGINT) AS depositors,
+       CAST(count(*) AS BIGINT) AS deposits, CAST(sum(d.amount) AS DECIMAL(28,4)) AS amount_total
+FROM deps d JOIN user_countries c ON c.uuid = d.user_uid
+WHERE d.operation_date IS NOT NULL GROUP BY c.country, CAST(d.operation_date AS DATE)"""
+
+LOGIN_BALANCE_SQL = """WITH sums AS (
+    SELECT login,
+           CAST(coalesce(sum(amount) FILTER (WHERE operation_type = 'deposit'), 0) AS DECIMAL(28,4)) AS deposited,
+           CAST(coalesce(sum(amount) FILTER (WHERE operation_type = 'withdrawal'), 0) AS DECIMAL(28,4)) AS withdrawn,
+           CAST(count(*) AS BIGINT) AS operations, max(operation_date) AS last_operation_at
+    FROM tb_operations
+    WHERE operation_type IN ('deposit', 'withdrawal') AND amount IS NOT NULL GROUP BY login)
+SELECT login, deposited, withdrawn, CAST(deposited - withdrawn AS DECIMAL(28,4)) AS balance, operations,
+       last_operation_at FROM sums"""
+
+OPERATION_SEQUENCE_SQL = """SELECT login,
+       CAST(row_number() OVER (PARTITION BY login ORDER BY operation_date, operation_type NULLS FIRST,
+                                                       amount NULLS FIRST) AS INTEGER) AS seq,
+       operation_date, operation_type, amount
+FROM tb_operations WHERE operation_date IS NOT NULL"""
+
+TOP_TRADING_LOGINS_SQL = """WITH counts AS (SELECT login, count(*) AS trades FROM tb_orders GROUP BY login),
+ranked AS (SELECT login, trades, rank() OVER (ORDER BY trades DESC) AS trade_rank FROM counts)
+SELECT login, CAST(trades AS BIGINT) AS trades, CAST(trade_rank AS INTEGER) AS trade_rank
+FROM ranked WHERE trade_rank <= 100"""
+
+ACTIVITY_BEFORE_REGISTRATION_SQL = """WITH reg AS (
+    SELECT uuid, min(registration_date) AS r FROM tb_users GROUP BY uuid HAVING min(registration_date) IS NOT NULL),
+owners AS (SELECT user_uid, login FROM (SELECT DISTINCT user_uid, login, account_type FROM tb_logins) d),
+events AS (
+    SELECT 'operation' AS source, login, operation_date AS event_at FROM tb_operations WHERE operation_date IS NOT NULL
+    UNION ALL
+    SELECT 'order', login, order_close_date FROM tb_orders WHERE order_close_date IS NOT NULL)
+SELECT e.source, o.user_uid, e.login, e.event_at, g.r AS registration_date,
+       CAST(date_diff('second', e.event_at, g.r) AS BIGINT) AS seconds_before
+FROM events e JOIN owners o ON o.login = e.login JOIN reg g ON g.uuid = o.user_uid
+WHERE e.event_at < g.r"""
+
+OPERATIONS_WITH_OWNER_SQL = """SELECT l.user_uid, o.login, l.account_type, o.operation_type, o.operation_date, o.amount
+FROM tb_operations o JOIN (SELECT DISTINCT user_uid, login, account_type FROM tb_logins) l ON l.login = o.login"""
+
+REAL_DEPOSITS_SQL = """SELECT operation_date, login, amount FROM tb_operations
+WHERE operation_type = 'deposit'
+  AND login IN (SELECT login FROM tb_logins WHERE account_type IS NOT NULL AND account_type <> 'demo')"""
+
+LOOKBACK_OPERATIONS_SQL = """SELECT operation_type, operation_date, login, amount FROM tb_operations
+WHERE operation_date > TIMESTAMP '2024-04-02 00:00:00'"""
+
+USERS_WITH_REAL_ACCOUNT_SQL = """SELECT user_uid AS uuid, CAST(count(DISTINCT login) AS BIGINT) AS real_logins
+FROM tb_logins
+WHERE account_type IS NOT NULL AND account_type <> 'demo' AND user_uid IN (SELECT uuid FROM tb_users)
+GROUP BY user_uid"""

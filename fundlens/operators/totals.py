@@ -72,3 +72,33 @@ def heavy_clients(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (per_client
             .select("client_id", (F.col("n") / total).cast("double").alias("share_estimate"))
             .filter(F.col("share_estimate") >= min_share))
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------------------
+
+def _staging_ctes() -> str:
+    from fundlens.operators.reconcile import STAGING_CTES
+    return STAGING_CTES
+
+
+CLIENT_DAY_MONTH_TOTALS_SQL = f"""WITH {_staging_ctes()}
+SELECT client_id, strftime(transaction_date, '%d') AS dtd, strftime(transaction_date, '%m') AS dtm,
+       CAST(sum(amount) AS DECIMAL(28,4)) AS total_amount
+FROM staging GROUP BY ALL ORDER BY client_id"""
+
+CLIENT_DAILY_TOTALS_SQL = """SELECT client_id, CAST(transaction_date AS DATE) AS txn_date,
+       CAST(count(*) AS BIGINT) AS transactions,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(28,4)) AS credit_total,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(28,4)) AS debit_total,
+       CAST(sum(amount) AS DECIMAL(28,4)) AS net_amount
+FROM bank_transactions WHERE transaction_date IS NOT NULL AND amount IS NOT NULL
+GROUP BY client_id, CAST(transaction_date AS DATE)"""
+
+CLIENT_ACCOUNT_ACTIVITY_SQL = """SELECT client_id, account_number, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(amount) AS DECIMAL(28,4)) AS total_amount, min(transaction_date) AS first_at,
+       max(transaction_date) AS last_at
+FROM bank_transactions WHERE account_number IS NOT NULL GROUP BY client_id, account_number"""
+
+HEAVY_CLIENTS_SQL = """WITH per_client AS (SELECT client_id, count(*) AS n FROM bank_transactions GROUP BY client_id)
+SELECT client_id, CAST(n AS DOUBLE) / (SELECT sum(n) FROM per_client) AS share_estimate
+FROM per_client WHERE CAST(n AS DOUBLE) / (SELECT sum(n) FROM per_client) >= 0.01"""

@@ -96,3 +96,27 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
     return raw.select(name.alias("file_name"), F.lit(None).cast("long").alias("line_no"),
                       F.col("value").alias("line"))
+
+
+# --- Reference SQL (DuckDB) --------------------------------------------------------
+# Common table expressions parsing ``transaction_file_lines``: ``feed_parsed``
+# has every data line with an ``ok`` flag, ``feed_good`` the well-formed ones.
+FEED_CTES = r"""feed_split AS (
+    SELECT file_name, line_no, line, string_split(line, ',') AS p FROM transaction_file_lines WHERE line_no <> 1),
+feed_parsed AS (
+    SELECT file_name, line_no, line, len(p) AS n,
+           TRY_CAST(trim(p[1]) AS BIGINT) AS id,
+           TRY_CAST(trim(p[2]) AS BIGINT) AS client_id,
+           p[3] AS account_number,
+           CAST(CAST(try_strptime(p[4], '%Y-%m-%d') AS DATE) AS TIMESTAMP) AS transaction_date,
+           CASE WHEN regexp_full_match(trim(p[5]), '[+-]?([0-9]+([.][0-9]{0,4})?|[.][0-9]{1,4})')
+                THEN TRY_CAST(trim(p[5]) AS DECIMAL(18,4)) END AS amount
+    FROM feed_split),
+feed_checked AS (
+    SELECT *, (n >= 5 AND id IS NOT NULL AND client_id IS NOT NULL AND account_number IS NOT NULL
+               AND account_number <> '' AND transaction_date IS NOT NULL AND amount IS NOT NULL) AS ok
+    FROM feed_parsed),
+feed_good AS (SELECT * FROM feed_checked WHERE ok)"""
+
+FEED_PARSE_SQL = f"""WITH {FEED_CTES}
+SELECT file_name, line_no, id, client_id, account_number, transaction_date, amount FROM feed_good"""

@@ -59,3 +59,24 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
     return (_parsed(responses).withColumn("reason", _reason())
             .filter(F.col("reason").isNotNull())
             .select("response_id", "http_status", "reason"))
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------------------
+
+RESPONSE_ITEMS_SQL = """WITH usable AS (
+    SELECT response_id, fetched_at, body FROM totals_responses
+    WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body, '$.items') = 'ARRAY'),
+positions AS (
+    SELECT response_id, fetched_at, body,
+           unnest(generate_series(1, CAST(json_array_length(body, '$.items') AS BIGINT))) AS item_no
+    FROM usable),
+items AS (
+    SELECT response_id, fetched_at, item_no, json_extract(body, '$.items[' || (item_no - 1) || ']') AS item
+    FROM positions)
+SELECT response_id, fetched_at, CAST(item_no AS INTEGER) AS item_no,
+       CASE WHEN json_type(item, '$.client_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(item, '$.client_id') AS BIGINT)
+            WHEN json_type(item, '$.client_id') = 'VARCHAR' AND regexp_full_match(json_extract_string(item, '$.client_id'), '[0-9]+')
+            THEN CAST(json_extract_string(item, '$.client_id') AS BIGINT) END AS client_id,
+       json_extract_string(item, '$.dtd') AS dtd, json_extract_string(item, '$.dtm') AS dtm,
+       TRY_CAST(json_extract_string(item, '$.total_amount') AS DECIMAL(28,4)) AS total_amount
+FROM items"""
