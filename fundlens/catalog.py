@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import components, feedcheck, funnel, quality, reconcile, segments, totals
-from fundlens.session import apply_required_conf
+from fundlens.session import apply_required_conf, new_run_dir
 from fundlens.sources import feed, responses, tables
 
 AS_OF = "2024-07-01"
@@ -305,3 +305,93 @@ def user_login_components(spark: SparkSession, folder: str) -> DataFrame:
     b = _brokerage(spark, folder)
     cc = components.connected_components(components.star_edges(b.logins, "login", "user_uid"))
     return cc.select(F.col("node").alias("user_uid"), "component_id", "component_size")
+
+
+# --- jobs that write -----------------------------------------------------------------
+# Each run writes under a fresh folder of the session's shared work root
+# (``spark.checkpoint.dir``) and returns a read of what it wrote.
+
+def reconcile_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.plans.reconcile_job import reconcile_incremental as publish
+    run = new_run_dir(spark, "reconcile_incremental")
+    matches = reconcile.reconcile_tolerance(_staged(spark, folder), TOLERANCE_PCT)
+    return publish(spark, matches, f"{run}/target")
+
+
+def brokerage_load_validate(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.plans.brokerage_load import load_and_validate
+    apply_required_conf(spark)
+    return load_and_validate(spark, folder, new_run_dir(spark, "brokerage_load_validate"))
+
+
+def totals_publish_json(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.plans.totals_jobs import publish_totals_json
+    run = new_run_dir(spark, "totals_publish_json")
+    return publish_totals_json(spark, _staged(spark, folder), f"{run}/published")
+
+
+def _written_staging(spark: SparkSession, folder: str, run: str) -> str:
+    from fundlens.plans.reconcile_job import write_staging
+    b = _banking(spark, folder)
+    write_staging(spark, b.ledger, b.feed_lines, f"{run}/staging", f"{run}/quarantine")
+    return f"{run}/staging"
+
+
+def totals_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.plans.totals_jobs import read_current_totals, refresh_totals
+    run = new_run_dir(spark, "totals_refresh")
+    staging = _written_staging(spark, folder, run)
+    refresh_totals(spark, spark.read.parquet(staging), f"{run}/totals")
+    return read_current_totals(spark, f"{run}/totals")
+
+
+# --- streaming jobs ----------------------------------------------------------------------
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_operations_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.streaming import tables as st
+    b = _brokerage(spark, folder)
+    run = new_run_dir(spark, "stream_operations_ingest")
+    _finish(st.ingest_operations(spark, tables.table_path(folder, "tb_operations"), b.logins,
+                                 f"{run}/valid", f"{run}/quarantine", f"{run}/checkpoint"))
+    return st.read_valid_operations(spark, f"{run}/valid")
+
+
+def stream_first_deposit(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.streaming import tables as st
+    b = _brokerage(spark, folder)
+    run = new_run_dir(spark, "stream_first_deposit")
+    _finish(st.track_first_deposits(spark, tables.table_path(folder, "tb_operations"), b.logins,
+                                    f"{run}/first_deposits", f"{run}/checkpoint"))
+    return st.read_first_deposits(spark, f"{run}/first_deposits")
+
+
+def stream_hourly_trades(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.streaming import tables as st
+    apply_required_conf(spark)
+    run = new_run_dir(spark, "stream_hourly_trades")
+    _finish(st.track_hourly_trades(spark, tables.table_path(folder, "tb_orders"),
+                                   f"{run}/hourly", f"{run}/checkpoint"))
+    return st.read_hourly_trades(spark, f"{run}/hourly")
+
+
+def stream_deposit_threshold_watch(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.streaming import tables as st
+    b = _brokerage(spark, folder)
+    run = new_run_dir(spark, "stream_deposit_threshold_watch")
+    _finish(st.watch_deposit_threshold(spark, tables.table_path(folder, "tb_operations"), b.logins,
+                                       f"{run}/state", f"{run}/checkpoint"))
+    return st.read_threshold_watch(spark, f"{run}/state", THRESHOLD)
+
+
+def stream_client_day_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.streaming import tables as st
+    run = new_run_dir(spark, "stream_client_day_month_totals")
+    staging = _written_staging(spark, folder, run)
+    _finish(st.track_day_month_totals(spark, staging, f"{run}/totals", f"{run}/checkpoint"))
+    return st.read_day_month_totals(spark, f"{run}/totals")
