@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.money import gap_percent, row_fingerprint, within_tolerance
 from fundlens.schemas import RECON_COLUMNS
+from fundlens.session import work_root
 from fundlens.sources import feed
 
 LEDGER_SOURCE = 1
@@ -135,36 +136,59 @@ def pair_amount_gap(staged: DataFrame, base: int = LEDGER_SOURCE) -> DataFrame:
                         same.alias("same_fields"))
 
 
+def staged_versions(staged: DataFrame) -> DataFrame:
+    """Distinct staged rows with their multiplicity ``n``, checkpointed for reuse.
+
+    Reports that look at a row's partners several ways work on versions: an
+    exactly repeated row is joined once and weighted by ``n``, and the
+    checkpoint (in the shared checkpoint folder) lets every branch read the
+    versions back instead of staging the sources again.
+    """
+    work_root(staged.sparkSession)
+    return (staged.groupBy("adapterid", "id", *ALL_FIELDS)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .checkpoint())
+
+
+def _version_sides(versions: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
+    """Versions of ``side`` (suffix ``_1``) and of every other source (suffix ``_2``)."""
+    mine = versions.filter(F.col("adapterid") == side).select(
+        "id", *[F.col(c).alias(f"{c}_1") for c in ALL_FIELDS], F.col("n").alias("n_1"))
+    other = versions.filter(F.col("adapterid") != side).select(
+        F.col("id").alias("id_2"), *[F.col(c).alias(f"{c}_2") for c in ALL_FIELDS], F.col("n").alias("n_2"))
+    return mine, other
+
+
+def _repeat(df: DataFrame, n: str) -> DataFrame:
+    """Each row ``n`` times (versions back to rows)."""
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(n).cast("int")))).drop("_copy", n)
+
+
 def daily_reconciliation_rate(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) -> DataFrame:
     """Per booking date: staged ledger rows, rows in at least one pair, and the rate."""
-    day = F.to_date("transaction_date").alias("txn_date")
-    total = (staged.filter(F.col("adapterid") == LEDGER_SOURCE)
-             .groupBy(day).agg(F.count(F.lit(1)).alias("ledger_rows")))
-    matched = (matched_rows(staged, tolerance_pct)
-               .groupBy(day).agg(F.count(F.lit(1)).alias("matched_rows")))
+    mine, other = _version_sides(staged_versions(staged), LEDGER_SOURCE)
+    day = F.to_date("transaction_date_1").alias("txn_date")
+    total = mine.groupBy(day).agg(F.sum("n_1").alias("ledger_rows"))
+    matched = (mine.join(other, (F.col("id") == F.col("id_2")) & pair_condition(tolerance_pct), "left_semi")
+               .groupBy(day).agg(F.sum("n_1").alias("matched_rows")))
     return (total.join(matched, "txn_date", "left")
-            .select("txn_date", "ledger_rows",
+            .select("txn_date", F.col("ledger_rows").cast("long").alias("ledger_rows"),
                     F.coalesce("matched_rows", F.lit(0)).cast("long").alias("matched_rows"))
             .withColumn("match_rate", F.col("matched_rows").cast("double") / F.col("ledger_rows")))
 
 
-def _unmatched_side(staged: DataFrame, tolerance_pct, side: int) -> DataFrame:
+def _unmatched_side(versions: DataFrame, tolerance_pct, side: int) -> DataFrame:
     """Rows of source ``side`` in no pair, each with why and its number of counterparts."""
-    other_side = F.col("adapterid") != side
-    if side == LEDGER_SOURCE:
-        unmatched = _base_values(_joined(staged, tolerance_pct, LEDGER_SOURCE, "left_anti"))
-    else:
-        # Same pair rule seen from the feed's side: the feed row plays source 1.
-        flipped = staged.withColumn("adapterid", F.when(F.col("adapterid") == side, F.lit(0))
-                                    .otherwise(F.lit(1)))
-        unmatched = _base_values(_joined(flipped, tolerance_pct, 0, "left_anti"))
-    unmatched = unmatched.withColumn("adapterid", F.lit(side).cast("int"))
+    mine, other = _version_sides(versions, side)
+    unmatched = mine.join(other, (F.col("id") == F.col("id_2")) & pair_condition(tolerance_pct), "left_anti")
+    unmatched = unmatched.select("id", *[F.col(f"{c}_1").alias(c) for c in RECON_COLUMNS[1:]], "n_1")
     # Only counterparts of ids that need explaining are aggregated.
-    ids = unmatched.select("id").distinct()
-    others = (staged.filter(other_side).select("id", "client_id", "account_number", "transaction_date")
-              .join(ids, "id", "left_semi"))
+    others = (other.select(F.col("id_2").alias("id"), F.col("client_id_2").alias("client_id"),
+                           F.col("account_number_2").alias("account_number"),
+                           F.col("transaction_date_2").alias("transaction_date"), "n_2")
+              .join(unmatched.select("id").distinct(), "id", "left_semi"))
     level4 = others.groupBy("id", "client_id", "account_number", "transaction_date").agg(
-        F.count(F.lit(1)).alias("c"))
+        F.sum("n_2").alias("c"))
     level3 = level4.groupBy("id", "client_id", "account_number").agg(F.lit(1).alias("_same_account"))
     level2 = level4.groupBy("id", "client_id").agg(F.lit(1).alias("_same_client"))
     level1 = level4.groupBy("id").agg(F.sum("c").alias("counterparts"))
@@ -180,8 +204,9 @@ def _unmatched_side(staged: DataFrame, tolerance_pct, side: int) -> DataFrame:
               .when(F.col("_same_account").isNotNull(), F.lit("date"))
               .when(F.col("_same_client").isNotNull(), F.lit("account"))
               .otherwise(F.lit("client")))
-    return flagged.select("adapterid", *RECON_COLUMNS, reason.alias("reason"),
-                          F.coalesce("counterparts", F.lit(0)).cast("long").alias("counterparts"))
+    rows = flagged.select(F.lit(side).cast("int").alias("adapterid"), *RECON_COLUMNS, reason.alias("reason"),
+                          F.coalesce("counterparts", F.lit(0)).cast("long").alias("counterparts"), "n_1")
+    return _repeat(rows, "n_1")
 
 
 def unmatched_report(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) -> DataFrame:
@@ -191,20 +216,24 @@ def unmatched_report(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) ->
     and time), ``date`` (same client and account), ``account`` (same client),
     ``client`` (only the id agrees) and ``missing`` (no row with that id).
     """
-    return (_unmatched_side(staged, tolerance_pct, LEDGER_SOURCE)
-            .unionByName(_unmatched_side(staged, tolerance_pct, FEED_SOURCE)))
+    versions = staged_versions(staged)
+    return (_unmatched_side(versions, tolerance_pct, LEDGER_SOURCE)
+            .unionByName(_unmatched_side(versions, tolerance_pct, FEED_SOURCE)))
 
 
 def tolerance_sweep(staged: DataFrame, tolerances=SWEEP_TOLERANCES) -> DataFrame:
     """Matched pairs and ids at each tolerance, from a single join.
 
     Pairs at a tolerance are a subset of pairs at any larger one, so one join
-    at the largest tolerance finds them all; each pair is then flagged per
+    at the largest tolerance finds them all.  The join runs on versions and
+    weights each version pair by ``n_1 * n_2``; pairs are then flagged per
     tolerance, summed per id and finally over ids (no distinct count).
     """
     tolerances = sorted(tolerances)
-    pairs = _joined(staged, max(tolerances), LEDGER_SOURCE)
-    flags = [pair_condition(p).cast("int").alias(f"f{i}") for i, p in enumerate(tolerances)]
+    mine, other = _version_sides(staged_versions(staged), LEDGER_SOURCE)
+    pairs = mine.join(other, (F.col("id") == F.col("id_2")) & pair_condition(max(tolerances)))
+    weight = F.col("n_1") * F.col("n_2")
+    flags = [(pair_condition(p).cast("long") * weight).alias(f"f{i}") for i, p in enumerate(tolerances)]
     per_pair = pairs.select("id", *flags)
     per_id = per_pair.groupBy("id").agg(*[F.sum(f"f{i}").alias(f"p{i}") for i in range(len(tolerances))])
     totals = per_id.agg(
