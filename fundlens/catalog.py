@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.operators import components, feedcheck, funnel, quality, reconcile, segments, totals
+from fundlens.operators import (
+    components, conversion, feedcheck, funnel, matching, quality, reconcile, segments, totals,
+)
 from fundlens.session import apply_required_conf, new_run_dir
 from fundlens.sources import feed, responses, tables
 
@@ -251,6 +253,14 @@ def tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.tolerance_sweep(_staged(spark, folder))
 
 
+def reconcile_fuzzy_date_text(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.fuzzy_pairs(_staged(spark, folder), TOLERANCE_PCT)
+
+
+def match_candidate_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.assign_one_to_one(_staged(spark, folder), TOLERANCE_PCT)
+
+
 def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
     b = _banking(spark, folder)
     return reconcile.duplicate_transaction_ids(b.ledger, b.feed_lines)
@@ -291,6 +301,13 @@ def heavy_clients(spark: SparkSession, folder: str) -> DataFrame:
     return totals.heavy_clients(_banking(spark, folder).ledger)
 
 
+# --- models -----------------------------------------------------------------------
+
+def deposit_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+    b = _brokerage(spark, folder)
+    return conversion.deposit_conversion_model(b.users, b.logins, b.operations, b.orders)
+
+
 # --- linked entities --------------------------------------------------------------
 
 def client_account_components(spark: SparkSession, folder: str) -> DataFrame:
