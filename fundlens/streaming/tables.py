@@ -175,3 +175,21 @@ def read_day_month_totals(spark: SparkSession, out_path: str) -> DataFrame:
         return spark.createDataFrame([], "client_id long, dtd string, dtm string, total_amount decimal(28,4)")
     return (df.groupBy("client_id", "dtd", "dtm")
             .agg(F.max_by("total_amount", "rows").cast("decimal(28,4)").alias("total_amount")))
+
+
+# What the streaming jobs' tables hold once every input row is processed, as
+# DuckDB SQL over the input tables (the per-user deposit threshold and the
+# client/day/month totals are stated by their batch queries' SQL).
+VALID_OPERATIONS_SQL = """SELECT operation_type, operation_date, login, amount FROM tb_operations
+WHERE operation_type IN ('deposit', 'withdrawal') AND operation_date IS NOT NULL
+  AND amount IS NOT NULL AND amount > 0 AND login IN (SELECT login FROM tb_logins)"""
+
+FIRST_DEPOSITS_SQL = """WITH real_logins AS (
+    SELECT DISTINCT user_uid, login FROM tb_logins WHERE account_type IS NOT NULL AND account_type <> 'demo')
+SELECT r.user_uid, min(o.operation_date) AS first_deposit_at
+FROM tb_operations o JOIN real_logins r ON o.login = r.login
+WHERE o.operation_type = 'deposit' AND o.operation_date IS NOT NULL
+GROUP BY r.user_uid"""
+
+HOURLY_TRADES_SQL = """SELECT login, date_trunc('hour', order_close_date) AS hour, CAST(count(*) AS BIGINT) AS trades
+FROM tb_orders WHERE order_close_date IS NOT NULL GROUP BY login, date_trunc('hour', order_close_date)"""

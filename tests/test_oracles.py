@@ -7,6 +7,7 @@ import pytest
 from fundlens import catalog
 from fundlens.operators import feedcheck, funnel, quality, reconcile, segments, totals
 from fundlens.sources import feed, responses
+from fundlens.streaming import tables as streams
 
 from .compare import assert_same
 
@@ -59,6 +60,14 @@ CASES = {
     "client_daily_totals": (catalog.client_daily_totals, totals.CLIENT_DAILY_TOTALS_SQL),
     "client_account_activity": (catalog.client_account_activity, totals.CLIENT_ACCOUNT_ACTIVITY_SQL),
     "heavy_clients": (catalog.heavy_clients, totals.HEAVY_CLIENTS_SQL),
+    "reconcile_incremental": (catalog.reconcile_incremental, reconcile.TOLERANT_MATCHES_SQL),
+    "totals_refresh": (catalog.totals_refresh, totals.CLIENT_DAY_MONTH_TOTALS_SQL),
+    "stream_operations_ingest": (catalog.stream_operations_ingest, streams.VALID_OPERATIONS_SQL),
+    "stream_first_deposit": (catalog.stream_first_deposit, streams.FIRST_DEPOSITS_SQL),
+    "stream_hourly_trades": (catalog.stream_hourly_trades, streams.HOURLY_TRADES_SQL),
+    "stream_deposit_threshold_watch": (catalog.stream_deposit_threshold_watch, segments.USERS_AVG_DEPOSIT_SQL),
+    "stream_client_day_month_totals": (catalog.stream_client_day_month_totals,
+                                       totals.CLIENT_DAY_MONTH_TOTALS_SQL),
 }
 
 
