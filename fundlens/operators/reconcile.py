@@ -29,6 +29,7 @@ from fundlens.functions.money import gap_percent, row_fingerprint, within_tolera
 from fundlens.schemas import RECON_COLUMNS
 from fundlens.session import work_root
 from fundlens.sources import feed
+from fundlens.sources.tables import spread
 
 LEDGER_SOURCE = 1
 FEED_SOURCE = 2
@@ -54,7 +55,7 @@ def stage_sources(sources: dict[int, DataFrame]) -> DataFrame:
     are left out (a fingerprint over a null would silently skip it).
     """
     parts = [
-        df.select(*RECON_COLUMNS).filter(complete_rows(df))
+        spread(df.select(*RECON_COLUMNS)).filter(complete_rows(df))
         .select("id", F.lit(adapter).cast("int").alias("adapterid"),
                 "client_id", "account_number", "transaction_date", "amount",
                 row_fingerprint().alias("hash_val"))

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.sources.tables import spread
+
 HEADER = "id,client_id,account_number,transaction_date,amount"
 FIELDS = 5
 # Digits with an optional sign and at most four decimals.
@@ -58,7 +60,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     """Drop each file's header line (line 1; any line equal to the header when line numbers are unknown)."""
     is_header = F.when(F.col("line_no").isNotNull(), F.col("line_no") == 1).otherwise(
         F.lower(F.trim(F.col("line"))) == HEADER)
-    return lines.filter(~is_header)
+    return spread(lines).filter(~is_header)
 
 
 def parse_with_reason(lines: DataFrame) -> DataFrame:
@@ -70,11 +72,23 @@ def parse_with_reason(lines: DataFrame) -> DataFrame:
         cols["reason"].alias("reason"))
 
 
+TYPED = ("id", "client_id", "account_number", "transaction_date", "amount")
+
+
 def parse_feed(lines: DataFrame) -> DataFrame:
-    """Well-formed data lines as typed transactions, keeping ``file_name`` and ``line_no``."""
-    return (parse_with_reason(lines).filter(F.col("reason").isNull())
-            .select("file_name", "line_no", "id", "client_id", "account_number",
-                    "transaction_date", "amount"))
+    """Well-formed data lines as typed transactions, keeping ``file_name`` and ``line_no``.
+
+    Each line yields an array of one typed row when well formed and null
+    otherwise, and ``explode`` turns that into zero or one rows.  A filter on
+    the reason would be folded into the parse by the optimizer and repeat the
+    split, pattern match and date parse for every condition; the generator
+    evaluates them once per line.
+    """
+    cols = parse_columns(F.col("line"))
+    typed = F.when(cols["reason"].isNull(), F.array(F.struct(*[cols[c].alias(c) for c in TYPED])))
+    return (data_lines(lines)
+            .select("file_name", "line_no", F.explode(typed).alias("t"))
+            .select("file_name", "line_no", *[F.col(f"t.{c}").alias(c) for c in TYPED]))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
