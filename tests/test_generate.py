@@ -1,0 +1,41 @@
+"""Generated ledger rows: series values, random bounds and determinism."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+from fundlens.sources import generate
+
+
+def test_series_fields_follow_the_row_number(spark):
+    rows = sorted(generate.transaction_series(spark, 5).collect())
+    assert [tuple(r) for r in rows] == [
+        (i, i, f"{generate.ACCOUNT_PREFIX}{100 + i}", dt.datetime(2020, 1, 1) + dt.timedelta(days=i - 1),
+         Decimal(100 * i)) for i in range(1, 6)]
+
+
+def test_random_rows_stay_in_bounds(spark):
+    rows = generate.random_transactions(spark, 3000, first_id=101, seed=3).collect()
+    assert sorted(r.id for r in rows) == list(range(101, 3101))
+    assert {r.client_id for r in rows} == set(range(1, 100))
+    suffixes = {int(r.account_number[len(generate.ACCOUNT_PREFIX):]) for r in rows}
+    assert suffixes == set(range(1, 100))
+    days = {(r.transaction_date - dt.datetime(2020, 1, 1)).days for r in rows}
+    assert days == set(range(0, 99))
+    allowed = {Decimal(int(10000 * a / b)) for a in range(1, 5) for b in range(5, 10)}
+    assert {r.amount for r in rows} <= allowed
+
+
+def test_random_rows_do_not_depend_on_partitioning(spark):
+    one = generate.random_transactions(spark, 500, seed=9, num_partitions=1).collect()
+    many = generate.random_transactions(spark, 500, seed=9, num_partitions=7).collect()
+    other_seed = generate.random_transactions(spark, 500, seed=10, num_partitions=7).collect()
+    assert sorted(one) == sorted(many)
+    assert sorted(one) != sorted(other_seed)
+
+
+def test_generated_ledger_has_the_series_then_random_ids(spark):
+    ledger = generate.generated_ledger(spark, fixed=10, random=90)
+    assert ledger.count() == 100
+    assert sorted(r.id for r in ledger.select("id").collect()) == list(range(1, 101))
