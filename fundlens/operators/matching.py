@@ -135,8 +135,8 @@ def _assignment_rounds(edges: DataFrame) -> list[DataFrame]:
     """Accepted ``(v1, v2, k)`` per round, until no candidate is left."""
     spark = edges.sparkSession
     work_root(spark)
-    state = edges.select("v1", "v2", "rank", F.col("n_1").alias("cap_1"),
-                         F.col("n_2").alias("cap_2")).checkpoint()
+    # ``edges`` is checkpointed by the caller; the first state is a projection of it.
+    state = edges.select("v1", "v2", "rank", F.col("n_1").alias("cap_1"), F.col("n_2").alias("cap_2"))
     accepted_rounds = []
     while not state.isEmpty():
         best_1 = state.groupBy("v1").agg(F.min("rank").alias("rank"))
