@@ -257,6 +257,10 @@ def reconcile_fuzzy_date_text(spark: SparkSession, folder: str) -> DataFrame:
     return matching.fuzzy_pairs(_staged(spark, folder), TOLERANCE_PCT)
 
 
+def fuzzy_tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.fuzzy_tolerance_sweep(_staged(spark, folder), TOLERANCE_PCT)
+
+
 def match_candidate_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return matching.assign_one_to_one(_staged(spark, folder), TOLERANCE_PCT)
 

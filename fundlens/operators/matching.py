@@ -181,3 +181,33 @@ def assign_one_to_one(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) ->
     chosen = edges.join(accepted, ["v1", "v2"])
     copies = F.explode(F.sequence(F.lit(1), F.col("k").cast("int")))
     return chosen.withColumn("_copy", copies).select(*out_cols)
+
+
+SWEEP_DAY_SHIFTS = (0, 1, 2, 3)
+SWEEP_ACCOUNT_EDITS = (0, 1, 2)
+
+
+def fuzzy_tolerance_sweep(staged: DataFrame, amount_pct=DEFAULT_TOLERANCE_PCT,
+                          day_shifts=SWEEP_DAY_SHIFTS, account_edits=SWEEP_ACCOUNT_EDITS) -> DataFrame:
+    """Matched pairs and ids for every combination of day window and account edit limit.
+
+    Pairs under tighter limits are a subset of pairs under the loosest ones,
+    so a single ``fuzzy_pairs`` join at the largest window and edit limit
+    finds them all; each pair is flagged per combination, summed per id and
+    then over ids.  Columns: ``max_day_shift, max_account_edits,
+    matched_pairs, matched_ids``.
+    """
+    combos = [(d, e) for d in sorted(day_shifts) for e in sorted(account_edits)]
+    pairs = fuzzy_pairs(staged, amount_pct, max(day_shifts), max(account_edits))
+    flags = [((F.abs("day_shift") <= d) & (F.col("account_edits") <= e)).cast("long").alias(f"f{i}")
+             for i, (d, e) in enumerate(combos)]
+    per_id = (pairs.select("id", *flags)
+              .groupBy("id").agg(*[F.sum(f"f{i}").alias(f"p{i}") for i in range(len(combos))]))
+    totals = per_id.agg(*[F.sum(f"p{i}").alias(f"pairs{i}") for i in range(len(combos))],
+                        *[F.count_if(F.col(f"p{i}") > 0).alias(f"ids{i}") for i in range(len(combos))])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(d).cast("int").alias("max_day_shift"), F.lit(e).cast("int").alias("max_account_edits"),
+                 F.coalesce(F.col(f"pairs{i}"), F.lit(0)).cast("long").alias("matched_pairs"),
+                 F.coalesce(F.col(f"ids{i}"), F.lit(0)).cast("long").alias("matched_ids"))
+        for i, (d, e) in enumerate(combos)]))
+    return totals.select(rows.alias("x")).select("x.*")

@@ -173,3 +173,14 @@ def test_one_to_one_prefers_exact(spark):
     assert exact == [(_d(102), _d(102)), (_d(102), _d(102))]
     # 100 and 101 tie for 100.5 (same gap); one of them gets it.
     assert len(got) == 3
+
+
+def test_fuzzy_tolerance_sweep_matches_brute_force(spark):
+    got = {(r.max_day_shift, r.max_account_edits): (r.matched_pairs, r.matched_ids)
+           for r in matching.fuzzy_tolerance_sweep(_staged(spark), 10, (0, 1, 3), (0, 1)).collect()}
+    want = {}
+    for d in (0, 1, 3):
+        for e in (0, 1):
+            pairs = _brute_fuzzy(10, d, e)
+            want[(d, e)] = (sum(pairs.values()), len({k[0] for k in pairs}))
+    assert got == want
