@@ -211,3 +211,45 @@ def fuzzy_tolerance_sweep(staged: DataFrame, amount_pct=DEFAULT_TOLERANCE_PCT,
                  F.coalesce(F.col(f"ids{i}"), F.lit(0)).cast("long").alias("matched_ids"))
         for i, (d, e) in enumerate(combos)]))
     return totals.select(rows.alias("x")).select("x.*")
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------------------
+# The fuzzy pairs at 10% amount tolerance, one day and one account edit, and
+# the sweep over day windows 0 to 3 and edit limits 0 to 2.
+
+def _fuzzy_pairs_sql(max_day_shift: int, max_account_edits: int) -> str:
+    from fundlens.operators.reconcile import STAGING_CTES
+    return f"""WITH {STAGING_CTES},
+fuzzy AS (
+    SELECT s1.id, s1.client_id,
+           s1.account_number AS ledger_account_number, s2.account_number AS feed_account_number,
+           s1.transaction_date AS ledger_transaction_date, s2.transaction_date AS feed_transaction_date,
+           s1.amount AS ledger_amount, s2.amount AS feed_amount,
+           CAST(datediff('day', CAST(s1.transaction_date AS DATE), CAST(s2.transaction_date AS DATE)) AS INTEGER)
+               AS day_shift,
+           CAST(levenshtein(regexp_replace(s1.account_number, '\\s+', '', 'g'),
+                            regexp_replace(s2.account_number, '\\s+', '', 'g')) AS INTEGER) AS account_edits,
+           CASE WHEN greatest(abs(s1.amount), abs(s2.amount)) = 0 THEN 0.0
+                ELSE CAST(abs(s1.amount - s2.amount) * 100 AS DOUBLE)
+                     / CAST(greatest(abs(s1.amount), abs(s2.amount)) AS DOUBLE) END AS amount_gap_pct,
+           s1.hash_val = s2.hash_val AS same_fingerprint
+    FROM staging s1 JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <> 1 AND s2.client_id = s1.client_id
+    WHERE s1.adapterid = 1
+      AND abs(s1.amount - s2.amount) * 100 <= 10 * greatest(abs(s1.amount), abs(s2.amount)))
+SELECT id, client_id, ledger_account_number, feed_account_number, ledger_transaction_date,
+       feed_transaction_date, ledger_amount, feed_amount, day_shift, account_edits, amount_gap_pct,
+       CASE WHEN same_fingerprint THEN 'exact' ELSE concat_ws('+',
+           CASE WHEN day_shift <> 0 THEN 'date' END,
+           CASE WHEN ledger_account_number <> feed_account_number THEN 'account' END,
+           CASE WHEN ledger_amount <> feed_amount THEN 'amount' END) END AS match_kind
+FROM fuzzy WHERE abs(day_shift) <= {max_day_shift} AND account_edits <= {max_account_edits}"""
+
+
+FUZZY_PAIRS_SQL = _fuzzy_pairs_sql(DEFAULT_MAX_DAY_SHIFT, DEFAULT_MAX_ACCOUNT_EDITS)
+
+FUZZY_TOLERANCE_SWEEP_SQL = f"""WITH pairs AS ({_fuzzy_pairs_sql(max(SWEEP_DAY_SHIFTS), max(SWEEP_ACCOUNT_EDITS))}),
+limits AS (SELECT d, e FROM range(0, {max(SWEEP_DAY_SHIFTS) + 1}) t(d), range(0, {max(SWEEP_ACCOUNT_EDITS) + 1}) u(e))
+SELECT CAST(l.d AS INTEGER) AS max_day_shift, CAST(l.e AS INTEGER) AS max_account_edits,
+       CAST(count(p.id) AS BIGINT) AS matched_pairs, CAST(count(DISTINCT p.id) AS BIGINT) AS matched_ids
+FROM limits l LEFT JOIN pairs p ON abs(p.day_shift) <= l.d AND p.account_edits <= l.e
+GROUP BY l.d, l.e"""

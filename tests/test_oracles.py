@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fundlens import catalog
-from fundlens.operators import feedcheck, funnel, quality, reconcile, segments, totals
+from fundlens.operators import feedcheck, funnel, matching, quality, reconcile, segments, totals
 from fundlens.sources import feed, responses
 from fundlens.streaming import tables as streams
 
@@ -61,6 +61,8 @@ CASES = {
     "client_account_activity": (catalog.client_account_activity, totals.CLIENT_ACCOUNT_ACTIVITY_SQL),
     "heavy_clients": (catalog.heavy_clients, totals.HEAVY_CLIENTS_SQL),
     "reconcile_incremental": (catalog.reconcile_incremental, reconcile.TOLERANT_MATCHES_SQL),
+    "reconcile_fuzzy_date_text": (catalog.reconcile_fuzzy_date_text, matching.FUZZY_PAIRS_SQL),
+    "fuzzy_tolerance_sweep": (catalog.fuzzy_tolerance_sweep, matching.FUZZY_TOLERANCE_SWEEP_SQL),
     "totals_refresh": (catalog.totals_refresh, totals.CLIENT_DAY_MONTH_TOTALS_SQL),
     "stream_operations_ingest": (catalog.stream_operations_ingest, streams.VALID_OPERATIONS_SQL),
     "stream_first_deposit": (catalog.stream_first_deposit, streams.FIRST_DEPOSITS_SQL),
