@@ -12,6 +12,7 @@ import hashlib
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import types as T
 
 from fundlens.operators import matching, reconcile
@@ -184,3 +185,44 @@ def test_fuzzy_tolerance_sweep_matches_brute_force(spark):
             pairs = _brute_fuzzy(10, d, e)
             want[(d, e)] = (sum(pairs.values()), len({k[0] for k in pairs}))
     assert got == want
+
+
+def _staged_rows(folder: str):
+    from .compare import duckdb_rows
+    _, rows = duckdb_rows(folder, f"WITH {reconcile.STAGING_CTES} "
+                                  "SELECT adapterid, id, client_id, account_number, transaction_date, amount, "
+                                  "hash_val FROM staging")
+    return rows
+
+
+def _greedy_on_rows(rows, pct=10) -> Counter:
+    """Greedy one-to-one assignment over staged rows, grouped by id."""
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r[1], ([], []))[0 if r[0] == reconcile.LEDGER_SOURCE else 1].append(r)
+    out = Counter()
+    for ident, (ledger, fed) in by_id.items():
+        candidates = []
+        for i, a in enumerate(ledger):
+            for j, b in enumerate(fed):
+                exact = a[6] == b[6]
+                tolerant = a[2:5] == b[2:5] and _within(a[5], b[5], pct)
+                if exact or tolerant:
+                    candidates.append(((0 if exact else 1, abs(a[5] - b[5]), _key(a[1:6]), _key(b[1:6])), i, j))
+        used_l, used_f = set(), set()
+        for rank, i, j in sorted(candidates):
+            if i in used_l or j in used_f:
+                continue
+            used_l.add(i)
+            used_f.add(j)
+            out[(ident, ledger[i][5], fed[j][5], "exact" if rank[0] == 0 else "tolerant")] += 1
+    return out
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_one_to_one_assignment_on_stored_tables(spark, request, folder):
+    from fundlens import catalog
+    folder = request.getfixturevalue(folder)
+    got = catalog.match_candidate_assignment(spark, folder).collect()
+    counted = Counter((r.id, r.ledger_amount, r.feed_amount, r.match_tier) for r in got)
+    assert counted == _greedy_on_rows(_staged_rows(folder))
