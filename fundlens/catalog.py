@@ -284,10 +284,6 @@ def client_day_month_totals(spark: SparkSession, folder: str) -> DataFrame:
     return totals.client_day_month_totals(_staged(spark, folder))
 
 
-def totals_publish_json_records(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.totals_records(totals.client_day_month_totals(_staged(spark, folder)))
-
-
 def totals_responses_flatten(spark: SparkSession, folder: str) -> DataFrame:
     apply_required_conf(spark)
     return responses.flatten_items(tables.read_table(spark, folder, "totals_responses"))

@@ -59,12 +59,6 @@ def format_duration(seconds: Column | str) -> Column:
         F.concat(F.when(s < 0, F.lit("-")).otherwise(F.lit("")), text))
 
 
-def day_start(ts: Column | str) -> Column:
-    """Midnight of the timestamp's day, still ``TIMESTAMP_NTZ``."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(ts).cast("timestamp_ntz")
-
-
 def month_start(ts: Column | str) -> Column:
     """First day of the timestamp's month as a ``DATE``."""
     ts = F.col(ts) if isinstance(ts, str) else ts

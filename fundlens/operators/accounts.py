@@ -131,12 +131,6 @@ def deposit_totals_per_user(operations: DataFrame, logins: DataFrame) -> DataFra
                  F.sum("s").cast("decimal(28,4)").alias("deposit_sum")))
 
 
-def owned_by_user(rows: DataFrame, logins: DataFrame, real_only: bool = True) -> DataFrame:
-    """Attach ``user_uid`` to rows that carry a ``login``, one row per owning login row."""
-    owners = real_logins(logins) if real_only else distinct_logins(logins).select("user_uid", "login")
-    return rows.join(owners, "login")
-
-
 # --- Reference SQL (DuckDB) -------------------------------------------------
 # Common table expressions shared by the SQL statements that state what the
 # brokerage operators return; tables are views named after the stored tables.

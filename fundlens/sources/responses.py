@@ -80,3 +80,13 @@ SELECT response_id, fetched_at, CAST(item_no AS INTEGER) AS item_no,
        json_extract_string(item, '$.dtd') AS dtd, json_extract_string(item, '$.dtm') AS dtm,
        TRY_CAST(json_extract_string(item, '$.total_amount') AS DECIMAL(28,4)) AS total_amount
 FROM items"""
+
+UNUSABLE_RESPONSES_SQL = """SELECT response_id, http_status, reason FROM (
+    SELECT response_id, http_status, CASE
+        WHEN http_status <> 200 THEN 'status_' || CAST(http_status AS VARCHAR)
+        WHEN body IS NULL THEN 'null_body'
+        WHEN NOT json_valid(body) THEN 'invalid_json'
+        WHEN coalesce(json_type(body, '$.items'), 'NULL') <> 'ARRAY' THEN 'no_items_array'
+    END AS reason
+    FROM totals_responses) r
+WHERE reason IS NOT NULL"""

@@ -84,3 +84,12 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     """The copy of the tables with extra nulls, repeated rows and repeated keys."""
     query, sql = CASES[name]
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_unusable_responses_match_sql(spark, request, folder):
+    """Responses set aside by the flattening, with the reason, as DuckDB classifies them."""
+    from fundlens.sources import tables
+    folder = request.getfixturevalue(folder)
+    unusable = responses.unusable_responses(tables.read_table(spark, folder, "totals_responses"))
+    assert_same(unusable, folder, responses.UNUSABLE_RESPONSES_SQL)
