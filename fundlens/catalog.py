@@ -274,6 +274,10 @@ def late_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return feedcheck.late_feed_lines(_banking(spark, folder).feed_lines)
 
 
+def feed_delivery_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return feedcheck.delivery_lag_by_day(_banking(spark, folder).feed_lines)
+
+
 def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feedcheck.feed_file_summary(_banking(spark, folder).feed_lines)
 
@@ -308,6 +312,11 @@ def deposit_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.deposit_conversion_model(b.users, b.logins, b.operations, b.orders)
 
 
+def conversion_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    b = _brokerage(spark, folder)
+    return conversion.conversion_model_quality(b.users, b.logins, b.operations, b.orders)
+
+
 # --- linked entities --------------------------------------------------------------
 
 def client_account_components(spark: SparkSession, folder: str) -> DataFrame:

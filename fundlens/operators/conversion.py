@@ -151,3 +151,8 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
                     F.avg((F.col("converted") == F.col("predicted")).cast("double")).alias("accuracy"),
                     F.lit(auc).alias("auc"))
 
+
+def conversion_model_quality(users: DataFrame, logins: DataFrame, operations: DataFrame,
+                             orders: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Fit the conversion model and report its held-out quality (one row)."""
+    return held_out_quality(deposit_conversion_model(users, logins, operations, orders, horizon_days))

@@ -27,6 +27,19 @@ def late_feed_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "id", "transaction_date", days_late.cast("int").alias("days_late")))
 
 
+def delivery_lag_by_day(lines: DataFrame) -> DataFrame:
+    """Per booking date and delivery lag in days (file day minus booking day): well-formed lines.
+
+    A lag of 0 is an on-time delivery; the lag is null when a file name
+    carries no day.  One grouped aggregate, combined map-side.
+    """
+    parsed = feed.parse_feed(lines)
+    txn_date = F.to_date("transaction_date")
+    lag = F.datediff(file_day(), txn_date).cast("int")
+    return (parsed.groupBy(txn_date.alias("txn_date"), lag.alias("days_late"))
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 def feed_file_summary(lines: DataFrame) -> DataFrame:
     """Per file: data lines, malformed, late and distinct ids, and whether the header is right.
 
@@ -65,6 +78,12 @@ SELECT file_name, line_no, id, transaction_date,
        CAST(date_diff('day', CAST(transaction_date AS DATE), {_FILE_DAY_SQL}) AS INTEGER) AS days_late
 FROM feed_good WHERE CAST(transaction_date AS DATE) < {_FILE_DAY_SQL}"""
 
+DELIVERY_LAG_SQL = f"""WITH {feed.FEED_CTES}
+SELECT CAST(transaction_date AS DATE) AS txn_date,
+       CAST(date_diff('day', CAST(transaction_date AS DATE), {_FILE_DAY_SQL}) AS INTEGER) AS days_late,
+       CAST(count(*) AS BIGINT) AS lines
+FROM feed_good GROUP BY ALL"""
+
 FILE_SUMMARY_SQL = f"""WITH {feed.FEED_CTES},
 per_file AS (
     SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE NOT ok) AS malformed,

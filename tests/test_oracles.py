@@ -61,6 +61,7 @@ CASES = {
     "client_account_activity": (catalog.client_account_activity, totals.CLIENT_ACCOUNT_ACTIVITY_SQL),
     "heavy_clients": (catalog.heavy_clients, totals.HEAVY_CLIENTS_SQL),
     "reconcile_incremental": (catalog.reconcile_incremental, reconcile.TOLERANT_MATCHES_SQL),
+    "feed_delivery_lag_by_day": (catalog.feed_delivery_lag_by_day, feedcheck.DELIVERY_LAG_SQL),
     "reconcile_fuzzy_date_text": (catalog.reconcile_fuzzy_date_text, matching.FUZZY_PAIRS_SQL),
     "fuzzy_tolerance_sweep": (catalog.fuzzy_tolerance_sweep, matching.FUZZY_TOLERANCE_SWEEP_SQL),
     "totals_refresh": (catalog.totals_refresh, totals.CLIENT_DAY_MONTH_TOTALS_SQL),
