@@ -3,7 +3,10 @@
 26 users, 30 logins, their deposits, withdrawals and trades.  User n
 registers at midnight on 2020-12-n, except users 23 (2020-07-23) and 25
 (2020-06-25).  Every row here is made up for the test; the expected
-averages, counts and ranks were computed by hand from these rows.
+averages, counts and ranks were computed by hand from these rows.  The
+edge cases at the end (a registration exactly at the cutoff, stages out of
+order, simultaneous events, second-level gaps, a mean just below the
+threshold) use small rows of their own.
 """
 
 from __future__ import annotations
@@ -126,3 +129,40 @@ def test_first_three_deposits_golden(spark):
     user26 = sorted((r.operation_date, r.login, r.rn) for r in rows if r.user_uid == 26)
     assert user26 == [(dec(26, 12), "R26A", 1), (dec(26, 12), "R26B", 1),
                       (dec(27, 13), "R26A", 2), (dec(27, 14), "R26B", 3)]
+
+
+def test_funnel_edge_cases(spark):
+    cutoff = dt.datetime(2020, 10, 2)          # midnight 90 days before 2020-12-31
+    t = dt.datetime(2020, 11, 1, 9)
+    users = [(1, cutoff, "AtCutoff"),                          # registered exactly at the cutoff
+             (2, t, "OutOfOrder"),                             # trade, then deposit an hour later
+             (3, t, "Simultaneous"),                           # deposit and trade at the same time
+             (4, t, "Seconds"), (5, t, "Seconds")]             # gaps of 1 s and 2 s
+    logins = [(u, f"R{u}", "real") for u in range(1, 6)]
+    hour = dt.timedelta(hours=1)
+    operations = [("deposit", t, "R1", Decimal(10)), ("deposit", t + 2 * hour, "R2", Decimal(10)),
+                  ("deposit", t + hour, "R3", Decimal(10)), ("deposit", t + hour, "R4", Decimal(10)),
+                  ("deposit", t + hour, "R5", Decimal(10))]
+    orders = [("R1", t + hour), ("R2", t + hour), ("R3", t + hour),
+              ("R4", t + hour + dt.timedelta(seconds=1)), ("R5", t + hour + dt.timedelta(seconds=2))]
+    frames = (spark.createDataFrame(users, USERS), spark.createDataFrame(logins, LOGINS),
+              spark.createDataFrame(operations, OPERATIONS), spark.createDataFrame(orders, ORDERS))
+    first_touch = {r.country: (r.avg_diff_sec, r.number_of_customers)
+                   for r in funnel.funnel_first_touch(*frames, "2020-12-31", 90).collect()}
+    event_log = {r.country: (r.avg_diff_sec, r.number_of_customers)
+                 for r in funnel.funnel_event_log(*frames, "2020-12-31", 90).collect()}
+    assert first_touch == {"OutOfOrder": (-3600, 1), "Simultaneous": (0, 1), "Seconds": (1, 2)}
+    assert event_log == {"OutOfOrder": (None, 1), "Simultaneous": (0, 1), "Seconds": (1, 2)}
+
+
+def test_threshold_is_exact_just_below(spark):
+    from pyspark.sql import functions as F
+    users = spark.createDataFrame([(1, dec(1), "X")], USERS)
+    logins = spark.createDataFrame([(1, "R1", "real")], LOGINS)
+    many = spark.range(29_999).select(F.lit("deposit").alias("operation_type"),
+                                      F.lit(dec(2)).cast("timestamp_ntz").alias("operation_date"),
+                                      F.lit("R1").alias("login"),
+                                      F.lit(Decimal(1000)).cast("decimal(18,4)").alias("amount"))
+    one = spark.createDataFrame([("deposit", dec(3), "R1", Decimal("999.9999"))], OPERATIONS)
+    rows = segments.deposit_threshold_by_country(users, logins, many.unionByName(one), 1000).collect()
+    assert [tuple(r) for r in rows] == [("X", 1, 0)]
