@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.money import gap_percent, within_tolerance
 from fundlens.operators.reconcile import (
-    ALL_FIELDS, DEFAULT_TOLERANCE_PCT, FEED_SOURCE, LEDGER_SOURCE, pair_condition, staged_versions,
+    ALL_FIELDS, DEFAULT_TOLERANCE_PCT, FEED_SOURCE, LEDGER_SOURCE, pair_join, staged_versions,
 )
 from fundlens.session import work_root
 
@@ -124,7 +124,7 @@ def candidate_edges(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) -> D
     v2 = versions.filter(F.col("adapterid") != LEDGER_SOURCE).select(
         F.col("id").alias("id_2"), *[F.col(c).alias(f"{c}_2") for c in ALL_FIELDS], F.col("n").alias("n_2"))
     v2 = v2.withColumn("v2", _version_key("id_2", "2"))
-    pairs = v1.join(v2, (F.col("id") == F.col("id_2")) & pair_condition(tolerance_pct))
+    pairs = v1.join(v2, pair_join(tolerance_pct))
     tier = F.when(F.col("hash_val_1") == F.col("hash_val_2"), F.lit(0)).otherwise(F.lit(1))
     gap = F.abs(F.col("amount_1") - F.col("amount_2"))
     return (pairs.withColumn("tier", tier).withColumn("gap", gap)

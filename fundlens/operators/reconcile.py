@@ -11,9 +11,11 @@ tolerance ``p``, have equal client, account and full timestamp and amounts
 within ``p`` percent of the larger magnitude.  Every pair is a row (repeated
 ids multiply) carrying source 1's values.
 
-Scale: both sides are shuffled once on ``id`` and matched by a sort-merge
-equi-join whose residual holds the two tiers, so exact and tolerant matches
-share one join.  A hot id is split by adaptive skew-join handling.  Reports
+Scale: both sides are shuffled once on ``(id, client, account, day)`` and
+matched by a sort-merge equi-join whose residual holds the two tiers, so
+exact and tolerant matches share one join and a hot id is compared only
+within its client, account and day (see ``pair_join``); a hot key is split
+further by adaptive skew-join handling.  Reports
 about unmatched rows first cut the other side down to the ids that need
 explaining, then aggregate per key, so no id's rows are gathered as a list.
 """
@@ -89,13 +91,32 @@ def pair_condition(tolerance_pct) -> Column:
     return exact | (same & within_tolerance("amount_1", "amount_2", tolerance_pct))
 
 
+def pair_join(tolerance_pct) -> Column:
+    """Join condition of a pair: equality keys the shuffle can use, then the residual.
+
+    Equal fingerprints mean equal client, account, day and amount, and a
+    tolerant pair has equal client, account and time, so every pair agrees
+    on ``(id, client, account, day)``.  Those four are the join keys: rows
+    of one id are compared only within their client, account and day, and
+    a hot id spreads over as many tasks as it has such groups.  Exact-only
+    matching joins on ``(id, fingerprint)`` and ships nothing else.
+    """
+    if tolerance_pct is None:
+        return (F.col("id") == F.col("id_2")) & (F.col("hash_val_1") == F.col("hash_val_2"))
+    keys = ((F.col("id") == F.col("id_2"))
+            & (F.col("client_id_1") == F.col("client_id_2"))
+            & (F.col("account_number_1") == F.col("account_number_2"))
+            & (F.to_date("transaction_date_1") == F.to_date("transaction_date_2")))
+    return keys & pair_condition(tolerance_pct)
+
+
 ALL_FIELDS = ["client_id", "account_number", "transaction_date", "amount", "hash_val"]
 
 
 def _joined(staged: DataFrame, tolerance_pct, base: int, how: str = "inner") -> DataFrame:
     other = ["hash_val"] if tolerance_pct is None else ALL_FIELDS
     s1, s2 = _sides(staged, base, other)
-    return s1.join(s2, (F.col("id") == F.col("id_2")) & pair_condition(tolerance_pct), how)
+    return s1.join(s2, pair_join(tolerance_pct), how)
 
 
 def _base_values(df: DataFrame) -> DataFrame:
@@ -170,7 +191,7 @@ def daily_reconciliation_rate(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE
     mine, other = _version_sides(staged_versions(staged), LEDGER_SOURCE)
     day = F.to_date("transaction_date_1").alias("txn_date")
     total = mine.groupBy(day).agg(F.sum("n_1").alias("ledger_rows"))
-    matched = (mine.join(other, (F.col("id") == F.col("id_2")) & pair_condition(tolerance_pct), "left_semi")
+    matched = (mine.join(other, pair_join(tolerance_pct), "left_semi")
                .groupBy(day).agg(F.sum("n_1").alias("matched_rows")))
     return (total.join(matched, "txn_date", "left")
             .select("txn_date", F.col("ledger_rows").cast("long").alias("ledger_rows"),
@@ -181,7 +202,7 @@ def daily_reconciliation_rate(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE
 def _unmatched_side(versions: DataFrame, tolerance_pct, side: int) -> DataFrame:
     """Rows of source ``side`` in no pair, each with why and its number of counterparts."""
     mine, other = _version_sides(versions, side)
-    unmatched = mine.join(other, (F.col("id") == F.col("id_2")) & pair_condition(tolerance_pct), "left_anti")
+    unmatched = mine.join(other, pair_join(tolerance_pct), "left_anti")
     unmatched = unmatched.select("id", *[F.col(f"{c}_1").alias(c) for c in RECON_COLUMNS[1:]], "n_1")
     # Only counterparts of ids that need explaining are aggregated.
     others = (other.select(F.col("id_2").alias("id"), F.col("client_id_2").alias("client_id"),
@@ -232,7 +253,7 @@ def tolerance_sweep(staged: DataFrame, tolerances=SWEEP_TOLERANCES) -> DataFrame
     """
     tolerances = sorted(tolerances)
     mine, other = _version_sides(staged_versions(staged), LEDGER_SOURCE)
-    pairs = mine.join(other, (F.col("id") == F.col("id_2")) & pair_condition(max(tolerances)))
+    pairs = mine.join(other, pair_join(max(tolerances)))
     weight = F.col("n_1") * F.col("n_2")
     flags = [(pair_condition(p).cast("long") * weight).alias(f"f{i}") for i, p in enumerate(tolerances)]
     per_pair = pairs.select("id", *flags)
