@@ -25,10 +25,10 @@ SCHEMA = T.StructType([
     T.StructField("amount", T.DecimalType(18, 4)),
 ])
 
-D1 = dt.datetime(2024, 3, 1)
-D1_NOON = dt.datetime(2024, 3, 1, 12, 30, 5)
-D2 = dt.datetime(2024, 3, 2)
-D4 = dt.datetime(2024, 3, 4)
+MAR1 = dt.datetime(2024, 3, 1)
+MAR1_NOON = dt.datetime(2024, 3, 1, 12, 30, 5)
+MAR2 = dt.datetime(2024, 3, 2)
+MAR4 = dt.datetime(2024, 3, 4)
 ACC = "40817000000000000001"
 ACC_TYPO = "40817000000000000007"
 ACC_SPACED = " 40817000000000000001 "
@@ -39,36 +39,36 @@ def _d(x) -> Decimal:
 
 
 LEDGER = [
-    (1, 10, ACC, D1, _d(100)),            # exact in the feed
-    (1, 10, ACC, D1, _d(100)),            # repeated row
-    (2, 10, ACC, D1, _d(100)),            # feed books it a day late
-    (3, 10, ACC, D1, _d(100)),            # feed has a mistyped account digit
-    (4, 10, ACC, D1, _d(100)),            # feed account with spaces, amount 5% off
-    (5, 10, ACC, D1, _d(100)),            # feed three days late: no pair
-    (6, 10, ACC, D1, _d(-50)),            # negative, 8% off
-    (7, 10, ACC, D1, _d(0)),              # zero against zero
-    (8, 11, ACC, D1, _d(100)),            # feed under another client: no pair
-    (9, 10, ACC, D1_NOON, _d(20)),        # time of day in the ledger only
+    (1, 10, ACC, MAR1, _d(100)),            # exact in the feed
+    (1, 10, ACC, MAR1, _d(100)),            # repeated row
+    (2, 10, ACC, MAR1, _d(100)),            # feed books it a day late
+    (3, 10, ACC, MAR1, _d(100)),            # feed has a mistyped account digit
+    (4, 10, ACC, MAR1, _d(100)),            # feed account with spaces, amount 5% off
+    (5, 10, ACC, MAR1, _d(100)),            # feed three days late: no pair
+    (6, 10, ACC, MAR1, _d(-50)),            # negative, 8% off
+    (7, 10, ACC, MAR1, _d(0)),              # zero against zero
+    (8, 11, ACC, MAR1, _d(100)),            # feed under another client: no pair
+    (9, 10, ACC, MAR1_NOON, _d(20)),        # time of day in the ledger only
     # id 20: several candidates on both sides
-    (20, 10, ACC, D1, _d(100)), (20, 10, ACC, D1, _d(101)), (20, 10, ACC, D1, _d(102)),
-    (20, 10, ACC, D1, _d(102)),
+    (20, 10, ACC, MAR1, _d(100)), (20, 10, ACC, MAR1, _d(101)), (20, 10, ACC, MAR1, _d(102)),
+    (20, 10, ACC, MAR1, _d(102)),
     # id 21: a chain of near amounts, best pairs overlap
-    (21, 12, ACC, D1, _d(10.0)), (21, 12, ACC, D1, _d(10.6)), (21, 12, ACC, D1, _d(11.2)),
+    (21, 12, ACC, MAR1, _d(10.0)), (21, 12, ACC, MAR1, _d(10.6)), (21, 12, ACC, MAR1, _d(11.2)),
 ]
 FEED = [
-    (1, 10, ACC, D1, _d(100)),
-    (2, 10, ACC, D2, _d(100)),
-    (3, 10, ACC_TYPO, D1, _d(100)),
-    (4, 10, ACC_SPACED, D1, _d(105)),
-    (5, 10, ACC, D4, _d(100)),
-    (6, 10, ACC, D1, _d(-54)),
-    (7, 10, ACC, D1, _d(0)),
-    (8, 12, ACC, D1, _d(100)),
-    (9, 10, ACC, D1, _d(20)),
-    (20, 10, ACC, D1, _d(102)), (20, 10, ACC, D1, _d(100.5)), (20, 10, ACC, D1, _d(102)),
-    (20, 10, ACC, D1, _d(150)),
-    (21, 12, ACC, D1, _d(10.3)), (21, 12, ACC, D1, _d(10.9)), (21, 12, ACC, D1, _d(11.1)),
-    (99, 10, ACC, D1, _d(1)),             # id unknown to the ledger
+    (1, 10, ACC, MAR1, _d(100)),
+    (2, 10, ACC, MAR2, _d(100)),
+    (3, 10, ACC_TYPO, MAR1, _d(100)),
+    (4, 10, ACC_SPACED, MAR1, _d(105)),
+    (5, 10, ACC, MAR4, _d(100)),
+    (6, 10, ACC, MAR1, _d(-54)),
+    (7, 10, ACC, MAR1, _d(0)),
+    (8, 12, ACC, MAR1, _d(100)),
+    (9, 10, ACC, MAR1, _d(20)),
+    (20, 10, ACC, MAR1, _d(102)), (20, 10, ACC, MAR1, _d(100.5)), (20, 10, ACC, MAR1, _d(102)),
+    (20, 10, ACC, MAR1, _d(150)),
+    (21, 12, ACC, MAR1, _d(10.3)), (21, 12, ACC, MAR1, _d(10.9)), (21, 12, ACC, MAR1, _d(11.1)),
+    (99, 10, ACC, MAR1, _d(1)),             # id unknown to the ledger
 ]
 
 
