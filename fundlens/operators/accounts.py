@@ -131,7 +131,7 @@ def deposit_totals_per_user(operations: DataFrame, logins: DataFrame) -> DataFra
                  F.sum("s").cast("decimal(28,4)").alias("deposit_sum")))
 
 
-# --- What the operators return, as DuckDB SQL -------------------------------------------------
+# --- What the operators return, as DuckDB SQL -----------------------------------------------------
 # Common table expressions shared by the SQL statements that state what the
 # brokerage operators return; tables are views named after the stored tables.
 

@@ -69,7 +69,7 @@ def feed_file_summary(lines: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_h") == 1, F.lit(False)).alias("header_ok")))
 
 
-# --- What the operators return, as DuckDB SQL ----------------------------------------------------------
+# --- What the operators return, as DuckDB SQL -----------------------------------------------------
 
 _FILE_DAY_SQL = "CAST(strptime(regexp_extract(file_name, 'txn_([0-9]{8})', 1), '%Y%m%d') AS DATE)"
 

@@ -277,7 +277,7 @@ def registration_cohort_conversion(users: DataFrame, logins: DataFrame, operatio
                  F.count("_trd").alias("traded_7d")))
 
 
-# --- What the operators return, as DuckDB SQL, at as_of 2024-07-01 with a 90-day lookback -----------
+# --- What the operators return, as DuckDB SQL, at as_of 2024-07-01 with a 90-day lookback ---------
 
 _CUTOFF_SQL = "TIMESTAMP '2024-04-02 00:00:00'"
 _WITH = f"WITH {A.REAL_LOGINS_CTE},\n{A.REGISTRATIONS_CTE},\n{A.USER_COUNTRIES_CTE}"

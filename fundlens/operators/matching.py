@@ -213,7 +213,7 @@ def fuzzy_tolerance_sweep(staged: DataFrame, amount_pct=DEFAULT_TOLERANCE_PCT,
     return totals.select(rows.alias("x")).select("x.*")
 
 
-# --- What the operators return, as DuckDB SQL ----------------------------------------------------------
+# --- What the operators return, as DuckDB SQL -----------------------------------------------------
 # The fuzzy pairs at 10% amount tolerance, one day and one account edit, and
 # the sweep over day windows 0 to 3 and edit limits 0 to 2.
 

@@ -236,7 +236,7 @@ def check_required_and_width(tables: dict[str, DataFrame],
     return reduce(DataFrame.unionByName, parts)
 
 
-# --- What the operators return, as DuckDB SQL ------------------------------------------------------
+# --- What the operators return, as DuckDB SQL -----------------------------------------------------
 
 def _rule_sql(table: str, name: str, rule) -> str:
     head = f"SELECT '{table}' AS table_name, '{name}' AS rule, "

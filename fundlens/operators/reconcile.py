@@ -287,7 +287,7 @@ def duplicate_transaction_ids(ledger: DataFrame, feed_lines: DataFrame) -> DataF
             .select(F.col("adapterid").cast("int").alias("adapterid"), "id", "occurrences", "versions"))
 
 
-# --- What the operators return, as DuckDB SQL, tolerance 10% ------------------------------------------
+# --- What the operators return, as DuckDB SQL, tolerance 10% --------------------------------------
 
 STAGING_CTES = f"""{feed.FEED_CTES},
 staged AS (

@@ -278,7 +278,7 @@ def users_with_real_account(users: DataFrame, logins: DataFrame) -> DataFrame:
     return real.join(users.select("uuid").distinct(), "uuid", "left_semi")
 
 
-# --- What the operators return, as DuckDB SQL, threshold 1000 --------------------------------------
+# --- What the operators return, as DuckDB SQL, threshold 1000 -------------------------------------
 
 _REAL = f"WITH {A.REAL_LOGINS_CTE}"
 _DEPOSITS = f"""{_REAL},

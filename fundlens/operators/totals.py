@@ -74,7 +74,7 @@ def heavy_clients(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
             .filter(F.col("share_estimate") >= min_share))
 
 
-# --- What the operators return, as DuckDB SQL ----------------------------------------------------------
+# --- What the operators return, as DuckDB SQL -----------------------------------------------------
 
 def _staging_ctes() -> str:
     from fundlens.operators.reconcile import STAGING_CTES

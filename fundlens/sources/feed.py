@@ -112,7 +112,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
                       F.col("value").alias("line"))
 
 
-# --- What the operators return, as DuckDB SQL --------------------------------------------------------
+# --- What the operators return, as DuckDB SQL -----------------------------------------------------
 # Common table expressions parsing ``transaction_file_lines``: ``feed_parsed``
 # has every data line with an ``ok`` flag, ``feed_good`` the well-formed ones.
 FEED_CTES = r"""feed_split AS (

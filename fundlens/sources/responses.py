@@ -61,7 +61,7 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
             .select("response_id", "http_status", "reason"))
 
 
-# --- What the operators return, as DuckDB SQL ----------------------------------------------------------
+# --- What the operators return, as DuckDB SQL -----------------------------------------------------
 
 RESPONSE_ITEMS_SQL = """WITH usable AS (
     SELECT response_id, fetched_at, body FROM totals_responses
