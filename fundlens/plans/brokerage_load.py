@@ -90,3 +90,46 @@ def load_and_validate(spark: SparkSession, folder: str, out_root: str) -> DataFr
         report.append((name, rows_read, rows_read - rows_clean - rows_quarantined, rows_quarantined, rows_clean))
     return spark.createDataFrame(
         report, "table_name string, rows_read long, rows_dropped long, rows_quarantined long, rows_clean long")
+
+
+# --- The load report, as DuckDB SQL ------------------------------------------------------------------
+LOAD_REPORT_SQL = """WITH
+users AS (SELECT DISTINCT * FROM tb_users),
+repeated_uuids AS (SELECT uuid FROM users WHERE uuid IS NOT NULL GROUP BY uuid HAVING count(*) > 1),
+users_checked AS (
+    SELECT *, (uuid IS NOT NULL AND uuid NOT IN (SELECT uuid FROM repeated_uuids)
+               AND registration_date IS NOT NULL AND country IS NOT NULL
+               AND coalesce(length(country) <= 100, true)) AS ok
+    FROM users),
+logins AS (SELECT DISTINCT * FROM tb_logins),
+repeated_logins AS (SELECT login FROM logins WHERE login IS NOT NULL GROUP BY login HAVING count(*) > 1),
+logins_checked AS (
+    SELECT *, (user_uid IS NOT NULL AND user_uid IN (SELECT uuid FROM users_checked WHERE ok)
+               AND login IS NOT NULL AND login NOT IN (SELECT login FROM repeated_logins)
+               AND coalesce(length(login) <= 30, true)
+               AND account_type IS NOT NULL AND account_type IN ('real', 'demo')) AS ok
+    FROM logins),
+clean_logins AS (SELECT DISTINCT login FROM logins_checked WHERE ok),
+operations_checked AS (
+    SELECT (operation_type IS NOT NULL AND operation_type IN ('deposit', 'withdrawal')
+            AND operation_date IS NOT NULL AND login IS NOT NULL AND login IN (SELECT login FROM clean_logins)
+            AND amount IS NOT NULL AND amount > 0) AS ok
+    FROM tb_operations),
+orders_checked AS (
+    SELECT (login IS NOT NULL AND login IN (SELECT login FROM clean_logins)
+            AND order_close_date IS NOT NULL) AS ok
+    FROM tb_orders)
+SELECT 'tb_users' AS table_name, (SELECT count(*) FROM tb_users) AS rows_read,
+       (SELECT count(*) FROM tb_users) - count(*) AS rows_dropped,
+       count(*) FILTER (WHERE NOT ok) AS rows_quarantined, count(*) FILTER (WHERE ok) AS rows_clean
+FROM users_checked
+UNION ALL
+SELECT 'tb_logins', (SELECT count(*) FROM tb_logins), (SELECT count(*) FROM tb_logins) - count(*),
+       count(*) FILTER (WHERE NOT ok), count(*) FILTER (WHERE ok)
+FROM logins_checked
+UNION ALL
+SELECT 'tb_operations', count(*), 0, count(*) FILTER (WHERE NOT ok), count(*) FILTER (WHERE ok)
+FROM operations_checked
+UNION ALL
+SELECT 'tb_orders', count(*), 0, count(*) FILTER (WHERE NOT ok), count(*) FILTER (WHERE ok)
+FROM orders_checked"""

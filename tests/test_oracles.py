@@ -7,6 +7,7 @@ import pytest
 from fundlens import catalog
 from fundlens.operators import feedcheck, funnel, matching, quality, reconcile, segments, totals
 from fundlens.sources import feed, responses
+from fundlens.plans import brokerage_load
 from fundlens.streaming import tables as streams
 
 from .compare import assert_same
@@ -61,6 +62,7 @@ CASES = {
     "client_account_activity": (catalog.client_account_activity, totals.CLIENT_ACCOUNT_ACTIVITY_SQL),
     "heavy_clients": (catalog.heavy_clients, totals.HEAVY_CLIENTS_SQL),
     "reconcile_incremental": (catalog.reconcile_incremental, reconcile.TOLERANT_MATCHES_SQL),
+    "brokerage_load_validate": (catalog.brokerage_load_validate, brokerage_load.LOAD_REPORT_SQL),
     "feed_delivery_lag_by_day": (catalog.feed_delivery_lag_by_day, feedcheck.DELIVERY_LAG_SQL),
     "reconcile_fuzzy_date_text": (catalog.reconcile_fuzzy_date_text, matching.FUZZY_PAIRS_SQL),
     "fuzzy_tolerance_sweep": (catalog.fuzzy_tolerance_sweep, matching.FUZZY_TOLERANCE_SWEEP_SQL),
