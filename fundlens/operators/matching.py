@@ -5,8 +5,9 @@ Two refinements of the id-keyed reconciliation in ``reconcile``:
 * ``fuzzy_pairs`` also forgives small disagreements in the booking date (the
   feed may book a transaction a day late) and in the account number text
   (a mistyped digit, stray spaces), on top of the relative amount tolerance.
-  Every candidate shares the transaction id, so the pairing stays one
-  sort-merge equi-join on ``id`` with the tolerances as its residual.
+  Every candidate shares the transaction id and client and lies within a
+  few days, so the pairing is one sort-merge equi-join on id, client and
+  week bucket with the tolerances as its residual.
 
 * ``assign_one_to_one`` turns the many-to-many candidate pairs of an id into a
   one-to-one assignment.  Candidates are ordered by tier (exact before
@@ -54,6 +55,14 @@ def _side(staged: DataFrame, source: int, suffix: str, cols: list[str]) -> DataF
     return out
 
 
+WEEK_DAYS = 7
+
+
+def _week(day_number: Column) -> Column:
+    """Week bucket of a day number (days since 1970-01-01)."""
+    return F.floor(day_number / WEEK_DAYS).cast("long")
+
+
 def fuzzy_pairs(staged: DataFrame, amount_pct=DEFAULT_TOLERANCE_PCT,
                 max_day_shift: int = DEFAULT_MAX_DAY_SHIFT,
                 max_account_edits: int = DEFAULT_MAX_ACCOUNT_EDITS) -> DataFrame:
@@ -63,18 +72,26 @@ def fuzzy_pairs(staged: DataFrame, amount_pct=DEFAULT_TOLERANCE_PCT,
     days apart, account numbers (whitespace ignored) at most
     ``max_account_edits`` single-character edits apart, and amounts within
     ``amount_pct`` percent of the larger magnitude.  Every pair is a row
-    (repeated rows multiply).  ``match_kind`` is ``exact`` for equal
+    (repeated rows multiply).  The join keys are id, client and week: each
+    ledger row is repeated for the week buckets its day window touches and
+    each feed row lies in one, so a pair is found once, and an id's rows
+    are compared only within a client and week.  ``match_kind`` is ``exact`` for equal
     fingerprints and otherwise lists the fields that needed a tolerance,
     e.g. ``date+amount``.
     """
     cols = FIELDS + ["hash_val"]
-    s1 = _side(staged, LEDGER_SOURCE, "1", cols)
-    s2 = _side(staged, FEED_SOURCE, "2", cols)
+    day_1 = F.unix_date(F.to_date("transaction_date_1"))
+    # Every week bucket the ledger row's day window touches (one or two for short windows).
+    s1 = (_side(staged, LEDGER_SOURCE, "1", cols)
+          .withColumn("week", F.explode(F.sequence(_week(day_1 - max_day_shift), _week(day_1 + max_day_shift)))))
+    s2 = (_side(staged, FEED_SOURCE, "2", cols)
+          .withColumn("week_2", _week(F.unix_date(F.to_date("transaction_date_2")))))
     day_shift = F.datediff(F.to_date("transaction_date_2"), F.to_date("transaction_date_1"))
     edits = F.levenshtein(account_key("account_number_1"), account_key("account_number_2"),
                           max_account_edits)
     cond = ((F.col("id") == F.col("id_2"))
             & (F.col("client_id_1") == F.col("client_id_2"))
+            & (F.col("week") == F.col("week_2"))
             & (F.abs(day_shift) <= max_day_shift)
             & (edits >= 0)
             & within_tolerance("amount_1", "amount_2", amount_pct))
