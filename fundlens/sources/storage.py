@@ -80,3 +80,52 @@ def stream_path(path: str) -> str:
     if os.path.isfile(path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
+
+
+# --- Compacted batch logs -------------------------------------------------------------------
+# A streaming aggregate in update mode writes each micro-batch's changed keys
+# as partition ``batch_id=<n>``; the table is a log and a reader reduces it to
+# the latest value per key.  Every few batches the sink also writes the
+# reduced log as a snapshot under ``_snapshots/upto=<n>-<tag>`` (hidden from
+# the log's own listing).  Readers reduce the latest committed snapshot
+# together with the batches after it, so reading costs the state's size plus
+# recent batches rather than the whole history.  Nothing is deleted: a retried
+# compaction writes a fresh snapshot folder with the same content.
+
+SNAPSHOTS = "_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """``(folder, last batch id)`` of the newest committed snapshot of the log at ``path``."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{SNAPSHOTS}/upto=*/_SUCCESS")
+    statuses = fs.globStatus(p)
+    if not statuses:
+        return None
+    folders = [str(s.getPath().getParent().toString()) for s in statuses]
+    best = max(folders, key=lambda f: int(f.rsplit("upto=", 1)[1].split("-", 1)[0]))
+    return best, int(best.rsplit("upto=", 1)[1].split("-", 1)[0])
+
+
+def read_log(spark: SparkSession, path: str, reduce) -> DataFrame | None:
+    """The log at ``path`` reduced by ``reduce`` (a function of a DataFrame without ``batch_id``)."""
+    from pyspark.sql import functions as F
+    batches = read_parquet_or_none(spark, path)
+    snapshot = latest_snapshot(spark, path)
+    if snapshot is None:
+        return None if batches is None else reduce(batches.drop("batch_id"))
+    folder, upto = snapshot
+    state = spark.read.parquet(folder)
+    if batches is not None:
+        later = batches.filter(F.col("batch_id") > upto).drop("batch_id")
+        state = state.unionByName(later.select(*state.columns))
+    return reduce(state)
+
+
+def write_batch_compacting(df: DataFrame, path: str, batch_id: int, reduce, every: int) -> None:
+    """``write_batch``, then every ``every`` batches a snapshot of the reduced log."""
+    write_batch(df, path, batch_id)
+    if every and (batch_id + 1) % every == 0:
+        spark = df.sparkSession
+        state = read_log(spark, path, reduce)
+        folder = f"{path.rstrip('/')}/{SNAPSHOTS}/upto={int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
+        state.write.mode("errorifexists").parquet(folder)

@@ -10,6 +10,9 @@ Aggregating jobs run in update mode and carry no watermark: a row is never
 dropped for arriving late, at the price of state that grows with the number
 of keys (users, logins by hour, client/day/month).  Their output tables hold
 the successive values of each key; the readers below pick the current one.
+Every ``compact_every`` batches the sink also stores the reduced table as a
+snapshot (see ``storage.read_log``), so a reader combines one snapshot with
+the batches after it instead of the whole history.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from fundlens.operators import segments
 from fundlens.sources import storage
 
 OPERATION_TYPES = (A.DEPOSIT, A.WITHDRAWAL)
+COMPACT_EVERY = 10
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,23 +88,29 @@ def read_valid_operations(spark: SparkSession, valid_path: str) -> DataFrame:
 
 # --- first deposit per user ---------------------------------------------------------
 
+def _first_deposit_state(log: DataFrame) -> DataFrame:
+    return log.groupBy("user_uid").agg(F.min("first_deposit_at").alias("first_deposit_at"))
+
+
 def track_first_deposits(spark: SparkSession, source_path: str, logins: DataFrame, out_path: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None):
+                         checkpoint: str, max_files_per_trigger: int | None = None,
+                         compact_every: int = COMPACT_EVERY):
     """Keep each user's earliest real-login deposit up to date as operations stream in."""
     real = A.real_logins(logins)
     stream = read_stream(spark, source_path, schemas.OPERATIONS, max_files_per_trigger)
     firsts = (A.deposits(stream).filter(F.col("operation_date").isNotNull())
               .join(real, "login")
               .groupBy("user_uid").agg(F.min("operation_date").alias("first_deposit_at")))
-    return _run(firsts, checkpoint, lambda b, i: storage.write_batch(b, out_path, i), mode="update")
+    return _run(firsts, checkpoint, lambda b, i: storage.write_batch_compacting(
+        b, out_path, i, _first_deposit_state, compact_every), mode="update")
 
 
 def read_first_deposits(spark: SparkSession, out_path: str) -> DataFrame:
     """Current first deposit per user (an earlier late row only ever lowers it)."""
-    df = _read_batches(spark, out_path)
+    df = storage.read_log(spark, out_path, _first_deposit_state)
     if df is None:
         return spark.createDataFrame([], "user_uid long, first_deposit_at timestamp_ntz")
-    return df.groupBy("user_uid").agg(F.min("first_deposit_at").alias("first_deposit_at"))
+    return df.select("user_uid", "first_deposit_at")
 
 
 # --- trades per login and hour --------------------------------------------------------
@@ -109,28 +119,41 @@ def hour_of(ts: str) -> F.Column:
     return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
 
 
+def _hourly_state(log: DataFrame) -> DataFrame:
+    return log.groupBy("login", "hour").agg(F.max("trades").cast("long").alias("trades"))
+
+
 def track_hourly_trades(spark: SparkSession, source_path: str, out_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY):
     """Count trades per login and close hour as trades stream in, late rows included."""
     stream = read_stream(spark, source_path, schemas.ORDERS, max_files_per_trigger)
     counts = (stream.filter(F.col("order_close_date").isNotNull())
               .groupBy("login", hour_of("order_close_date").alias("hour"))
               .agg(F.count(F.lit(1)).alias("trades")))
-    return _run(counts, checkpoint, lambda b, i: storage.write_batch(b, out_path, i), mode="update")
+    return _run(counts, checkpoint, lambda b, i: storage.write_batch_compacting(
+        b, out_path, i, _hourly_state, compact_every), mode="update")
 
 
 def read_hourly_trades(spark: SparkSession, out_path: str) -> DataFrame:
     """Current count per (login, hour): counts only grow, so the largest emitted value."""
-    df = _read_batches(spark, out_path)
+    df = storage.read_log(spark, out_path, _hourly_state)
     if df is None:
         return spark.createDataFrame([], "login string, hour timestamp_ntz, trades long")
-    return df.groupBy("login", "hour").agg(F.max("trades").cast("long").alias("trades"))
+    return df.select("login", "hour", "trades")
 
 
 # --- deposit threshold watch ------------------------------------------------------------
 
+def _threshold_state(log: DataFrame) -> DataFrame:
+    # Counts only grow, so the row with the most deposits is the user's latest state.
+    latest = log.groupBy("user_uid").agg(F.max_by(F.struct("deposits", "deposit_sum"), "deposits").alias("s"))
+    return latest.select("user_uid", F.col("s.deposits").alias("deposits"),
+                         F.col("s.deposit_sum").alias("deposit_sum"))
+
+
 def watch_deposit_threshold(spark: SparkSession, source_path: str, logins: DataFrame, out_path: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None):
+                            checkpoint: str, max_files_per_trigger: int | None = None,
+                            compact_every: int = COMPACT_EVERY):
     """Keep per-user real-login deposit counts and sums up to date as operations stream in."""
     real = A.real_logins(logins)
     stream = read_stream(spark, source_path, schemas.OPERATIONS, max_files_per_trigger)
@@ -138,43 +161,48 @@ def watch_deposit_threshold(spark: SparkSession, source_path: str, logins: DataF
                 .join(real, "login")
                 .groupBy("user_uid")
                 .agg(F.count(F.lit(1)).alias("deposits"), F.sum("amount").alias("deposit_sum")))
-    return _run(per_user, checkpoint, lambda b, i: storage.write_batch(b, out_path, i), mode="update")
+    return _run(per_user, checkpoint, lambda b, i: storage.write_batch_compacting(
+        b, out_path, i, _threshold_state, compact_every), mode="update")
 
 
 def read_threshold_watch(spark: SparkSession, out_path: str, threshold=segments.DEFAULT_THRESHOLD) -> DataFrame:
     """Users whose current mean deposit meets ``threshold`` (latest state per user)."""
-    df = _read_batches(spark, out_path)
+    df = storage.read_log(spark, out_path, _threshold_state)
     if df is None:
         return spark.createDataFrame([], "user_uid long, deposits long, deposit_sum decimal(28,4), "
                                          "avg_deposit decimal(22,8)")
-    # Counts only grow, so the row with the most deposits is the user's latest state.
-    latest = (df.groupBy("user_uid")
-              .agg(F.max_by(F.struct("deposits", "deposit_sum"), "deposits").alias("s"))
-              .select("user_uid", F.col("s.deposits").alias("deposits"),
-                      F.col("s.deposit_sum").cast("decimal(28,4)").alias("deposit_sum")))
+    latest = df.select("user_uid", "deposits", F.col("deposit_sum").cast("decimal(28,4)").alias("deposit_sum"))
     return segments.users_avg_deposit_from_totals(latest, threshold)
 
 
 # --- totals over staging ------------------------------------------------------------------
 
+def _totals_state(log: DataFrame) -> DataFrame:
+    # Row counts only grow, so the value emitted with the most rows behind it is the current one.
+    latest = (log.groupBy("client_id", "dtd", "dtm")
+              .agg(F.max_by(F.struct("total_amount", "rows"), "rows").alias("s")))
+    return latest.select("client_id", "dtd", "dtm", F.col("s.total_amount").alias("total_amount"),
+                         F.col("s.rows").alias("rows"))
+
+
 def track_day_month_totals(spark: SparkSession, staging_path: str, out_path: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None):
+                           max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY):
     """Keep client / day-of-month / month totals up to date as staged rows stream in."""
     stream = read_stream(spark, staging_path, schemas.STAGED, max_files_per_trigger)
     sums = (stream.groupBy("client_id",
                            F.date_format("transaction_date", "dd").alias("dtd"),
                            F.date_format("transaction_date", "MM").alias("dtm"))
             .agg(F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("rows")))
-    return _run(sums, checkpoint, lambda b, i: storage.write_batch(b, out_path, i), mode="update")
+    return _run(sums, checkpoint, lambda b, i: storage.write_batch_compacting(
+        b, out_path, i, _totals_state, compact_every), mode="update")
 
 
 def read_day_month_totals(spark: SparkSession, out_path: str) -> DataFrame:
     """Current total per (client, day, month): the value emitted with the most rows behind it."""
-    df = _read_batches(spark, out_path)
+    df = storage.read_log(spark, out_path, _totals_state)
     if df is None:
         return spark.createDataFrame([], "client_id long, dtd string, dtm string, total_amount decimal(28,4)")
-    return (df.groupBy("client_id", "dtd", "dtm")
-            .agg(F.max_by("total_amount", "rows").cast("decimal(28,4)").alias("total_amount")))
+    return df.select("client_id", "dtd", "dtm", F.col("total_amount").cast("decimal(28,4)").alias("total_amount"))
 
 
 # What the streaming jobs' tables hold once every input row is processed, as
