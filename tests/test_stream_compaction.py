@@ -55,3 +55,17 @@ def test_compacted_stream_matches_sql(spark, odd_dir, job):
     # A restart from the checkpoint finds nothing new and changes nothing.
     _finish(start())
     assert_same(read(), odd_dir, sql)
+
+
+def test_compacted_totals_stream_matches_sql(spark, odd_dir):
+    from fundlens.operators import totals
+    from fundlens.plans.reconcile_job import write_staging
+    run = new_run_dir(spark, "compaction_totals")
+    b = tables.banking(spark, odd_dir)
+    write_staging(spark, b.ledger, b.feed_lines, f"{run}/staging", f"{run}/quarantine")
+    source = f"{run}/staging_files"
+    spark.read.parquet(f"{run}/staging").repartition(6).write.parquet(source)
+    out, checkpoint = f"{run}/out", f"{run}/checkpoint"
+    _finish(streams.track_day_month_totals(spark, source, out, checkpoint, 1, compact_every=2))
+    assert storage.latest_snapshot(spark, out) is not None
+    assert_same(streams.read_day_month_totals(spark, out), odd_dir, totals.CLIENT_DAY_MONTH_TOTALS_SQL)
