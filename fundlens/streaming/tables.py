@@ -221,3 +221,16 @@ GROUP BY r.user_uid"""
 
 HOURLY_TRADES_SQL = """SELECT login, date_trunc('hour', order_close_date) AS hour, CAST(count(*) AS BIGINT) AS trades
 FROM tb_orders WHERE order_close_date IS NOT NULL GROUP BY login, date_trunc('hour', order_close_date)"""
+
+QUARANTINED_OPERATIONS_SQL = """SELECT operation_type, operation_date, login, amount,
+       array_to_string(rules, ',') AS rules FROM (
+    SELECT o.operation_type, o.operation_date, o.login, o.amount,
+           list_filter([
+               CASE WHEN o.operation_type IS NULL OR o.operation_type NOT IN ('deposit', 'withdrawal')
+                    THEN 'operation_type_allowed' END,
+               CASE WHEN o.operation_date IS NULL THEN 'operation_date_not_null' END,
+               CASE WHEN o.amount IS NULL THEN 'amount_not_null' END,
+               CASE WHEN o.amount IS NOT NULL AND o.amount <= 0 THEN 'amount_positive' END,
+               CASE WHEN k.login IS NULL THEN 'login_fk' END], lambda x: x IS NOT NULL) AS rules
+    FROM tb_operations o LEFT JOIN (SELECT DISTINCT login FROM tb_logins) k ON k.login = o.login) c
+WHERE len(rules) > 0"""

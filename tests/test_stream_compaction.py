@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundlens.operators import segments
 from fundlens.session import new_run_dir
@@ -69,3 +70,16 @@ def test_compacted_totals_stream_matches_sql(spark, odd_dir):
     _finish(streams.track_day_month_totals(spark, source, out, checkpoint, 1, compact_every=2))
     assert storage.latest_snapshot(spark, out) is not None
     assert_same(streams.read_day_month_totals(spark, out), odd_dir, totals.CLIENT_DAY_MONTH_TOTALS_SQL)
+
+
+def test_ingest_quarantines_exactly_the_invalid_rows(spark, odd_dir):
+    run = new_run_dir(spark, "ingest_quarantine")
+    source = _split_copy(spark, odd_dir, "tb_operations", run, files=3)
+    logins = tables.read_table(spark, odd_dir, "tb_logins")
+    _finish(streams.ingest_operations(spark, source, logins, f"{run}/valid", f"{run}/quarantine",
+                                      f"{run}/checkpoint", 1))
+    quarantined = spark.read.parquet(f"{run}/quarantine").drop("batch_id")
+    rules = F.array_join("rules", ",").alias("rules")
+    assert_same(quarantined.select("operation_type", "operation_date", "login", "amount", rules),
+                odd_dir, streams.QUARANTINED_OPERATIONS_SQL)
+    assert_same(streams.read_valid_operations(spark, f"{run}/valid"), odd_dir, streams.VALID_OPERATIONS_SQL)
