@@ -93,7 +93,7 @@ def load_and_validate(spark: SparkSession, folder: str, out_root: str) -> DataFr
 
 
 # --- The load report, as DuckDB SQL ------------------------------------------------------------------
-LOAD_REPORT_SQL = """WITH
+_LOAD_CTES = """
 users AS (SELECT DISTINCT * FROM tb_users),
 repeated_uuids AS (SELECT uuid FROM users WHERE uuid IS NOT NULL GROUP BY uuid HAVING count(*) > 1),
 users_checked AS (
@@ -116,9 +116,11 @@ operations_checked AS (
             AND amount IS NOT NULL AND amount > 0) AS ok
     FROM tb_operations),
 orders_checked AS (
-    SELECT (login IS NOT NULL AND login IN (SELECT login FROM clean_logins)
-            AND order_close_date IS NOT NULL) AS ok
-    FROM tb_orders)
+    SELECT *, (login IS NOT NULL AND login IN (SELECT login FROM clean_logins)
+               AND order_close_date IS NOT NULL) AS ok
+    FROM tb_orders)"""
+
+LOAD_REPORT_SQL = f"""WITH {_LOAD_CTES}
 SELECT 'tb_users' AS table_name, (SELECT count(*) FROM tb_users) AS rows_read,
        (SELECT count(*) FROM tb_users) - count(*) AS rows_dropped,
        count(*) FILTER (WHERE NOT ok) AS rows_quarantined, count(*) FILTER (WHERE ok) AS rows_clean
@@ -133,3 +135,6 @@ FROM operations_checked
 UNION ALL
 SELECT 'tb_orders', count(*), 0, count(*) FILTER (WHERE NOT ok), count(*) FILTER (WHERE ok)
 FROM orders_checked"""
+
+QUARANTINED_ORDERS_SQL = f"""WITH {_LOAD_CTES}
+SELECT login, order_close_date FROM orders_checked WHERE NOT ok"""
