@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import benchmark_leaks, licenses, line_quality, mixing, sharding, site_style, warc
+from fundlens.llm import benchmark_leaks, licenses, line_quality, mixing, sharding, shingle_join, site_style, warc
 from fundlens.llm.text import words
 from fundlens.session import apply_required_conf, new_run_dir
 
@@ -97,3 +97,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, one row per document and item."""
     return benchmark_leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and its component of similar documents."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))
