@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import benchmark_leaks, licenses, line_quality, mixing, sharding, shingle_join, site_style, warc
+from fundlens.llm import benchmark_leaks, context_tree, licenses, line_quality, mixing, sharding, shingle_join, site_style, warc
 from fundlens.llm.text import words
 from fundlens.session import apply_required_conf, new_run_dir
 
@@ -102,3 +102,8 @@ def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and its component of similar documents."""
     return shingle_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a context-tree model, beside that of a word-frequency model."""
+    return context_tree.score_texts(_table(spark, folder, "documents"))
