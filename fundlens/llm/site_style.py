@@ -146,8 +146,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                       least_importance: float = 0.2, least_pages: int = 10) -> DataFrame:
     """``(id, url, text)`` per page: its blocks of enough importance, one per line."""
     blocks = store(page_blocks(pages, id_col, url_col, html_col), "site_style")
-    dull = (style_tree(blocks).filter((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
-            .groupBy("host").agg(F.collect_set("path").alias("dull")))
+    # Stored first, so that the planner knows its size and need not shuffle the texts if it is small.
+    dull = store(style_tree(blocks).filter((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
+            .groupBy("host").agg(F.collect_set("path").alias("dull")), "site_style_dull")
     main = F.filter("blocks", lambda b: ~b["side"] & ~F.coalesce(F.array_contains("dull", b["path"]), F.lit(False)))
     return blocks.join(dull, "host", "left").select(
         id_col, url_col, F.array_join(F.transform(main, lambda b: b["text"]), "\n").alias("text"))
