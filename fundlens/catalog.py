@@ -226,7 +226,10 @@ def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_csv_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.parse_feed(_banking(spark, folder).feed_lines)
+    """Well-formed feed lines; the malformed ones are written to a ``quarantine`` table of the work folder."""
+    lines = _banking(spark, folder).feed_lines
+    feed.malformed_lines(lines).write.parquet(f"{new_run_dir(spark, 'feed_csv_parse')}/quarantine")
+    return feed.parse_feed(lines)
 
 
 def reconcile_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +293,9 @@ def client_day_month_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def totals_responses_flatten(spark: SparkSession, folder: str) -> DataFrame:
     apply_required_conf(spark)
-    return responses.flatten_items(tables.read_table(spark, folder, "totals_responses"))
+    stored = tables.read_table(spark, folder, "totals_responses")
+    responses.unusable_responses(stored).write.parquet(f"{new_run_dir(spark, 'totals_responses')}/quarantine")
+    return responses.flatten_items(stored)
 
 
 def client_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,10 +38,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def trunc_mean(total: Column, count: Column) -> Column:
     """Integer mean truncated toward zero; null when ``count`` is zero or null.
 
-    The division is decimal, not floating point, so sums beyond 2**53 stay exact.
+    The division is between integers, so nothing is rounded before it is truncated.
     """
-    quotient = total.cast("decimal(38,0)") / count.cast("decimal(20,0)")
-    return F.when(count > 0, quotient.cast("long"))
+    return F.when(count > 0, F.call_function("div", total.cast("long"), count.cast("long")))
 
 
 def format_duration(seconds: Column | str) -> Column:

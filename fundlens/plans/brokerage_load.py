@@ -69,15 +69,18 @@ def load_and_validate(spark: SparkSession, folder: str, out_root: str) -> DataFr
     Returns one row per table: ``table_name, rows_read, rows_dropped,
     rows_quarantined, rows_clean`` (``rows_read`` is the sum of the others).
     """
-    # Open every table first: a missing or unreadable table raises here, before any write.
+    # Count every table first: a missing or unreadable table raises here, before any write.
     sources = {name: tables.read_table(spark, folder, name) for name in ORDER}
+    read = {name: df.count() for name, df in sources.items()}
     declared = {name: df.schema for name, df in sources.items()}
     clean: dict[str, DataFrame] = {}
     report = []
     for name in ORDER:
         df = sources[name]
-        rows_read = df.count()
+        dropped = 0
         if name in DEDUPLICATED:
+            repeats = df.groupBy(*df.columns).count()
+            dropped = repeats.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))).first()[0]
             df = df.distinct()
         checked = _broken_rules(df, name, clean)
         # One pass writes both outcomes: status=clean and status=quarantined.
@@ -87,7 +90,7 @@ def load_and_validate(spark: SparkSession, folder: str, out_root: str) -> DataFr
         clean[name] = clean_table(spark, out_root, name, declared[name])
         rows_clean = clean[name].count()
         rows_quarantined = quarantined_rows(spark, out_root, name).count()
-        report.append((name, rows_read, rows_read - rows_clean - rows_quarantined, rows_quarantined, rows_clean))
+        report.append((name, read[name], dropped, rows_quarantined, rows_clean))
     return spark.createDataFrame(
         report, "table_name string, rows_read long, rows_dropped long, rows_quarantined long, rows_clean long")
 

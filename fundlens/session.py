@@ -7,7 +7,6 @@ The operators never build a session themselves; a job or a test hands one in.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -90,7 +89,6 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the work root for one run of a job."""
     root = work_root(spark)
-    path = root.rstrip("/") + f"/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return path.toString()

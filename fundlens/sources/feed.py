@@ -22,13 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.sources.tables import spread
-
 HEADER = "id,client_id,account_number,transaction_date,amount"
 FIELDS = 5
 # Digits with an optional sign and at most four decimals.
 AMOUNT_PATTERN = r"^[+-]?([0-9]+([.][0-9]{0,4})?|[.][0-9]{1,4})$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DATE_PATTERN = "yyyy-M-d"
+DATE_DIGITS = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -40,10 +40,11 @@ def parse_columns(line: Column) -> dict[str, Column]:
     parts = F.split(line, ",", -1)
     n = F.size(parts)
     raw_id, raw_client, account, raw_date, raw_amount = (_field(parts, i) for i in range(FIELDS))
-    id_ = F.trim(raw_id).try_cast("bigint")
-    client = F.trim(raw_client).try_cast("bigint")
+    # A cast alone would also accept tabs, fractions and the like.
+    id_, client = (F.when(F.trim(x).rlike(INTEGER_PATTERN), F.trim(x).try_cast("bigint")) for x in (raw_id, raw_client))
     # Parsed and cut to the day in the same session zone, so the day is exact.
-    date = F.try_to_timestamp(raw_date, F.lit(DATE_PATTERN)).cast("date").cast("timestamp_ntz")
+    date = F.when(raw_date.rlike(DATE_DIGITS), F.try_to_timestamp(raw_date, F.lit(DATE_PATTERN))
+                  .cast("date").cast("timestamp_ntz"))
     amount_text = F.trim(raw_amount)
     amount = F.when(amount_text.rlike(AMOUNT_PATTERN), amount_text.try_cast("decimal(18,4)"))
     reason = (F.when(n < FIELDS, F.lit("too_few_fields"))
@@ -60,7 +61,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     """Drop each file's header line (line 1; any line equal to the header when line numbers are unknown)."""
     is_header = F.when(F.col("line_no").isNotNull(), F.col("line_no") == 1).otherwise(
         F.lower(F.trim(F.col("line"))) == HEADER)
-    return spread(lines).filter(~is_header)
+    return lines.filter(~is_header)
 
 
 def parse_with_reason(lines: DataFrame) -> DataFrame:

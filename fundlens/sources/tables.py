@@ -5,13 +5,6 @@ scan uses the declared schema instead of whatever the files carry, so a file
 with a wider or re-typed column fails fast or is cast, never silently
 reinterpreted.  Column pruning and filter pushdown happen in the scan because
 callers select and filter lazily on the result.
-
-``spread`` is for the steps that spend real CPU per row before their first
-shuffle (feed parsing, fingerprints): a table stored as a few large row
-groups yields fewer scan tasks than the session has cores, and such a step
-would run on those few cores only.  On a cluster reading many files the scan
-already has more splits than cores and is left alone, so no shuffle is added
-there.  Filters and projections are still pushed below the repartition.
 """
 
 from __future__ import annotations
@@ -27,16 +20,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` repartitioned round-robin when it has fewer partitions than the session's cores."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan table ``name`` of ``folder`` with its declared schema."""
     schema = schemas.TABLE_SCHEMAS[name]

@@ -1,18 +1,14 @@
-"""Golden results on a small brokerage worked out by hand.
-
-26 users, 30 logins, their deposits, withdrawals and trades.  User n
-registers at midnight on 2020-12-n, except users 23 (2020-07-23) and 25
-(2020-06-25).  Every row here is made up for the test; the expected
-averages, counts and ranks were computed by hand from these rows.  The
-edge cases at the end (a registration exactly at the cutoff, stages out of
-order, simultaneous events, second-level gaps, a mean just below the
-threshold) use small rows of their own.
+"""Brokerage results worked out by hand on a small set of customers.
+
+The customers are made up for the tests.  Each one stands for a case: the
+comment beside it says which.  The edge cases at the end (a registration
+exactly at the cutoff, stages out of order, simultaneous events, second-level
+gaps, a mean just below the threshold) use small rows of their own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -33,102 +29,68 @@ ORDERS = T.StructType([T.StructField("login", T.StringType()),
                        T.StructField("order_close_date", T.TimestampNTZType())])
 
 
-def dec(day: int, hour: int = 0, month: int = 12) -> dt.datetime:
-    return dt.datetime(2020, month, day, hour)
-
-
-COUNTRY = {**{u: "Russia" for u in range(1, 14)}, **{u: "Argentina" for u in range(14, 18)},
-           **{u: "Belgium" for u in range(18, 22)}, **{u: "Cyprus" for u in range(22, 26)}, 26: "Estonia"}
-# user: (has real login, has demo login)
-LOGIN_KINDS = {1: (False, False), 2: (False, True), 3: (True, False), 4: (True, True), 5: (False, True),
-               6: (True, False), 7: (True, True), 8: (False, True), 9: (True, False), 10: (True, True),
-               11: (False, True), 12: (True, False), 13: (True, True)}
-# user: [(deposit time, amount)] on the real login
-REAL_DEPOSITS = {
-    6: [(dec(7), 1000)], 7: [(dec(9), 1000)], 9: [(dec(10), 1000)], 10: [(dec(11), 1000)],
-    12: [(dec(13), 1000)], 13: [(dec(14), 1000)], 14: [(dec(15), 5000)], 15: [(dec(16), 6000)],
-    16: [(dec(17), 7000), (dec(19), 1000), (dec(21), 2000)],
-    17: [(dec(18), 8000), (dec(20), 500), (dec(22), 1000)],
-    18: [(dec(18, 8), 500)], 19: [(dec(20, 10), 600)],
-    20: [(dec(22, 12), 700), (dec(25), 100), (dec(27), 200)],
-    21: [(dec(21, 14), 800), (dec(22), 50), (dec(24), 100)],
-    22: [(dec(22, 2), 1500)], 23: [(dec(24, 0, 7), 600)],
-    24: [(dec(24, 1), 1700), (dec(25), 100), (dec(27), 200)],
-    25: [(dec(26, 0, 6), 800), (dec(28, 0, 6), 50), (dec(30, 0, 6), 100)],
-}
-REAL_TRADES = {
-    12: [dec(14)], 13: [dec(15)], 14: [dec(16), dec(17), dec(18)], 15: [dec(17), dec(18), dec(19)],
-    16: [dec(18), dec(20), dec(22)], 17: [dec(19), dec(21), dec(23)],
-    18: [dec(18, 18), dec(19), dec(20)], 19: [dec(21, 20), dec(22), dec(23)],
-    20: [dec(24, 22), dec(26), dec(28)], 21: [dec(21, 16), dec(23), dec(25)],
-    22: [dec(22, 4), dec(23), dec(23)],                       # a repeated trade
-    23: [dec(25, 0, 7), dec(26, 0, 7), dec(28, 0, 7)],
-    24: [dec(24, 6), dec(26), dec(28)],
-    25: [dec(27, 0, 6), dec(29, 0, 6), dec(1, 0, 7)],
-}
-WITHDRAWAL_USERS = [9, 10, 10, 15, 17, 19, 21, 23, 25]
+def at(day: int, hour: int = 0, month: int = 5) -> dt.datetime:
+    return dt.datetime(2023, month, day, hour)
+
+
+def dec(day: int) -> dt.datetime:
+    return dt.datetime(2020, 12, day)
+
+
+# The report's date is 2023-06-30, so the funnel looks at what came after 2023-04-01.
+CUSTOMERS = [(501, at(2), "Chile"),              # deposits 30 hours before trading
+             (502, at(3), "Chile"),              # deposits 10 hours before trading
+             (503, at(4), "Chile"),              # never trades
+             (504, at(5), "Kenya"),              # only a demo account
+             (505, at(6), "Kenya"),              # two real accounts, deposits on both at the same time
+             (506, at(7, month=2), "Norway"),    # registered too early
+             (507, at(8), "Norway")]             # no account
+ACCOUNTS = [(501, "cl-a", "real"), (501, "cl-demo", "demo"), (502, "cl-b", "real"), (503, "cl-c", "real"),
+            (504, "ke-demo", "demo"), (505, "ke-a", "real"), (505, "ke-b", "real"), (506, "no-a", "real")]
+MONEY = [("deposit", at(3, 6), "cl-a", 1400), ("deposit", at(9), "cl-a", 600),       # mean exactly 1000
+         ("deposit", at(3, 1), "cl-demo", 9000),
+         ("deposit", at(10, 4), "cl-b", 999), ("withdrawal", at(11), "cl-b", 5000),
+         ("deposit", at(12), "cl-c", 2500),
+         ("deposit", at(13), "ke-demo", 7000),
+         ("deposit", at(14, 8), "ke-a", 40), ("deposit", at(14, 8), "ke-b", 50), ("deposit", at(15), "ke-b", 60),
+         ("deposit", at(16), "ke-a", 70), ("deposit", at(17), "ke-a", 80),
+         ("deposit", at(18), "no-a", 3000)]
+TRADES = [("cl-a", at(4, 12)), ("cl-a", at(20)), ("cl-b", at(10, 14)), ("ke-demo", at(13, 1)), ("ke-b", at(14, 11)),
+          ("no-a", at(19))]
 
 
 def _brokerage(spark):
-    users, logins, operations, orders = [], [], [], []
-    for u in range(1, 27):
-        reg = dec(23, 0, 7) if u == 23 else dec(25, 0, 6) if u == 25 else dec(u)
-        users.append((u, reg, COUNTRY[u]))
-        real, demo = LOGIN_KINDS.get(u, (True, False))
-        if u == 26:
-            logins += [(26, "R26A", "real"), (26, "R26B", "real")]
-        elif real:
-            logins.append((u, f"R{u}", "real"))
-        if demo:
-            logins.append((u, f"D{u}", "demo"))
-    for u, deps in REAL_DEPOSITS.items():
-        operations += [("deposit", t, f"R{u}", Decimal(a)) for t, a in deps]
-    for t, a_amt, b_amt in [(26, 700, 3500), (27, 100, 4200), (28, 200, 4900), (29, 300, 5600)]:
-        hour_a = {26: 12, 27: 13, 28: 15, 29: 17}[t]
-        hour_b = {26: 12, 27: 14, 28: 16, 29: 18}[t]
-        operations.append(("deposit", dec(t, hour_a), "R26A", Decimal(a_amt)))
-        operations.append(("deposit", dec(t, hour_b), "R26B", Decimal(b_amt)))
-    for u in WITHDRAWAL_USERS:
-        operations.append(("withdrawal", dec(28), f"R{u}", Decimal(100)))
-    # Demo activity, which no result may count.
-    operations += [("deposit", dec(6), "D5", Decimal(2000)), ("deposit", dec(8), "D7", Decimal(50)),
-                   ("deposit", dec(9), "D8", Decimal(10)), ("deposit", dec(10), "D8", Decimal(20)),
-                   ("withdrawal", dec(11), "D8", Decimal(5)), ("deposit", dec(12), "D10", Decimal(5)),
-                   ("deposit", dec(13), "D13", Decimal(7))]
-    for u, trades in REAL_TRADES.items():
-        orders += [(f"R{u}", t) for t in trades]
-    orders += [("R26B", dec(27, 10)), ("D11", dec(12)), ("D13", dec(14))]
-    return (spark.createDataFrame(users, USERS), spark.createDataFrame(logins, LOGINS),
-            spark.createDataFrame(operations, OPERATIONS), spark.createDataFrame(orders, ORDERS))
-
-
-FUNNEL = [("Argentina", "1d 00h 00m 00s", 86400, 4), ("Belgium", "1d 02h 00m 00s", 93600, 4),
-          ("Cyprus", "0d 03h 30m 00s", 12600, 2), ("Russia", "1d 00h 00m 00s", 86400, 2),
-          ("Estonia", "0d 22h 00m 00s", 79200, 1)]
+    money = [(kind, when, login, Decimal(amount)) for kind, when, login, amount in MONEY]
+    return (spark.createDataFrame(CUSTOMERS, USERS), spark.createDataFrame(ACCOUNTS, LOGINS),
+            spark.createDataFrame(money, OPERATIONS), spark.createDataFrame(TRADES, ORDERS))
 
 
 @pytest.mark.parametrize("query", [funnel.funnel_first_touch, funnel.funnel_event_log])
-def test_funnel_golden(spark, query):
-    rows = query(*_brokerage(spark), "2020-12-31", 90).collect()
-    assert [tuple(r) for r in rows] == FUNNEL
+def test_mean_time_from_deposit_to_trade(spark, query):
+    rows = query(*_brokerage(spark), "2023-06-30", 90).collect()
+    assert [tuple(r) for r in rows] == [("Chile", "0d 20h 00m 00s", 72000, 2), ("Kenya", "0d 03h 00m 00s", 10800, 1)]
 
 
-def test_threshold_golden(spark):
+def test_countries_with_high_mean_deposits(spark):
     users, logins, operations, _ = _brokerage(spark)
     rows = segments.deposit_threshold_by_country(users, logins, operations, 1000).collect()
-    assert {tuple(r) for r in rows} == {("Argentina", 4, 4), ("Belgium", 4, 0), ("Cyprus", 4, 1),
-                                        ("Estonia", 1, 1), ("Russia", 13, 6)}
+    assert {tuple(r) for r in rows} == {("Chile", 3, 2), ("Kenya", 2, 0), ("Norway", 2, 1)}
 
 
-def test_first_three_deposits_golden(spark):
-    users, logins, operations, _ = _brokerage(spark)
+def test_first_three_deposit_times_keep_ties(spark):
+    _, logins, operations, _ = _brokerage(spark)
     rows = segments.first_n_deposits(logins, operations, 3).collect()
-    assert len(rows) == 34
-    assert len({r.user_uid for r in rows}) == 19
-    assert Counter(r.rn for r in rows) == {1: 20, 2: 7, 3: 7}
-    user26 = sorted((r.operation_date, r.login, r.rn) for r in rows if r.user_uid == 26)
-    assert user26 == [(dec(26, 12), "R26A", 1), (dec(26, 12), "R26B", 1),
-                      (dec(27, 13), "R26A", 2), (dec(27, 14), "R26B", 3)]
+    assert sorted((r.login, r.rn) for r in rows if r.user_uid == 505) == [
+        ("ke-a", 1), ("ke-a", 3), ("ke-b", 1), ("ke-b", 2)]
+    assert sorted((r.user_uid, r.rn) for r in rows if r.user_uid != 505) == [
+        (501, 1), (501, 2), (502, 1), (503, 1), (506, 1)]
+
+
+def test_means_are_truncated_not_rounded(spark):
+    from fundlens.functions.timefmt import trunc_mean
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([(49_999_999, 10_000_000), (-49_999_999, 10_000_000), (5, 0)], "total long, n long")
+    assert [r[0] for r in rows.select(trunc_mean(F.col("total"), F.col("n"))).collect()] == [4, -4, None]
 
 
 def test_funnel_edge_cases(spark):

@@ -1,10 +1,4 @@
-"""Golden reconciliation results and edge cases on hand-made rows.
-
-The ledger is the generated one (100 series rows, 99,900 random rows).  The
-feed file is made up for the test: the 100 series rows as CSV lines, except
-that id 99 carries 990 instead of 9,900 and id 100 carries 9,500 instead of
-10,000.  Edge-case rows below are made up too.
-"""
+"""Reconciliation results on hand-made rows."""
 
 from __future__ import annotations
 
@@ -16,7 +10,7 @@ from pyspark.sql import types as T
 from fundlens.operators import reconcile, totals
 from fundlens.plans.reconcile_job import reconcile_incremental
 from fundlens.session import new_run_dir
-from fundlens.sources import feed, generate
+from fundlens.sources import feed
 
 LINES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
                       T.StructField("line", T.StringType())])
@@ -26,41 +20,49 @@ ROWS = T.StructType([T.StructField("id", T.LongType()), T.StructField("client_id
                      T.StructField("amount", T.DecimalType(18, 4))])
 
 
+# Ledger rows and the feed's lines for them, made up for the tests.
+LEDGER = [(7001, 31, "ACC-31", dt.datetime(2023, 9, 4), Decimal("250.00")),     # confirmed as it is
+          (7002, 31, "ACC-31", dt.datetime(2023, 9, 5), Decimal("80.00")),      # 5 % less in the feed
+          (7003, 32, "ACC-32", dt.datetime(2023, 9, 5), Decimal("60.00")),      # half in the feed
+          (7004, 33, "ACC-33", dt.datetime(2023, 9, 6), Decimal("-12.50"))]     # not in the feed
+FEED = ["7001,31,ACC-31,2023-9-4,250", "7002,31,ACC-31,2023-09-05,76.0", "7003,32,ACC-32,2023-09-05,30",
+        "7009,39,ACC-39,2023-09-06,1", "7001,31,ACC-31,2023-009-4,250", "\t7001,31,ACC-31,2023-09-04,250",
+        "7001,31,ACC-31,12023-09-04,250"]
+
+
 def _feed_lines(spark):
-    lines = [("txn_20200101_b001.csv", 1, feed.HEADER)]
-    for n in range(1, 101):
-        amount = {99: "990", 100: "9500"}.get(n, str(100 * n))
-        day = dt.date(2020, 1, 1) + dt.timedelta(days=n - 1)
-        lines.append(("txn_20200101_b001.csv", n + 1,
-                      f"{n},{n},{generate.ACCOUNT_PREFIX}{100 + n},{day.isoformat()},{amount}"))
-    return spark.createDataFrame(lines, LINES)
+    return spark.createDataFrame([("day.csv", k, line) for k, line in enumerate([feed.HEADER, *FEED], 1)], LINES)
 
 
 def _staged(spark):
-    return reconcile.stage_banking(generate.generated_ledger(spark), _feed_lines(spark))
+    return reconcile.stage_banking(spark.createDataFrame(LEDGER, ROWS), _feed_lines(spark))
+
+
+def test_malformed_lines_are_set_aside_with_their_place(spark):
+    rows = feed.malformed_lines(_feed_lines(spark)).collect()
+    assert sorted((r.line_no, r.line, r.reason) for r in rows) == [
+        (6, FEED[4], "bad_date"), (7, FEED[5], "bad_id"), (8, FEED[6], "bad_date")]
 
 
-def test_staging_exact_and_tolerant_matches(spark):
+def test_exact_and_tolerant_matches(spark):
     staged = _staged(spark)
-    assert staged.count() == 100_100
-    exact = reconcile.reconcile_exact(staged).collect()
-    assert sorted(r.id for r in exact) == list(range(1, 99))
-    tolerant = reconcile.reconcile_tolerance(staged, 10).collect()
-    assert sorted(r.id for r in tolerant) == list(range(1, 99)) + [100]
-    assert [r.amount for r in tolerant if r.id == 100] == [Decimal("10000.0000")]
+    assert staged.count() == 8
+    assert [r.id for r in reconcile.reconcile_exact(staged).collect()] == [7001]
+    tolerant = {r.id: r.amount for r in reconcile.reconcile_tolerance(staged, 10).collect()}
+    assert tolerant == {7001: Decimal("250.0000"), 7002: Decimal("80.0000")}
 
 
 def test_incremental_adds_the_tolerant_match_once(spark):
     staged = _staged(spark)
     target = new_run_dir(spark, "golden_incremental") + "/target"
-    assert reconcile_incremental(spark, reconcile.reconcile_exact(staged), target).count() == 98
-    assert reconcile_incremental(spark, reconcile.reconcile_tolerance(staged, 10), target).count() == 99
-    assert reconcile_incremental(spark, reconcile.reconcile_tolerance(staged, 10), target).count() == 99
+    assert reconcile_incremental(spark, reconcile.reconcile_exact(staged), target).count() == 1
+    assert reconcile_incremental(spark, reconcile.reconcile_tolerance(staged, 10), target).count() == 2
+    assert reconcile_incremental(spark, reconcile.reconcile_tolerance(staged, 10), target).count() == 2
 
 
 def test_totals_count_both_sources(spark):
-    rows = totals.client_day_month_totals(_staged(spark)).filter("client_id = 100").collect()
-    assert [(r.dtd, r.dtm, r.total_amount) for r in rows] == [("09", "04", Decimal("19500.0000"))]
+    rows = totals.client_day_month_totals(_staged(spark)).filter("client_id = 32").collect()
+    assert [(r.dtd, r.dtm, r.total_amount) for r in rows] == [("05", "09", Decimal("90.0000"))]
 
 
 def _pairs(spark, ledger, fed, pct=10):
