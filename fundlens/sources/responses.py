@@ -1,57 +1,49 @@
 """Stored responses of the totals service: ``{"items": [...], "hasMore", "limit", ...}``.
 
-Responses are flattened to one row per item.  Item fields are read as text
-first (Spark's JSON reader keeps a number's exact text when the target is a
-string), then typed, so ``"5000001"`` and ``5000001`` both give a client id
-and no amount passes through floating point.
+Responses are flattened to one row per element of ``items``, whatever its
+type; an element that is no object gives a row without values.  Bodies must be
+JSON by the letter: single quotes or text after the closing brace make them
+unusable.  Numbers keep their exact digits, so no amount passes through
+floating point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-ITEM = T.StructType([
-    T.StructField("client_id", T.StringType()),
-    T.StructField("dtd", T.StringType()),
-    T.StructField("dtm", T.StringType()),
-    T.StructField("total_amount", T.StringType()),
-])
-
-BODY = T.StructType([
-    T.StructField("items", T.ArrayType(ITEM)),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("_b", F.from_json("body", BODY, _PARSE_OPTIONS))
+    # The parser stops at the end of the first value; as part of an array, anything after it is an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    single = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    return (responses.withColumn("_b", F.when(single, F.try_variant_get(whole, "$[0]", "variant")))
+            .withColumn("_items", F.try_variant_get("_b", "$.items", "array<variant>")))
 
 
-def _reason():
+def _reason() -> Column:
     return (F.when(F.col("http_status") != 200, F.concat(F.lit("status_"), F.col("http_status").cast("string")))
             .when(F.col("body").isNull(), F.lit("null_body"))
-            .when(F.col("_b").isNull() | F.col("_b._corrupt").isNotNull(), F.lit("invalid_json"))
-            .when(F.col("_b.items").isNull(), F.lit("no_items_array")))
+            .when(F.col("_b").isNull(), F.lit("invalid_json"))
+            .when(F.col("_items").isNull(), F.lit("no_items_array")))
 
 
 def flatten_items(responses: DataFrame) -> DataFrame:
-    """One row per item of every usable response, with its 1-based position."""
-    usable = _parsed(responses).filter(_reason().isNull())
-    exploded = usable.select("response_id", "fetched_at",
-                             F.posexplode("_b.items").alias("pos", "item"))
-    cid = F.col("item.client_id")
-    amount = F.col("item.total_amount")
+    """One row per element of every usable response's items, with its 1-based position."""
+    exploded = (_parsed(responses).filter(_reason().isNull())
+                .select("response_id", "fetched_at", F.posexplode("_items").alias("pos", "item")))
+
+    def text(name: str) -> Column:
+        return F.try_variant_get("item", f"$.{name}", "string")
+
+    kind = F.schema_of_variant(F.try_variant_get("item", "$.client_id", "variant"))
+    # Numbers may be signed; text must be digits only.
+    usable = (kind == "BIGINT") | ((kind == "STRING") & text("client_id").rlike(r"^[0-9]+\z"))
     return exploded.select(
-        "response_id", "fetched_at",
-        (F.col("pos") + 1).cast("int").alias("item_no"),
-        F.when(cid.rlike(r"^-?[0-9]+$"), cid.try_cast("bigint")).alias("client_id"),
-        F.col("item.dtd").alias("dtd"),
-        F.col("item.dtm").alias("dtm"),
-        amount.try_cast("decimal(28,4)").alias("total_amount"))
+        "response_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("item_no"),
+        F.when(usable, text("client_id").try_cast("bigint")).alias("client_id"),
+        text("dtd").alias("dtd"), text("dtm").alias("dtm"),
+        text("total_amount").try_cast("decimal(28,4)").alias("total_amount"))
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
