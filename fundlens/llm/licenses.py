@@ -168,11 +168,11 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", phrases: dict[str, st
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [scan_text(text, lines, compiled) for text in batch["_text"]]
+            found = [scan_text(text, lines, compiled) for text in batch["__text"]]
             out = batch[kept].copy()
             out["phrases"] = [[{"label": a, "start": b} for a, b in f[0]] for f in found]
             out["matches"] = [[{"label": a, "start": b, "stop": c} for a, b, c in f[1]] for f in found]
             out["n_words"] = [f[2] for f in found]
             yield out
 
-    return docs.select(*kept, F.col(text_col).alias("_text")).mapInPandas(scan, f"{fields}, {RESULT}")
+    return docs.select(*kept, F.col(text_col).alias("__text")).mapInPandas(scan, f"{fields}, {RESULT}")

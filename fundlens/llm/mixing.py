@@ -98,12 +98,12 @@ def cheapest_flow(patterns: list[tuple[tuple, int]], quotas: dict, repeats: int
 
 def _fill(group: pd.DataFrame) -> pd.DataFrame:
     """Documents of one bounded block, in random order, that still fit into what is left."""
-    left, taken = int(group["_left"].iloc[0]), []
-    for key, size in group.sort_values("_random")[["_random", "_size"]].itertuples(index=False):
-        if size <= left:
+    left, taken = int(group["__mix_left"].iloc[0]), []
+    for key, size in group.sort_values("__mix_random")[["__mix_random", "__mix_size"]].itertuples(index=False):
+        if 0 < size <= left:
             taken.append(key)
             left -= int(size)
-    return pd.DataFrame({"_random": taken, "_filled": 1})
+    return pd.DataFrame({"__mix_random": taken, "__mix_filled": 1})
 
 
 def source_totals(docs: DataFrame, size_col: str, sources_col: str) -> dict[tuple, int]:
@@ -130,28 +130,28 @@ def mix_sources(docs: DataFrame, totals: dict[tuple, int], targets: dict, size_c
     blocks = max(1, -(-docs.count() // block_rows))
     key = F.to_json(F.array_sort(F.array_distinct(sources_col)))
     random = F.xxhash64(F.lit(seed), F.col(id_col))
-    keyed = docs.withColumns({"_pattern": F.coalesce(key, F.lit("[]")), "_random": random,
-                              "_block": F.pmod(random, F.lit(blocks)),
-                              "_size": F.coalesce(F.col(size_col), F.lit(0)).cast("long")})
+    keyed = docs.withColumns({"__mix_pattern": F.coalesce(key, F.lit("[]")), "__mix_random": random,
+                              "__mix_block": F.pmod(random, F.lit(blocks)),
+                              "__mix_size": F.coalesce(F.col(size_col), F.lit(0)).cast("long")})
     # One row per pattern (at most MAX_PATTERNS): whole rounds, and the words still missing after them.
     rounds = spark.createDataFrame(
         [(members, taken // size if size else 0, taken % size if size else 0) for members, size, taken in plan],
-        T.StructType([T.StructField("members", T.ArrayType(T.StringType())), T.StructField("_rounds", T.LongType()),
-                      T.StructField("_missing", T.LongType())])
-    ).select(F.to_json("members").alias("_pattern"), "_rounds", "_missing")
+        T.StructType([T.StructField("members", T.ArrayType(T.StringType())), T.StructField("__mix_rounds", T.LongType()),
+                      T.StructField("__mix_missing", T.LongType())])
+    ).select(F.to_json("members").alias("__mix_pattern"), "__mix_rounds", "__mix_missing")
 
     # The block in which the running total passes the missing words; all blocks before it are taken whole.
-    sums = keyed.groupBy("_pattern", "_block").agg(F.sum("_size").alias("_sum"))
-    running = Window.partitionBy("_pattern").orderBy("_block")
-    cut = (sums.withColumn("_end", F.sum("_sum").over(running)).join(F.broadcast(rounds), "_pattern")
-           .filter((F.col("_end") > F.col("_missing")) & (F.col("_end") - F.col("_sum") <= F.col("_missing")))
-           .select("_pattern", F.col("_block").alias("_cut"), "_rounds",
-                   (F.col("_missing") - F.col("_end") + F.col("_sum")).alias("_left")))
-    placed = keyed.join(F.broadcast(cut), "_pattern", "left")
-    filled = (placed.filter(F.col("_block") == F.col("_cut"))
-              .groupBy("_pattern", "_random", "_left").agg(F.sum("_size").alias("_size"))
-              .groupBy("_pattern").applyInPandas(_fill, "_random long, _filled int"))
-    extra = F.when(F.col("_block") < F.col("_cut"), 1).otherwise(F.coalesce("_filled", F.lit(0)))
-    return (placed.join(filled, "_random", "left")
+    sums = keyed.groupBy("__mix_pattern", "__mix_block").agg(F.sum("__mix_size").alias("__mix_sum"))
+    running = Window.partitionBy("__mix_pattern").orderBy("__mix_block")
+    cut = (sums.withColumn("__mix_end", F.sum("__mix_sum").over(running)).join(F.broadcast(rounds), "__mix_pattern")
+           .filter((F.col("__mix_end") > F.col("__mix_missing")) & (F.col("__mix_end") - F.col("__mix_sum") <= F.col("__mix_missing")))
+           .select("__mix_pattern", F.col("__mix_block").alias("__mix_cut"), "__mix_rounds",
+                   (F.col("__mix_missing") - F.col("__mix_end") + F.col("__mix_sum")).alias("__mix_left")))
+    placed = keyed.join(F.broadcast(cut), "__mix_pattern", "left")
+    filled = (placed.filter(F.col("__mix_block") == F.col("__mix_cut"))
+              .groupBy("__mix_pattern", "__mix_random", "__mix_left").agg(F.sum("__mix_size").alias("__mix_size"))
+              .groupBy("__mix_pattern").applyInPandas(_fill, "__mix_random long, __mix_filled int"))
+    extra = F.when(F.col("__mix_block") < F.col("__mix_cut"), 1).otherwise(F.coalesce("__mix_filled", F.lit(0)))
+    return (placed.join(filled, "__mix_random", "left")
             .select(*[c for c in docs.columns if c != "copies"],
-                    (F.coalesce("_rounds", F.lit(0)) + extra).cast("int").alias("copies")))
+                    F.least(F.coalesce("__mix_rounds", F.lit(0)) + extra, F.lit(repeats)).cast("int").alias("copies")))

@@ -39,11 +39,11 @@ def rotating_weights(sources: list) -> dict:
 
 def mixed_documents(docs: DataFrame) -> tuple[DataFrame, dict, dict]:
     """Documents with ``size`` (words) and ``copies``, and each source's size and target in words."""
-    sized = docs.withColumns({"_words": F.size(words(F.col("text"))).cast("long"), "_sources": F.array("source")})
-    totals = mixing.source_totals(sized, "_words", "_sources")
+    sized = docs.withColumns({"__mixed_words": F.size(words(F.col("text"))).cast("long"), "__mixed_sources": F.array("source")})
+    totals = mixing.source_totals(sized, "__mixed_words", "__mixed_sources")
     sizes = {members[0]: size for members, size in totals.items()}
     targets = mixing.share_out(sizes, rotating_weights(list(sizes)))
-    return mixing.mix_sources(sized, totals, targets, "_words", "_sources"), sizes, targets
+    return mixing.mix_sources(sized, totals, targets, "__mixed_words", "__mixed_sources"), sizes, targets
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,10 +51,10 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     mixed, sizes, targets = mixed_documents(docs)
     shares = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes],
-                                   "_source string, source_size long, target double")
-    return (mixed.join(shares, mixed["source"].eqNullSafe(shares["_source"]))
-            .select("doc_id", F.col("_words").alias("size"), "source_size", "target",
-                    (F.col("_words") * F.col("copies")).alias("taken")))
+                                   "__mixed_source string, source_size long, target double")
+    return (mixed.join(shares, mixed["source"].eqNullSafe(shares["__mixed_source"]))
+            .select("doc_id", F.col("__mixed_words").alias("size"), "source_size", "target",
+                    (F.col("__mixed_words") * F.col("copies")).alias("taken")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

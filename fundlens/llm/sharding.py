@@ -68,31 +68,31 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id"
     def keyed(df: DataFrame) -> DataFrame:
         # Three independent hashes of the id: its source, its place there, its place in the shard.
         return df.withColumns({
-            "_source": F.pmod(F.xxhash64(F.lit(f"source {seed}"), id_col), F.lit(n_sources)).cast("int"),
-            "_local": F.xxhash64(F.lit(f"local {seed}"), id_col),
-            "_final": F.xxhash64(F.lit(f"final {seed}"), id_col)})
+            "__shard_source": F.pmod(F.xxhash64(F.lit(f"source {seed}"), id_col), F.lit(n_sources)).cast("int"),
+            "__shard_local": F.xxhash64(F.lit(f"local {seed}"), id_col),
+            "__shard_final": F.xxhash64(F.lit(f"final {seed}"), id_col)})
 
-    sizes = {r["_source"]: r["count"] for r in keyed(docs.select(id_col)).groupBy("_source").count().collect()}
+    sizes = {r["__shard_source"]: r["count"] for r in keyed(docs.select(id_col)).groupBy("__shard_source").count().collect()}
     quotas = [rows // shards + (k < rows % shards) for k in range(shards)]
     matrix = communication_matrix([sizes.get(k, 0) for k in range(n_sources)], quotas, seed)
     ends = spark.createDataFrame(
         [(k, np.cumsum(row).tolist()) for k, row in enumerate(matrix)],
-        T.StructType([T.StructField("_source", T.IntegerType()),
-                      T.StructField("_ends", T.ArrayType(T.LongType()))]))
+        T.StructType([T.StructField("__shard_source", T.IntegerType()),
+                      T.StructField("__shard_ends", T.ArrayType(T.LongType()))]))
 
     def dealt(df: DataFrame) -> DataFrame:
         """Rows with their shard: each source deals its permuted rows out by its row of the matrix."""
-        place = F.row_number().over(Window.partitionBy("_source").orderBy("_local"))
-        return (keyed(df).withColumn("_place", place).join(ends, "_source")
-                .withColumn("shard", F.size(F.filter("_ends", lambda end: end < F.col("_place"))))
-                .withColumn("_block", F.pmod("_final", F.lit(n_sources)).cast("int")))
+        place = F.row_number().over(Window.partitionBy("__shard_source").orderBy("__shard_local"))
+        return (keyed(df).withColumn("__shard_place", place).join(ends, "__shard_source")
+                .withColumn("shard", F.size(F.filter("__shard_ends", lambda end: end < F.col("__shard_place"))))
+                .withColumn("__shard_block", F.pmod("__shard_final", F.lit(n_sources)).cast("int")))
 
     # A shard is permuted in blocks of its rows' random keys, so that no task sorts a whole shard.
-    blocks = dealt(docs.select(id_col)).groupBy("shard", "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("shard", "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_final"))
-    return (dealt(docs.select(*kept)).withColumn("_within", within)
-            .join(offsets, ["shard", "_block"])
+    blocks = dealt(docs.select(id_col)).groupBy("shard", "__shard_block").agg(F.count(F.lit(1)).alias("__shard_rows"))
+    before = Window.partitionBy("shard").orderBy("__shard_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("shard", "__shard_block", F.coalesce(F.sum("__shard_rows").over(before), F.lit(0)).alias("__shard_offset"))
+    within = F.row_number().over(Window.partitionBy("shard", "__shard_block").orderBy("__shard_final"))
+    return (dealt(docs.select(*kept)).withColumn("__shard_within", within)
+            .join(offsets, ["shard", "__shard_block"])
             .select(*kept, F.col("shard").cast("int").alias("shard"),
-                    (F.col("_offset") + F.col("_within") - 1).cast("long").alias("slot")))
+                    (F.col("__shard_offset") + F.col("__shard_within") - 1).cast("long").alias("slot")))
