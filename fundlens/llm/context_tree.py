@@ -145,13 +145,36 @@ def step_scores(steps: DataFrame) -> DataFrame:
             .groupBy("step").agg(F.sum(F.log10(chance)).alias("score")))
 
 
-def word_scores(words: DataFrame) -> DataFrame:
-    """``words`` with ``score``: the model's log10 probability of each word and what closes it."""
-    spelled = words.select("word", "trained", F.explode(_steps(F.col("word"))).alias("step"))
-    steps = store(spelled.groupBy("step").agg(F.sum("trained").alias("trained")), "context_steps")
-    scores = (spelled.join(store(step_scores(steps), "context_scores"), "step")
-              .groupBy("word").agg(F.sum("score").alias("score")))
-    return words.join(scores, "word")
+def word_scores(words: DataFrame, common_steps: int = 200_000) -> DataFrame:
+    """``words`` with ``score``: the model's log10 probability of each word and what closes it.
+
+    The ``common_steps`` steps that most words share are looked up in a broadcast table, the others by a join.
+    """
+    steps = store(words.select("trained", F.explode(_steps(F.col("word"))).alias("step")).groupBy("step")
+                  .agg(F.sum("trained").alias("trained"), F.count(F.lit(1)).alias("uses")), "context_steps")
+    scores = store(step_scores(steps.select("step", "trained")).join(steps.select("step", "uses"), "step"),
+                   "context_scores")
+    top = scores.orderBy(F.desc("uses"), "step").limit(common_steps).select("step", "score").collect()
+    common = words.sparkSession.sparkContext.broadcast({r["step"]: r["score"] for r in top})
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = common.value
+        for batch in batches:
+            sums, others = [], []
+            for word in batch["word"]:
+                spelled = f" {word}" if word == END else f" {word} "
+                found = [spelled[max(0, k - DEPTH):k + 1] for k in range(1, len(spelled))]
+                others.append([step for step in found if step not in table])
+                sums.append(sum(table.get(step, 0.0) for step in found))
+            yield batch.assign(score=sums, others=others)
+
+    looked_up = store(words.select("word", "trained", "seen").mapInPandas(
+        look_up, "word string, trained long, seen long, score double, others array<string>"), "word_steps")
+    known = ["word", "trained", "seen"]
+    rest = (looked_up.select(*known, F.col("score").alias("part"), F.explode("others").alias("step"))
+            .join(scores.select("step", "score"), "step").groupBy(*known, "part")
+            .agg(F.sum("score").alias("score")).select(*known, (F.col("part") + F.col("score")).alias("score")))
+    return looked_up.filter(F.size("others") == 0).select(*known, "score").unionByName(rest)
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
