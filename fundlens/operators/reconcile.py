@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.money import gap_percent, row_fingerprint, within_tolerance
 from fundlens.schemas import RECON_COLUMNS
-from fundlens.session import work_root
-from fundlens.sources import feed
+from fundlens.sources import feed, storage
 
 LEDGER_SOURCE = 1
 FEED_SOURCE = 2
@@ -158,17 +157,15 @@ def pair_amount_gap(staged: DataFrame, base: int = LEDGER_SOURCE) -> DataFrame:
 
 
 def staged_versions(staged: DataFrame) -> DataFrame:
-    """Distinct staged rows with their multiplicity ``n``, checkpointed for reuse.
+    """Distinct staged rows with their multiplicity ``n``, stored for reuse.
 
     Reports that look at a row's partners several ways work on versions: an
-    exactly repeated row is joined once and weighted by ``n``, and the
-    checkpoint (in the shared checkpoint folder) lets every branch read the
-    versions back instead of staging the sources again.
+    exactly repeated row is joined once and weighted by ``n``, and every
+    branch reads only the columns it needs of the stored versions instead of
+    staging the sources again.
     """
-    work_root(staged.sparkSession)
-    return (staged.groupBy("adapterid", "id", *ALL_FIELDS)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .checkpoint())
+    return storage.store(staged.groupBy("adapterid", "id", *ALL_FIELDS).agg(F.count(F.lit(1)).alias("n")),
+                         "staged_versions")
 
 
 def _version_sides(versions: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
@@ -198,35 +195,38 @@ def daily_reconciliation_rate(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE
             .withColumn("match_rate", F.col("matched_rows").cast("double") / F.col("ledger_rows")))
 
 
+# Reasons by how much the closest counterpart shares, as the grouping ids of a
+# rollup over (id, client, account, time): 0 shares all four, 7 only the id.
+REASONS = {0: "amount", 1: "date", 3: "account", 7: "client"}
+
+
 def _unmatched_side(versions: DataFrame, tolerance_pct, side: int) -> DataFrame:
-    """Rows of source ``side`` in no pair, each with why and its number of counterparts."""
+    """Rows of source ``side`` in no pair, each with why and its number of counterparts.
+
+    The counterparts are counted once per level of agreement, and each
+    unmatched row looks all its levels up in a single join.
+    """
     mine, other = _version_sides(versions, side)
-    unmatched = mine.join(other, pair_join(tolerance_pct), "left_anti")
-    unmatched = unmatched.select("id", *[F.col(f"{c}_1").alias(c) for c in RECON_COLUMNS[1:]], "n_1")
-    # Only counterparts of ids that need explaining are aggregated.
-    others = (other.select(F.col("id_2").alias("id"), F.col("client_id_2").alias("client_id"),
-                           F.col("account_number_2").alias("account_number"),
-                           F.col("transaction_date_2").alias("transaction_date"), "n_2")
-              .join(unmatched.select("id").distinct(), "id", "left_semi"))
-    level4 = others.groupBy("id", "client_id", "account_number", "transaction_date").agg(
-        F.sum("n_2").alias("c"))
-    level3 = level4.groupBy("id", "client_id", "account_number").agg(F.lit(1).alias("_same_account"))
-    level2 = level4.groupBy("id", "client_id").agg(F.lit(1).alias("_same_client"))
-    level1 = level4.groupBy("id").agg(F.sum("c").alias("counterparts"))
-    flagged = (unmatched
-               .join(level1, "id", "left")
-               .join(level4.select("id", "client_id", "account_number", "transaction_date",
-                                   F.lit(1).alias("_same_time")),
-                     ["id", "client_id", "account_number", "transaction_date"], "left")
-               .join(level3, ["id", "client_id", "account_number"], "left")
-               .join(level2, ["id", "client_id"], "left"))
-    reason = (F.when(F.col("counterparts").isNull(), F.lit("missing"))
-              .when(F.col("_same_time").isNotNull(), F.lit("amount"))
-              .when(F.col("_same_account").isNotNull(), F.lit("date"))
-              .when(F.col("_same_client").isNotNull(), F.lit("account"))
-              .otherwise(F.lit("client")))
-    rows = flagged.select(F.lit(side).cast("int").alias("adapterid"), *RECON_COLUMNS, reason.alias("reason"),
-                          F.coalesce("counterparts", F.lit(0)).cast("long").alias("counterparts"), "n_1")
+    unmatched = mine.join(other, pair_join(tolerance_pct), "left_anti").select(
+        "id", *[F.col(f"{c}_1").alias(c) for c in RECON_COLUMNS[1:]], "n_1")
+    unmatched = storage.store(unmatched, "unmatched_rows")
+    keys = ["id", "client_id", "account_number", "transaction_date"]
+    # Only counterparts of ids that need explaining are counted.
+    found = (other.join(unmatched.select(F.col("id").alias("id_2")).distinct(), "id_2", "left_semi")
+             .rollup(*[F.col(f"{c}_2") for c in keys])
+             .agg(F.grouping_id().alias("level_2"), F.sum("n_2").alias("rows")))
+    asked = unmatched.withColumn("level", F.explode(F.array(*map(F.lit, REASONS))))
+    # A key is null on the levels that leave it out.
+    shared = [F.when(F.col("level") < limit, F.col(c)).eqNullSafe(F.col(f"{c}_2"))
+              for c, limit in zip(keys[1:], (7, 3, 1))]
+    level = F.when(F.col("rows").isNotNull(), F.col("level"))
+    closest = (asked.join(found, reduce(Column.__and__, shared, (F.col("id") == F.col("id_2"))
+                                        & (F.col("level") == F.col("level_2"))), "left")
+               .groupBy(*RECON_COLUMNS, "n_1").agg(F.min(level).alias("level"), F.max("rows").alias("rows")))
+    reason = reduce(lambda so_far, k: so_far.when(F.col("level") == k, REASONS[k]), REASONS,
+                    F.when(F.col("level").isNull(), "missing"))
+    rows = closest.select(F.lit(side).cast("int").alias("adapterid"), *RECON_COLUMNS, reason.alias("reason"),
+                          F.coalesce("rows", F.lit(0)).cast("long").alias("counterparts"), "n_1")
     return _repeat(rows, "n_1")
 
 

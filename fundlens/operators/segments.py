@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.timefmt import lookback_cutoff, month_start, seconds_between, ts_literal
@@ -58,6 +58,24 @@ def users_avg_deposit_from_totals(totals: DataFrame, threshold=DEFAULT_THRESHOLD
                     avg.cast("decimal(22,8)").alias("avg_deposit")))
 
 
+def _numbered_in_time(df: DataFrame, key: str, name: str, number: Column, order: list, per_month: Column) -> DataFrame:
+    """``df`` with ``number`` counting through each key's whole history.
+
+    Every month is sorted on its own and continues after the ``per_month``
+    numbers of the months before it, so a very active key is split over many
+    tasks.
+    """
+    df = df.withColumn("_month", F.trunc(F.col("operation_date").cast("date"), "month"))
+    earlier = Window.partitionBy("_key").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (df.groupBy(F.col(key).alias("_key"), F.col("_month").alias("_from")).agg(per_month.alias("_numbers"))
+              .select("_key", "_from", F.coalesce(F.sum("_numbers").over(earlier), F.lit(0)).alias("_before")))
+    in_month = number.over(Window.partitionBy(key, "_month").orderBy(*order))
+    return (df.withColumn(name, in_month)
+            .join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_month") == F.col("_from")))
+            .withColumn(name, (F.col(name) + F.col("_before")).cast("int"))
+            .drop("_month", "_key", "_from", "_before"))
+
+
 def deposit_time_rank(logins: DataFrame, operations: DataFrame, n: int | None = None) -> DataFrame:
     """Every real-account deposit ranked by time within its owner (dense rank).
 
@@ -66,13 +84,12 @@ def deposit_time_rank(logins: DataFrame, operations: DataFrame, n: int | None =
     only the rows of each user's first ``n`` distinct times: a user with a
     huge history sends a handful of rows, not all of them.
     """
+    deposits = A.real_deposits_with_owner(operations, logins).filter(F.col("operation_date").isNotNull())
+    if n is None:
+        return _numbered_in_time(deposits, "user_uid", "rn", F.dense_rank(), ["operation_date"],
+                                 F.count_distinct("operation_date"))
     w = Window.partitionBy("user_uid").orderBy("operation_date")
-    ranked = (A.real_deposits_with_owner(operations, logins)
-              .filter(F.col("operation_date").isNotNull())
-              .withColumn("rn", F.dense_rank().over(w).cast("int")))
-    if n is not None:
-        ranked = ranked.filter(F.col("rn") <= n)
-    return ranked
+    return deposits.withColumn("rn", F.dense_rank().over(w).cast("int")).filter(F.col("rn") <= n)
 
 
 def first_n_deposits(logins: DataFrame, operations: DataFrame, n: int = 3) -> DataFrame:
@@ -206,16 +223,10 @@ def login_balance(operations: DataFrame) -> DataFrame:
 
 
 def operation_sequence(operations: DataFrame) -> DataFrame:
-    """Number each login's dated operations in time order (ties: type, then amount, nulls first).
-
-    This is a full per-login ordering, so it is a window over the login.  A
-    single very active login becomes one sorted task that spills to disk
-    rather than failing; the row numbers themselves need the whole ordering.
-    """
-    w = Window.partitionBy("login").orderBy(
-        F.asc("operation_date"), F.asc_nulls_first("operation_type"), F.asc_nulls_first("amount"))
-    return (operations.filter(F.col("operation_date").isNotNull())
-            .withColumn("seq", F.row_number().over(w).cast("int"))
+    """Number each login's dated operations in time order (ties: type, then amount, nulls first)."""
+    order = [F.asc("operation_date"), F.asc_nulls_first("operation_type"), F.asc_nulls_first("amount")]
+    return (_numbered_in_time(operations.filter(F.col("operation_date").isNotNull()), "login", "seq",
+                              F.row_number(), order, F.count(F.lit(1)))
             .select("login", "seq", "operation_date", "operation_type", "amount"))
 
 

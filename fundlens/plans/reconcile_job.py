@@ -6,6 +6,7 @@
 3. Replace the staging table with both sources, tagged and fingerprinted.
 4. Match the written staging at the tolerance and append to the target only
    pairs whose id the target does not hold yet, so a rerun adds nothing.
+5. Append the run's counts to ``<target>_report``.
 
 The staging table is written and read back before matching: it is reused by
 the totals and it cuts the plan's lineage, so a lost executor recomputes from
@@ -70,14 +71,15 @@ class ReconcileReport:
 def run_reconciliation(spark: SparkSession, ledger: DataFrame, feed_lines: DataFrame, staging_path: str,
                        target_path: str, quarantine_path: str,
                        tolerance_pct=reconcile.DEFAULT_TOLERANCE_PCT) -> ReconcileReport:
-    """Run the whole reconciliation once and report the counts (numbers only reach the driver)."""
+    """Run the whole reconciliation once; return its counts and append them to ``<target>_report``."""
     before = storage.read_parquet_or_none(spark, target_path, schemas.TRANSACTIONS)
     rows_before = 0 if before is None else before.count()
     staged = write_staging(spark, ledger, feed_lines, staging_path, quarantine_path)
-    matches = reconcile.match_pairs(staged, tolerance_pct)
+    # Stored, so that publishing and counting share one join.
+    matches = storage.store(reconcile.match_pairs(staged, tolerance_pct), "matched_pairs")
     target = reconcile_incremental(spark, matches, target_path)
     target_rows = target.count()
-    return ReconcileReport(
+    report = ReconcileReport(
         ledger_rows_read=ledger.count(),
         feed_lines_read=feed.data_lines(feed_lines).count(),
         staged_rows=staged.count(),
@@ -86,6 +88,8 @@ def run_reconciliation(spark: SparkSession, ledger: DataFrame, feed_lines: DataF
         quarantined=spark.read.parquet(quarantine_path).count(),
         target_rows=target_rows,
     )
+    spark.createDataFrame([report.as_dict()]).write.mode("append").parquet(f"{target_path.rstrip('/')}_report")
+    return report
 
 
 def run_reconciliation_from_files(spark: SparkSession, ledger_path: str, feed_folder: str, staging_path: str,
@@ -93,5 +97,5 @@ def run_reconciliation_from_files(spark: SparkSession, ledger_path: str, feed_fo
                                   tolerance_pct=reconcile.DEFAULT_TOLERANCE_PCT) -> ReconcileReport:
     """The job as deployed: the ledger as a Parquet table, the feed as CSV files with a header."""
     ledger = spark.read.schema(schemas.TRANSACTIONS).parquet(ledger_path)
-    lines = feed.read_feed_files(spark, feed_folder)
+    lines = storage.store(feed.read_feed_files(spark, feed_folder), "feed_lines")
     return run_reconciliation(spark, ledger, lines, staging_path, target_path, quarantine_path, tolerance_pct)

@@ -19,7 +19,7 @@ in built-in column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HEADER = "id,client_id,account_number,transaction_date,amount"
@@ -58,10 +58,8 @@ def parse_columns(line: Column) -> dict[str, Column]:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Drop each file's header line (line 1; any line equal to the header when line numbers are unknown)."""
-    is_header = F.when(F.col("line_no").isNotNull(), F.col("line_no") == 1).otherwise(
-        F.lower(F.trim(F.col("line"))) == HEADER)
-    return lines.filter(~is_header)
+    """All lines but the header, which is line 1 of each file whatever it says."""
+    return lines.filter(~F.col("line_no").eqNullSafe(1))
 
 
 def parse_with_reason(lines: DataFrame) -> DataFrame:
@@ -98,19 +96,38 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line", "reason"))
 
 
+def located_lines(raw: DataFrame) -> DataFrame:
+    """Lines of a text scan with their file and the split they were read from."""
+    path = F.col("_metadata.file_path")
+    # Files laid out as ``file_name=<name>/part-*`` carry their name in the folder.
+    folder = F.regexp_extract(path, r"file_name=([^/]+)/", 1)
+    return raw.select(F.when(folder != "", folder).otherwise(F.col("_metadata.file_name")).alias("file_name"),
+                      path.alias("path"), F.col("_metadata.file_block_start").alias("split_start"),
+                      F.col("value").alias("line"))
+
+
+def numbered_lines(located: DataFrame) -> DataFrame:
+    """``located_lines`` as a lines frame, each line with its number in the file.
+
+    Row ids grow along a split.  A line's number is its place in the split
+    plus the lines of the file's earlier splits, so only one row per split is
+    gathered and a large file is still read by many tasks.
+    """
+    rows = located.withColumn("row", F.monotonically_increasing_id())
+    splits = rows.groupBy("path", "split_start").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    up_to_here = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
+    shifts = splits.select("path", "split_start", (up_to_here - F.col("lines") - F.col("first") + 1).alias("shift"))
+    return rows.join(shifts, ["path", "split_start"]).select(
+        "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV feed files under ``path`` as a lines frame.
 
-    Each line keeps the name of its file; line numbers are not known for
-    split files, so the header is recognised by its text (any case).  The
-    file is read as text, not through the CSV reader, because the rules above
-    need the raw fields and the raw line for the quarantine.
+    The files are read as text, not through the CSV reader, because the rules
+    above need the raw fields and the raw line for the quarantine.
     """
-    raw = spark.read.text(path)
-    # Files laid out as ``file_name=<name>/part-*`` carry their name as a partition column.
-    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
-    return raw.select(name.alias("file_name"), F.lit(None).cast("long").alias("line_no"),
-                      F.col("value").alias("line"))
+    return numbered_lines(located_lines(spark.read.text(path)))
 
 
 # --- What the operators return, as DuckDB SQL -----------------------------------------------------

@@ -12,6 +12,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlens.session import new_run_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,10 +34,23 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFra
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without data files
+            raise
         return None
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared work folder and read back.
+
+    Later readers prune columns and push filters down, and a lost executor
+    recomputes nothing of what is stored.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_version_name() -> str:
     """A folder name that sorts after every earlier one."""
     return f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
