@@ -33,11 +33,8 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component_id, component_size)`` for every node touching an edge.
-
-    ``component_id`` is the smallest node id of the component.
-    """
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node touching an edge; the label is the component's smallest node id."""
     spark = edges.sparkSession
     work_root(spark)
     edges = edges.select("src", "dst").checkpoint()
@@ -50,17 +47,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                      .withColumnRenamed("label", "nl"), "dst")
                           .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
         stepped = (labels.join(via_neighbours, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                   .select("node", F.col("label").alias("before"),
+                           F.least("label", F.coalesce("nl", "label")).alias("label")))
         # Pointer jumping: adopt the label of the current label.
         jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("ll")),
                                "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
+                  .select("node", "before", F.least("label", F.coalesce("ll", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
+        labels = jumped.select("node", "label")
+        if jumped.filter("label != before").isEmpty():
+            return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component_id, component_size)`` for every node touching an edge.
+
+    ``component_id`` is the smallest node id of the component.
+    """
+    labels = component_labels(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "node", F.col("label").alias("component_id"), F.col("component_size").cast("long"))
