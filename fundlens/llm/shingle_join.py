@@ -33,11 +33,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fundlens.llm.text import store
-from fundlens.operators.components import connected_components
+from fundlens.operators.components import component_labels
 
-SHINGLE, BANDS, FANOUT, BLOCK_ROWS = 5, 24, 16, 512
+SHINGLE, BANDS, FANOUT, BLOCK_ROWS, HASHED_AT_ONCE = 5, 24, 16, 512, 65536
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 _ODD = np.random.default_rng(5).integers(0, 2**63, 2 * BANDS + SHINGLE + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# One factor per minimum hash, as a column.
+_FACTORS = _ODD[SHINGLE:SHINGLE + 2 * BANDS, None].astype(np.uint32)
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -52,17 +54,23 @@ def shingle_set(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
     if not words:
         return np.empty(0, dtype=np.uint64)
-    hashes = np.array(list(map(xxh3_64_intdigest, words)), dtype=np.uint64)
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     size = min(SHINGLE, len(words))
     runs = np.zeros(len(words) - size + 1, dtype=np.uint64)
     for k in range(size):
         runs += hashes[k:len(words) - size + 1 + k] * _ODD[k]
-    return np.unique(_mixed(runs))
+    runs = np.sort(_mixed(runs))
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def bucket_keys(shingles: np.ndarray) -> np.ndarray:
-    """One key per band, from two minimum hashes."""
-    least = np.array([(shingles * a).min() for a in _ODD[SHINGLE:SHINGLE + 2 * BANDS]], dtype=np.uint64)
+    """One key per band, from the two shingles with the least products."""
+    def products(x: np.ndarray) -> np.ndarray:
+        return x.astype(np.uint32) * _FACTORS
+
+    blocks = [shingles[k:k + HASHED_AT_ONCE] for k in range(0, len(shingles), HASHED_AT_ONCE)]
+    least = np.stack([block[products(block).argmin(1)] for block in blocks], axis=1)
+    least = least[np.arange(len(least)), products(least).argmin(1)]
     return _mixed(least[::2] * _ODD[-1] + least[1::2] * _ODD[-2] + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
@@ -102,7 +110,7 @@ class CountTree:
 
 
 def block_pairs(block: pd.DataFrame, least: float) -> list[tuple]:
-    """Pairs of one block that may be linked and are not in one component yet."""
+    """Pairs of one block that may be linked and are not in one component yet: both ids, then both components."""
     ids, labels, sizes = (block[c].to_numpy() for c in ("id", "label", "n"))
     vectors = [np.frombuffer(v, dtype=np.uint8) for v in block["counts"]]
     groups, asks = np.array([len(v) for v in vectors]), block["asks"].to_numpy(dtype=bool)
@@ -117,17 +125,19 @@ def block_pairs(block: pd.DataFrame, least: float) -> list[tuple]:
             tree = CountTree(np.stack([folded(vectors[k], coarse) for k in held]), sizes[held])
             for a in askers:
                 near = held[tree.search(folded(vectors[a], coarse), sizes[a], least)]
-                found += [(min(ids[a], ids[b]), max(ids[a], ids[b])) for b in near if labels[a] != labels[b]]
+                for b in near[labels[near] != labels[a]]:
+                    low, high = sorted((a, b), key=ids.__getitem__)
+                    found.append((ids[low], ids[high], labels[low], labels[high]))
     return found
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are linked."""
+    """``(src, dst)`` of those pairs ``(a, b, src, dst)`` whose texts ``a`` and ``b`` are linked."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets: dict = {}
             linked = []
-            for a, b, text_a, text_b in batch.itertuples(index=False):
+            for a, b, text_a, text_b in batch[["a", "b", "text_a", "text_b"]].itertuples(index=False):
                 for key, text in ((a, text_a), (b, text_b)):
                     if key not in sets:
                         sets[key] = shingle_set(text)
@@ -136,18 +146,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(common >= least * (len(x) + len(y) - common) - 1e-9)
-            yield batch.loc[linked, ["a", "b"]]
+            yield batch.loc[linked, ["src", "dst"]]
 
     kind = dict(texts.dtypes)["id"]
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInPandas(check, f"a {kind}, b {kind}"))
+            .mapInPandas(check, f"src {kind}, dst {kind}"))
 
 
 def _components(links: DataFrame) -> DataFrame:
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    return connected_components(both).select(F.col("node").alias("id"), F.col("component_id").alias("label"))
+    """``(node, label)`` of the graph with the links ``(src, dst)``."""
+    ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    return component_labels(links.select(ends.alias("link")).select("link.*").distinct())
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -182,16 +192,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     held = store(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "shingle_texts")
     stars = (shared.filter("id != hub")
              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    links = store(_verified(stars, held, least), "shingle_links")
+    near_hubs = _components(_verified(stars.select("a", "b", F.col("a").alias("src"), F.col("b").alias("dst")), held, least))
 
     # What the hubs left open: buckets that hold several components.
-    labelled = (shared.join(_components(links), "id", "left")
-                .select("key", "id", "hub", F.coalesce("label", "id").alias("label")))
+    labelled = store(shared.join(near_hubs.withColumnRenamed("node", "id"), "id", "left")
+                     .select("key", "id", "hub", F.coalesce("label", "id").alias("label")), "shingle_labels")
     main = F.max(F.when(F.col("id") == F.col("hub"), F.col("label")))
     open_buckets = (labelled.groupBy("key").agg(main.alias("main"), F.min("label").alias("low"),
                                                 F.max("label").alias("high"), F.count(F.lit(1)).alias("rows"))
                     .filter("low != high").select("key", "main", F.ceil(F.col("rows") / BLOCK_ROWS).alias("parts")))
-    rows = labelled.join(open_buckets, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    rows = store(labelled.join(open_buckets, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))),
+                 "open_buckets")
     spread = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     # Members outside the hub's component ask in every part; each member is held in one part of each asking block.
     asking = rows.filter("label != main")
@@ -210,14 +221,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             starts = np.flatnonzero(new)
             found = [p for a, b in zip(starts[:-1], starts[1:]) for p in block_pairs(batch.iloc[a:b], least)]
             rest = batch.iloc[starts[-1]:] if len(starts) else None
-            yield pd.DataFrame(found, columns=["a", "b"])
+            yield pd.DataFrame(found, columns=["a", "b", "src", "dst"])
         if rest is not None:
-            yield pd.DataFrame(block_pairs(rest, least), columns=["a", "b"])
+            yield pd.DataFrame(block_pairs(rest, least), columns=["a", "b", "src", "dst"])
 
     near = (cells.join(distinct.select("id", "n", "counts"), "id").repartition(*cell).sortWithinPartitions(*cell)
-            .mapInPandas(search, f"a {kind}, b {kind}").distinct())
-    more = _verified(near, held, least)
-    components = _components(links.unionByName(more))
-    return (members.join(components.withColumnRenamed("id", "first"), "first", "left")
+            .mapInPandas(search, ", ".join(f"{c} {kind}" for c in ("a", "b", "src", "dst"))).distinct())
+    # These link whole components, so only their labels are joined up.
+    merged = _components(_verified(near, held, least)).select(F.col("node").alias("label"), F.col("label").alias("lowest"))
+    return (members.join(near_hubs.withColumnRenamed("node", "first"), "first", "left")
+            .select("id", "n", F.coalesce("label", "first").alias("label")).join(merged, "label", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("label", "first").alias("component_id")))
+                    F.coalesce("lowest", "label").alias("component_id")))
