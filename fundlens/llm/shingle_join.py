@@ -110,10 +110,16 @@ class CountTree:
 
 
 def block_pairs(block: pd.DataFrame, least: float) -> list[tuple]:
-    """Pairs of one block that may be linked and are not in one component yet: both ids, then both components."""
+    """Pairs of one block that may be linked and are not in one component yet: both ids, then both components.
+
+    A pair that shares several buckets comes from the one of its first common band only.
+    """
     ids, labels, sizes = (block[c].to_numpy() for c in ("id", "label", "n"))
     vectors = [np.frombuffer(v, dtype=np.uint8) for v in block["counts"]]
     groups, asks = np.array([len(v) for v in vectors]), block["asks"].to_numpy(dtype=bool)
+    keys = np.stack(block["keys"].to_list())
+    # Rows that share an id come with the keys of all its texts, so not every row need hold this bucket's key.
+    band = (keys == block["key"].iloc[0]).any(0).argmax()
     found = []
     for g in np.unique(groups[~asks]):
         held = np.flatnonzero(~asks & (groups == g))
@@ -125,7 +131,8 @@ def block_pairs(block: pd.DataFrame, least: float) -> list[tuple]:
             tree = CountTree(np.stack([folded(vectors[k], coarse) for k in held]), sizes[held])
             for a in askers:
                 near = held[tree.search(folded(vectors[a], coarse), sizes[a], least)]
-                for b in near[labels[near] != labels[a]]:
+                first = (keys[near] == keys[a]).argmax(1) == band
+                for b in near[first & (labels[near] != labels[a])]:
                     low, high = sorted((a, b), key=ids.__getitem__)
                     found.append((ids[low], ids[high], labels[low], labels[high]))
     return found
@@ -225,7 +232,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if rest is not None:
             yield pd.DataFrame(block_pairs(rest, least), columns=["a", "b", "src", "dst"])
 
-    near = (cells.join(distinct.select("id", "n", "counts"), "id").repartition(*cell).sortWithinPartitions(*cell)
+    near = (cells.join(distinct.select("id", "n", "counts", "keys"), "id").repartition(*cell).sortWithinPartitions(*cell)
             .mapInPandas(search, ", ".join(f"{c} {kind}" for c in ("a", "b", "src", "dst"))).distinct())
     # These link whole components, so only their labels are joined up.
     merged = _components(_verified(near, held, least)).select(F.col("node").alias("label"), F.col("label").alias("lowest"))
