@@ -6,11 +6,10 @@ hashed; for every host the documents that hold a line are counted, and lines
 above the limit are removed.  A document that has lost most of its text is
 rejected.
 
-Copies of one text are no evidence of boilerplate.  Equal texts count once,
-and a line counts only if it stands in otherwise different documents: each
-document is also known by its smallest line hash, which copies with small
-edits mostly share, and a removed line must have at least ``variety`` times
-as many of these as it has documents.
+Copies of one text are no evidence of boilerplate, so equal texts count once.
+Texts that differ at all count as different documents: a page of shared lines
+with little text of its own looks just like an edited copy, and it is such
+pages that must go.
 
 Everything is a DataFrame expression.  Texts are read once; what follows works
 on a stored table of hashes.  A null text has no words and no lines; a null
@@ -93,22 +92,19 @@ def line_table(docs: DataFrame, text_col: str = "text", host_col: str = "source"
             _line_hash(F.col(host_col), line).alias("line"), F.length(line).alias("chars")))})
 
 
-def frequent_lines(lined: DataFrame, max_documents: int = 10, variety: float = 0.5) -> DataFrame:
+def frequent_lines(lined: DataFrame, max_documents: int = 10) -> DataFrame:
     """``(line, documents)``: lines that more than ``max_documents`` different documents of a host hold.
 
     ``lined`` comes from ``line_table``.
     """
-    lines = (lined.select("text_hash", F.array_distinct(F.transform("lines", lambda x: x["line"])).alias("lines"))
-             .select("text_hash", F.array_min("lines").alias("likeness"), F.explode("lines").alias("line")))
-    return (lines.distinct().groupBy("line", "likeness").agg(F.count(F.lit(1)).alias("texts"))
-            .groupBy("line").agg(F.sum("texts").alias("documents"), F.count(F.lit(1)).alias("kinds"))
-            .filter((F.col("kinds") > max_documents) & (F.col("kinds") >= variety * F.col("documents")))
-            .select("line", "documents"))
+    lines = lined.select("text_hash", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
+    return (lines.distinct().groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
+            .filter(F.col("documents") > max_documents))
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                        max_documents: int = 10, variety: float = 0.5, least_left: float = 0.3,
-                        least_words: int = 20, most_repeated_percent: int = 30) -> DataFrame:
+                        max_documents: int = 10, least_left: float = 0.3, least_words: int = 20,
+                        most_repeated_percent: int = 30) -> DataFrame:
     """One row per document: id, measures, ``removed_lines`` (hashes), ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``least_words`` words, or more than
@@ -120,7 +116,7 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lined = store(text_measures(line_table(narrow, text_col, host_col), text_col).drop(text_col, host_col)
                   .withColumn("_key", F.xxhash64(id_col)), "line_quality")
     removed = (lined.select("_key", F.explode("lines").alias("x")).select("_key", "x.line", "x.chars")
-               .join(frequent_lines(lined, max_documents, variety), "line")
+               .join(frequent_lines(lined, max_documents), "line")
                .groupBy("_key").agg(F.collect_set("line").alias("removed_lines"), F.sum("chars").alias("_removed")))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])

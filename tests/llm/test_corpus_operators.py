@@ -121,6 +121,18 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert not got[200].kept and got[200].n_dup_lines == 7 and got[201].n_words == 0
 
 
+@pytest.mark.parametrize("n_shared, n_own", [(8, 2), (3, 3), (1, 1), (8, 0)])
+def test_shared_lines_are_found_however_much_of_a_document_they_fill(spark, n_shared, n_own):
+    rng = random.Random(n_shared)
+    shared = [" ".join(_words(rng, 12)) for _ in range(n_shared)]
+    # Without lines of their own, documents differ in the order of the shared ones.
+    rows = [(k, "\n".join([" ".join(_words(rng, 12)) for _ in range(n_own)] + rng.sample(shared, n_shared)), "h", None)
+            for k in range(40)]
+    got = line_quality.apply_quality_rules(spark.createDataFrame(rows, DOCS), least_words=1).collect()
+    assert {len(r.removed_lines or []) for r in got} == {n_shared}
+    assert {r.kept for r in got} == {n_own >= n_shared}
+
+
 def test_archives_return_every_payload_once(spark):
     pages = spark.createDataFrame([(3, "http://a/", "same"), (1, "http://b/ä", "same"), (2, None, None),
                                    (4, "u", "x" * 300_000), (5, "u", warc.EMPTY_FRAME.decode() * 3)],
