@@ -33,6 +33,7 @@ LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 
 # Elements whose content is not markup.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"}
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>", re.I) for tag in RAW}
 # Elements that end the paragraph before them and form blocks.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "button", "caption", "dd", "details", "dialog", "div", "dl",
@@ -64,7 +65,7 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str]]:
     """``(path, beside the main text, text)`` of every block with text, in page order."""
     page = page or ""
     open_nodes: list[tuple[str, str, bool]] = []
-    blocks, parts, at, skip_to = [], [], 0, None
+    blocks, parts, at = [], [], 0
 
     def close_block() -> None:
         text = " ".join(entities.unescape("".join(parts)).split())
@@ -74,17 +75,14 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str]]:
             first = max((k for k, n in enumerate(open_nodes) if n[0] in ("article", "main")), default=0)
             blocks.append(("/".join(n[1] for n in open_nodes), any(n[2] for n in open_nodes[first:]), text))
 
-    for token in TOKEN.finditer(page):
+    while token := TOKEN.search(page, at):
         closing, tag = token[1], (token[2] or "").lower()
-        if skip_to:
-            if closing and tag == skip_to:
-                skip_to, at = None, token.end()
-            continue
         parts.append(page[at:token.start()])
         at = token.end()
         if tag in RAW:
             if not closing and not token[3].endswith("/"):
-                skip_to = tag
+                end = RAW_END[tag].search(page, at)
+                at = end.end() if end else len(page)
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS:
@@ -97,8 +95,7 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str]]:
                 if open_nodes and (open_nodes[-1][0] == tag in SELF_CLOSING or open_nodes[-1][0] == "p"):
                     open_nodes.pop()
                 open_nodes.append((tag, *_node(tag, token[3])))
-    if not skip_to:
-        parts.append(page[at:])
+    parts.append(page[at:])
     close_block()
     return blocks
 

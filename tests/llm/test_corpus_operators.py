@@ -152,6 +152,11 @@ def test_page_text_keeps_the_article_only():
     assert site_style.text_blocks(None) == []
 
 
+def test_text_after_a_script_with_a_comparison_stays():
+    page = "<p>One</p><script>for(i=0;i<n;i++)f(i);</script><p>Two</p><SCRIPT>a<b</SCRIPT ><p>Three</p><script>x<y"
+    assert [t for _, _, t in site_style.text_blocks(page)] == ["One", "Two", "Three"]
+
+
 def test_branches_that_all_pages_share_are_removed(spark):
     rows = [(k, f"http://h/{k}", f"<body><div class='top'>Welcome back</div><p>Story {k}</p></body>") for k in range(12)]
     pages = spark.createDataFrame(rows + [(99, None, None)], "page_id long, url string, html string")
