@@ -11,7 +11,9 @@ of a host gives its style tree.  Every node of it gets an importance:
 
 Branches below the least importance are taken out of every page.  Equal pages
 count once, and a node that fewer than ``least_pages`` pages have is judged by
-its presentation alone.  Nothing else is dropped or cut.
+its presentation alone.  So is all that stands in an article or main element:
+headings that come back on many pages are part of the text there.  Nothing else
+is dropped or cut.
 
 Pages without html or host give an empty text or form a host of their own.
 """
@@ -61,8 +63,8 @@ def _node(tag: str, attributes: str) -> tuple[str, bool]:
     return (f"{tag}.{'.'.join(labels.split())}" if labels else tag), side
 
 
-def text_blocks(page: str | None) -> list[tuple[str, bool, str]]:
-    """``(path, beside the main text, text)`` of every block with text, in page order."""
+def text_blocks(page: str | None) -> list[tuple[str | None, bool, str]]:
+    """``(path, beside the main text, text)`` of every block with text, in page order; no path within an article."""
     page = page or ""
     open_nodes: list[tuple[str, str, bool]] = []
     blocks, parts, at = [], [], 0
@@ -72,8 +74,9 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str]]:
         parts.clear()
         if text:
             # An article within an element that was never closed is still the article.
-            first = max((k for k, n in enumerate(open_nodes) if n[0] in ("article", "main")), default=0)
-            blocks.append(("/".join(n[1] for n in open_nodes), any(n[2] for n in open_nodes[first:]), text))
+            first = max((k for k, n in enumerate(open_nodes) if n[0] in ("article", "main")), default=None)
+            path = "/".join(n[1] for n in open_nodes) if first is None else None
+            blocks.append((path, any(n[2] for n in open_nodes[first or 0:]), text))
 
     while token := TOKEN.search(page, at):
         closing, tag = token[1], (token[2] or "").lower()
@@ -121,12 +124,12 @@ def page_blocks(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
 
 def style_tree(blocks: DataFrame) -> DataFrame:
-    """``(host, path, pages, importance)`` of every node with text beside no menu or the like.
+    """``(host, path, pages, importance)`` of every node with text outside articles, menus and the like.
 
     Importance is the entropy of the node's texts over the pages of its host,
     divided by the entropy it would have were they all different.
     """
-    shown = (blocks.select("host", "page_hash", F.explode("blocks").alias("b")).filter(~F.col("b.side"))
+    shown = (blocks.select("host", "page_hash", F.explode("blocks").alias("b")).filter("not b.side and b.path is not null")
              .select("host", "page_hash", "b.path", F.xxhash64("b.text").alias("text")).distinct())
     texts = shown.groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n"))
     pages = shown.select("host", "path", "page_hash").distinct().groupBy("host", "path").agg(

@@ -164,6 +164,14 @@ def test_branches_that_all_pages_share_are_removed(spark):
     assert got == {k: f"Story {k}" for k in range(12)} | {99: ""}
 
 
+def test_headings_that_articles_share_stay(spark):
+    page = "<body><div>Welcome back</div><{0}><h2>Summary</h2><p>Story {1}</p><nav>Next</nav></{0}></body>"
+    pages = spark.createDataFrame([(k, f"http://h/{k}", page.format("main" if k % 2 else "article", k)) for k in range(24)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in site_style.extract_main_text(pages).collect()}
+    assert got == {k: f"Summary\nStory {k}" for k in range(24)}
+
+
 def test_license_templates_accept_optional_and_replaceable_words():
     automaton = licenses.compile_template("granted by {{2}} to [[all]] users")
     accepts = lambda text: licenses.accepted_length(automaton, licenses.word_line(text).split(), 0)
