@@ -4,8 +4,9 @@
 text) and needs (ids of earlier calls whose results it uses).  ``results`` has
 conv_id, turn, call_id and content.
 
-Calls and results are joined on chat and call id.  Of rows that share an id the
-earliest counts.  A call's ``step`` is one more than the highest step of the
+Calls and results are joined on chat and call id.  Of calls that share an id the
+earliest is linked to the earliest result; the others, and results without a
+call, are rows of their own.  A call's ``step`` is one more than the highest step of the
 calls it needs, so sorting a chat by step and turn puts every call after what
 it depends on; calls in or behind a cycle have no step.  Needs that name no
 call are ignored.
@@ -64,31 +65,45 @@ def _steps(calls: DataFrame) -> DataFrame:
 
 def link_tool_calls(calls: DataFrame, results: DataFrame,
                     schemas: dict[str, dict[str, tuple[str, bool]]]) -> DataFrame:
-    """One row per call: conv_id, call_id, tool, turn, step, problems, result_turn, status and ``record``.
+    """One row per call, and per result that no call takes: conv_id, call_id, tool, turn, step, problems, result_turn, status and ``record``.
 
     ``schemas`` gives each tool's fields with their types (as ``schema_of_variant``
     names them) and whether they are required.  ``record`` is the call with its
-    result as JSON with sorted keys and no spaces.  ``status`` is ``ok``,
-    ``invalid``, ``cyclic`` or ``unanswered``, the first that applies from
-    invalid on.  Null ids are ids like others; null arguments are invalid.
+    result as JSON with sorted keys and no spaces.  ``status`` is
+    ``repeated`` (an earlier call, or for a result an earlier result, has the
+    id), ``uncalled`` (a result without a call), ``invalid``, ``cyclic`` or
+    ``unanswered``, the first that applies, else ``ok``.  Null ids are ids like
+    others; null arguments are invalid.
     """
     named = lambda df: df.withColumns({"call_id": F.coalesce("call_id", F.lit("")),
                                        "conv_id": F.coalesce(F.col("conv_id").cast("string"), F.lit(""))})
-    first = (named(calls).groupBy(*CALL)
-             .agg(F.min(F.struct("turn", "tool", "arguments", "needs")).alias("c")).select(*CALL, "c.*"))
-    first = store(first, "tool_calls")
-    answers = (named(results).groupBy(*CALL).agg(F.min(F.struct("turn", "content")).alias("r"))
-               .select(*CALL, F.col("r.turn").alias("result_turn"), "r.content"))
-    value = F.try_parse_json("arguments")
-    joined = (first.join(answers, CALL, "left").join(_steps(first), CALL, "left")
-              .withColumn("problems", _problems(F.col("arguments"), value, F.col("tool"), schemas)))
+    calls = store(named(calls).select(*CALL, "turn", "tool", "arguments", "needs")
+                  .withColumn("_call", F.monotonically_increasing_id()), "tool_calls")
+    results = store(named(results).select(*CALL, F.col("turn").alias("result_turn"), "content")
+                    .withColumn("_result", F.monotonically_increasing_id()), "tool_results")
+    rank = F.struct("turn", F.xxhash64("tool", "arguments", "needs").alias("hash"), "_call", "needs")
+    first = store(calls.groupBy(*CALL).agg(F.min(rank).alias("c")).select(*CALL, "c._call", "c.needs"), "tool_first_calls")
+    answers = (results.groupBy(*CALL).agg(F.min(F.struct("result_turn", F.xxhash64("content").alias("hash"), "_result"))
+                                          .alias("r")).select(*CALL, "r._result"))
+    # Rows without a partner get a negative number of their own, so that they spread over the tasks of a join.
+    links = store(first.select(*CALL, "_call").join(answers, CALL, "full").join(_steps(first), CALL, "left").select(
+        F.coalesce("_call", -1 - F.col("_result")).alias("_call"),
+        F.coalesce("_result", -1 - F.col("_call")).alias("_result"), "step", F.lit(True).alias("_linked")), "tool_links")
+    joined = (calls.drop("needs").join(links, "_call", "full")
+              .withColumn("_result", F.coalesce("_result", -1 - F.col("_call")))
+              .join(results.withColumnsRenamed({"conv_id": "_conv_id", "call_id": "_call_id"}), "_result", "full")
+              .withColumns({"conv_id": F.coalesce("conv_id", "_conv_id"), "call_id": F.coalesce("call_id", "_call_id")}))
+    value, called = F.try_parse_json("arguments"), F.coalesce(F.col("_call") >= 0, F.lit(False))
+    joined = joined.withColumn("problems", F.when(called, _problems(F.col("arguments"), value, F.col("tool"), schemas))
+                               .otherwise(F.array().cast("array<string>")))
     parts = {"arguments": F.to_json(value), "id": F.to_json(F.array("call_id")), "result": F.to_json(F.array("content")),
              "tool": F.to_json(F.array("tool"))}
     # Texts are written as one-element arrays, whose brackets go; keys stand in alphabetical order.
     record = F.concat(F.lit("{"), F.concat_ws(",", *[
         F.concat(F.lit(f'"{k}":'), F.coalesce(v if k == "arguments" else F.regexp_extract(v, r"(?s)^\[(.*)\]$", 1),
                                               F.lit("null"))) for k, v in parts.items()]), F.lit("}"))
-    status = (F.when(F.size("problems") > 0, "invalid").when(F.col("step").isNull(), "cyclic")
-              .when(F.col("result_turn").isNull(), "unanswered").otherwise("ok"))
+    status = (F.when(F.col("_linked").isNull(), "repeated").when(~called, "uncalled")
+              .when(F.size("problems") > 0, "invalid").when(F.col("step").isNull(), "cyclic")
+              .when(F.col("_conv_id").isNull(), "unanswered").otherwise("ok"))
     return joined.select("conv_id", "call_id", "tool", "turn", "step", "problems", "result_turn",
                          status.alias("status"), record.alias("record"))

@@ -219,12 +219,20 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     # These chats are made up for the test.
     calls = spark.createDataFrame(
         [("c", 5, "b", "add", '{"y": 2, "x": 1}', ["a"]), ("c", 1, "a", "add", '{"x":1,"y":"1"}', None),
-         ("c", 6, "p", "add", '{"x":1}', ["q"]), ("c", 7, "q", "add", '{"x":1}', ["p"]), ("d", 1, None, "add", None, None)],
+         ("c", 6, "p", "add", '{"x":1}', ["q"]), ("c", 7, "q", "add", '{"x":1}', ["p"]), ("d", 1, None, "add", None, None),
+         ("c", 9, "a", "add", '{"x":3}', None)],
         "conv_id string, turn long, call_id string, tool string, arguments string, needs array<string>")
     results = spark.createDataFrame([("c", 8, "b", 'three "3"'), ("c", 9, "b", "late"), ("c", 2, "zz", "none")],
                                     "conv_id string, turn long, call_id string, content string")
-    got = {r.call_id: r for r in tool_calls.link_tool_calls(
-        calls, results, {"add": {"x": ("BIGINT", True), "y": ("BIGINT", False)}}).collect()}
+    rows = tool_calls.link_tool_calls(
+        calls, results, {"add": {"x": ("BIGINT", True), "y": ("BIGINT", False)}}).collect()
+    apart = {(r.call_id, r.status, r.turn, r.result_turn, r.record) for r in rows if r.status in ("repeated", "uncalled")}
+    assert apart == {
+        ("a", "repeated", 9, None, '{"arguments":{"x":3},"id":"a","result":null,"tool":"add"}'),
+        ("b", "repeated", None, 9, '{"arguments":null,"id":"b","result":"late","tool":null}'),
+        ("zz", "uncalled", None, 2, '{"arguments":null,"id":"zz","result":"none","tool":null}')}
+    got = {r.call_id: r for r in rows if r.status not in ("repeated", "uncalled")}
+    assert len(rows) == len(got) + len(apart)
     assert {k: (r.status, r.step) for k, r in got.items()} == {
         "a": ("invalid", 0), "b": ("ok", 1), "p": ("cyclic", None), "q": ("cyclic", None), "": ("invalid", 0)}
     assert got["b"].record == '{"arguments":{"x":1,"y":2},"id":"b","result":"three \\"3\\"","tool":"add"}'
