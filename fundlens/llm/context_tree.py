@@ -1,8 +1,8 @@
 """Scores texts with a context-tree weighting model of bytes.
 
-The model predicts a text word by word.  A word is its bytes and a closing
-space, the end of a text a line feed; every byte is predicted from up to
-``DEPTH`` bytes before it, back to the start of its word.  A byte is eight
+The model predicts a text byte by byte.  A text is its words, each closed by a
+space, and a line feed as its end; every byte is predicted from the ``DEPTH``
+bytes before it, across words (before a text stand line feeds).  A byte is eight
 binary decisions, and each decision has a context tree.  A tree node estimates
 its next bit from the training counts (Krichevsky-Trofimov) and is weighted
 against its children by how well each would have coded the training data, so
@@ -10,10 +10,10 @@ the prediction mixes the estimates of all depths.  Contexts that training never
 showed use the mixture of the longest known one.
 
 The tree is a set of tables, one per depth, summed from the deepest up and
-mixed from the root down.  As a word's probability depends on nothing outside
-it, each distinct word is scored once.  Texts then look up their words: the
-``common_words`` most frequent ones in a broadcast table of that size, all
-others by a join.
+mixed from the root down.  A step is a byte with its context; each distinct step
+is scored once.  Texts then look up their steps: the ``common_steps`` most
+frequent ones in a broadcast table of that size, all others by a join.  The
+word-frequency model beside it looks its words up in the same way.
 
 A null text is an empty one and consists of its end alone.
 """
@@ -25,6 +25,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,8 @@ from fundlens.llm.text import store
 
 DEPTH = 5
 END = "\n"
+# Steps that a task gathers before it counts them, and distinct ones that it keeps before it hands them on.
+COUNTED_AT_ONCE = 4_000_000
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
 
@@ -65,11 +68,45 @@ def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen")))
 
 
-def _steps(word: Column) -> Column:
-    """Every byte of a word with its context before it: up to DEPTH + 1 characters."""
-    spelled = F.concat(F.lit(" "), word, F.when(word == END, "").otherwise(" "))
-    return F.transform(F.sequence(F.lit(2), F.length(spelled)), lambda i: F.substring(
-        spelled, F.greatest(F.lit(1), i - DEPTH), F.least(i, F.lit(DEPTH + 1))))
+def text_steps(text: str | None) -> np.ndarray:
+    """Every byte of the text and its end with the DEPTH bytes before it, each as one number."""
+    spelled = END * DEPTH + " ".join([*word_list(text), END])
+    line = np.frombuffer(spelled.encode("latin-1"), np.uint8).astype(np.int64)
+    size = len(line) - DEPTH
+    steps = line[:size]
+    for k in range(1, DEPTH + 1):
+        steps = steps << 8 | line[k:k + size]
+    return steps
+
+
+def count_steps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(step, trained, seen)``: occurrences in the training texts and in all texts."""
+    def added(found: pd.DataFrame, waiting: dict[bool, list[np.ndarray]]) -> pd.DataFrame:
+        parts = [found]
+        for held, steps in waiting.items():
+            if steps:
+                step, n = np.unique(np.concatenate(steps), return_counts=True)
+                parts.append(pd.DataFrame({"step": step, "trained": n * (not held), "seen": n}))
+        return pd.concat(parts).groupby("step", as_index=False).sum()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.DataFrame({"step": [], "trained": [], "seen": []}, dtype="int64")
+        waiting, size = {True: [], False: []}, 0
+        for batch in batches:
+            for key, text in zip(batch["id"], batch["text"]):
+                steps = text_steps(text)
+                waiting[is_held_out(key)].append(steps)
+                size += len(steps)
+                if size >= COUNTED_AT_ONCE:
+                    found, waiting, size = added(found, waiting), {True: [], False: []}, 0
+                    if len(found) >= COUNTED_AT_ONCE:
+                        yield found
+                        found = found[:0]
+        yield added(found, waiting)
+
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .mapInPandas(count, "step long, trained long, seen long")
+            .groupBy("step").agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen")))
 
 
 def _log_gamma(x: Column) -> Column:
@@ -145,80 +182,63 @@ def step_scores(steps: DataFrame) -> DataFrame:
             .groupBy("step").agg(F.sum(F.log10(chance)).alias("score")))
 
 
-def word_scores(words: DataFrame, common_steps: int = 200_000) -> DataFrame:
-    """``words`` with ``score``: the model's log10 probability of each word and what closes it.
-
-    The ``common_steps`` steps that most words share are looked up in a broadcast table, the others by a join.
-    """
-    steps = store(words.select("trained", F.explode(_steps(F.col("word"))).alias("step")).groupBy("step")
-                  .agg(F.sum("trained").alias("trained"), F.count(F.lit(1)).alias("uses")), "context_steps")
-    scores = store(step_scores(steps.select("step", "trained")).join(steps.select("step", "uses"), "step"),
-                   "context_scores")
-    top = scores.orderBy(F.desc("uses"), "step").limit(common_steps).select("step", "score").collect()
-    common = words.sparkSession.sparkContext.broadcast({r["step"]: r["score"] for r in top})
-
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = common.value
-        for batch in batches:
-            sums, others = [], []
-            for word in batch["word"]:
-                spelled = f" {word}" if word == END else f" {word} "
-                found = [spelled[max(0, k - DEPTH):k + 1] for k in range(1, len(spelled))]
-                others.append([step for step in found if step not in table])
-                sums.append(sum(table.get(step, 0.0) for step in found))
-            yield batch.assign(score=sums, others=others)
-
-    looked_up = store(words.select("word", "trained", "seen").mapInPandas(
-        look_up, "word string, trained long, seen long, score double, others array<string>"), "word_steps")
-    known = ["word", "trained", "seen"]
-    rest = (looked_up.select(*known, F.col("score").alias("part"), F.explode("others").alias("step"))
-            .join(scores.select("step", "score"), "step").groupBy(*known, "part")
-            .agg(F.sum("score").alias("score")).select(*known, (F.col("part") + F.col("score")).alias("score")))
-    return looked_up.filter(F.size("others") == 0).select(*known, "score").unionByName(rest)
-
-
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                common_words: int = 100_000) -> DataFrame:
+                common_words: int = 100_000, common_steps: int = 500_000) -> DataFrame:
     """Per document: id, held_out, n_tokens, n_known, train_tokens, base_score, score and code length per byte."""
     spark, texts = docs.sparkSession, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counted = store(count_words(texts, "id", "text"), "word_counts")
     total, distinct = counted.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
     base = F.log10((F.col("trained") + 0.5) / (total + 0.5 * (distinct + 1)))
-    scored = store(word_scores(counted).select("word", "seen", (F.col("trained") > 0).cast("long").alias("known"),
-                                               base.alias("base"), "score"), "word_scores")
-    top = scored.orderBy(F.desc("seen"), "word").limit(common_words).collect()
-    common = spark.sparkContext.broadcast({r["word"]: (r["known"], r["base"], r["score"]) for r in top})
+    known_words = counted.select("word", "seen", (F.col("trained") > 0).cast("long").alias("known"), base.alias("base"))
+    top = known_words.orderBy(F.desc("seen"), "word").limit(common_words).collect()
+    common = spark.sparkContext.broadcast({r["word"]: (r["known"], r["base"]) for r in top})
+
+    steps = store(count_steps(texts, "id", "text"), "context_steps")
+    spelled = F.decode(F.unhex(F.lpad(F.hex("step"), 12, "0")), "ISO-8859-1")
+    number = F.conv(F.hex(F.encode("step", "ISO-8859-1")), 16, 10).cast("long")
+    scores = store(step_scores(steps.select(spelled.alias("step"), "trained")).select(number.alias("step"), "score")
+                   .join(steps.select("step", "seen"), "step"), "context_scores")
+    top = scores.orderBy(F.desc("seen"), "step").limit(common_steps).select("step", "score").toArrow().sort_by("step")
+    frequent = spark.sparkContext.broadcast((top["step"].to_numpy(), top["score"].to_numpy()))
     kind = dict(texts.dtypes)["id"]
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row per document with its common words' sums, and a row for each of its other words."""
-        table, row = common.value, TaskContext.get().partitionId() << 40
+        """A row per document with its common words' and steps' sums, and a row for each of its others."""
+        table, (step_table, step_values), row = common.value, frequent.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             out = []
             for key, text in zip(batch["id"], batch["text"]):
                 counts = Counter(word_list(text))
                 counts[END] += 1
-                known, base_sum, score_sum = 0, 0.0, 0.0
+                known, base_sum = 0, 0.0
                 for word, n in counts.items():
                     if found := table.get(word):
                         known += n * found[0]
                         base_sum += n * found[1]
-                        score_sum += n * found[2]
                     else:
-                        out.append((row, None, None, word, n, 0, 0.0, 0.0))
+                        out.append((row, None, None, word, None, n, 0, 0.0, 0.0))
+                steps = text_steps(text)
+                at = np.minimum(np.searchsorted(step_table, steps), len(step_table) - 1)
+                hit = step_table[at] == steps
+                for step, n in zip(*np.unique(steps[~hit], return_counts=True)):
+                    out.append((row, None, None, None, step, n, 0, 0.0, 0.0))
                 size = len((text or "").encode("utf-8", "replace"))
-                out.append((row, key, size, None, counts.total(), known, base_sum, score_sum))
+                out.append((row, key, size, None, None, counts.total(), known, base_sum,
+                            step_values[at[hit]].sum()))
                 row += 1
-            yield pd.DataFrame(out, columns=["row", "id", "bytes", "word", "n", "known", "base", "score"]).astype(
-                {"id": "Int64", "bytes": "Int64"} if kind in ("bigint", "int") else {"bytes": "Int64"})
-
-    rows = store(texts.mapInPandas(look_up, f"row long, id {kind}, bytes long, word string, n long, known long, "
-                                            "base double, score double"), "text_words")
-    rare = (rows.filter("word is not null").select("row", "word", "n").join(scored, "word")
-            .groupBy("row").agg(F.sum(F.col("n") * F.col("known")).alias("known2"),
-                                F.sum(F.col("n") * F.col("base")).alias("base2"),
-                                F.sum(F.col("n") * F.col("score")).alias("score2")))
-    whole = rows.filter("word is null").join(rare, "row", "left").na.fill(0, ["known2", "base2", "score2"])
+            yield pd.DataFrame(out, columns=["row", "id", "bytes", "word", "step", "n", "known", "base", "score"]).astype(
+                {"bytes": "Int64", "step": "Int64"} | ({"id": "Int64"} if kind in ("bigint", "int") else {}))
+
+    rows = store(texts.mapInPandas(look_up, f"row long, id {kind}, bytes long, word string, step long, n long, "
+                                            "known long, base double, score double"), "text_words")
+    rare_words = rows.filter("word is not null").select("row", "word", "n").join(known_words, "word").select(
+        "row", (F.col("n") * F.col("known")).alias("known2"), (F.col("n") * F.col("base")).alias("base2"),
+        F.lit(0.0).alias("score2"))
+    rare_steps = rows.filter("step is not null").select("row", "step", "n").join(scores, "step").select(
+        "row", F.lit(0).cast("long").alias("known2"), F.lit(0.0).alias("base2"), (F.col("n") * F.col("score")).alias("score2"))
+    rare = rare_words.unionByName(rare_steps).groupBy("row").agg(
+        *[F.sum(c).alias(c) for c in ("known2", "base2", "score2")])
+    whole = rows.filter("bytes is not null").join(rare, "row", "left").na.fill(0, ["known2", "base2", "score2"])
     score = F.col("score") + F.col("score2")
     return whole.select(
         F.col("id").alias(id_col), (F.crc32(F.col("id").cast("string")) % 5 == 1).alias("held_out"),

@@ -215,6 +215,16 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     assert len(scores) == 256 and abs(sum(10 ** r.score for r in scores) - 1) < 1e-9
 
 
+def test_context_tree_sees_the_order_of_words(spark):
+    rows = [(k, "the cat and the dog and the cow", "s", None) for k in range(40)]
+    rows.append((90, "cow dog cat and and the the the", "s", None))
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r.doc_id: r for r in context_tree.score_texts(docs).collect()}
+    assert got[90].base_score == pytest.approx(got[1].base_score) and got[90].score < got[1].score - 3
+    joined = {r.doc_id: r.score for r in context_tree.score_texts(docs, common_words=2, common_steps=5).collect()}
+    assert joined == pytest.approx({k: r.score for k, r in got.items()})
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # These chats are made up for the test.
     calls = spark.createDataFrame(
