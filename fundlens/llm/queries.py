@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import benchmark_leaks, context_tree, licenses, line_quality, mixing, sharding, shingle_join, site_style, warc
-from fundlens.llm.text import words
+from fundlens.llm import (benchmark_leaks, context_tree, licenses, line_quality, merkle_manifest, mixing, quality_model,
+                          ranked_search, sharding, shingle_join, site_style, warc)
+from fundlens.llm.text import CAPITALS, words
 from fundlens.session import apply_required_conf, new_run_dir
 
 SHARDS = 8
+BEST_DOCUMENTS = 50
+GOOD_ENOUGH = 0.3  # chance of being good from which a document counts as good
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +110,25 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a context-tree model, beside that of a word-frequency model."""
     return context_tree.score_texts(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item, by the words they share."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
+                                        BEST_DOCUMENTS)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof against the manifest; a third are checked with their capitals made small, as if tampered with."""
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(tampered, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    leaves, nodes = merkle_manifest.build_manifest(_table(spark, folder, "documents"), text)
+    return merkle_manifest.prove(leaves, nodes).select(
+        "doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, learned from the labelled ones."""
+    scored = quality_model.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))
