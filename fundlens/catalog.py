@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import (
-    components, conversion, feedcheck, funnel, matching, quality, reconcile, segments, totals,
+    balances, breaks, components, conversion, customers, feedcheck, funnel, matching, quality, reconcile, segments, totals,
 )
 from fundlens.session import apply_required_conf, new_run_dir
 from fundlens.sources import feed, responses, tables
@@ -183,6 +183,32 @@ def users_with_real_account(spark: SparkSession, folder: str) -> DataFrame:
     return segments.users_with_real_account(b.users, b.logins)
 
 
+# --- customers -------------------------------------------------------------------
+
+def user_master(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.user_master(_brokerage(spark, folder).users)
+
+
+def user_profile(spark: SparkSession, folder: str) -> DataFrame:
+    b = _brokerage(spark, folder)
+    return customers.user_profile(b.users, b.logins, b.operations, b.orders)
+
+
+def trading_retention(spark: SparkSession, folder: str) -> DataFrame:
+    b = _brokerage(spark, folder)
+    return customers.trading_retention(b.logins, b.orders)
+
+
+def first_trade_curve(spark: SparkSession, folder: str) -> DataFrame:
+    b = _brokerage(spark, folder)
+    return customers.first_trade_curve(b.users, b.logins, b.orders, AS_OF)
+
+
+def deposit_before_trade(spark: SparkSession, folder: str) -> DataFrame:
+    b = _brokerage(spark, folder)
+    return customers.deposit_before_trade(b.logins, b.operations, b.orders)
+
+
 # --- data quality -------------------------------------------------------------
 
 def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -285,6 +311,24 @@ def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feedcheck.feed_file_summary(_banking(spark, folder).feed_lines)
 
 
+def open_breaks_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    b = _banking(spark, folder)
+    return breaks.open_breaks_by_day(b.ledger, b.feed_lines, TOLERANCE_PCT)
+
+
+def account_turnover_check(spark: SparkSession, folder: str) -> DataFrame:
+    return breaks.account_turnover_check(_staged(spark, folder))
+
+
+def explain_unknown_feed_ids(spark: SparkSession, folder: str) -> DataFrame:
+    b = _banking(spark, folder)
+    return breaks.explain_unknown_feed_ids(b.ledger, b.feed_lines, TOLERANCE_PCT)
+
+
+def split_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return breaks.split_payments(_staged(spark, folder), TOLERANCE_PCT)
+
+
 # --- totals ---------------------------------------------------------------------
 
 def client_day_month_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,6 +350,14 @@ def client_account_activity(spark: SparkSession, folder: str) -> DataFrame:
     return totals.client_account_activity(_banking(spark, folder).ledger)
 
 
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return balances.account_statements(_banking(spark, folder).ledger)
+
+
+def client_activity_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return balances.client_activity_shift(_banking(spark, folder).ledger)
+
+
 def heavy_clients(spark: SparkSession, folder: str) -> DataFrame:
     return totals.heavy_clients(_banking(spark, folder).ledger)
 

@@ -144,6 +144,12 @@ def matched_rows(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT,
     return _base_values(_joined(staged, tolerance_pct, base, "left_semi"))
 
 
+def unmatched_rows(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT,
+                   base: int = LEDGER_SOURCE) -> DataFrame:
+    """Base-source rows in no pair, repeats kept."""
+    return _base_values(_joined(staged, tolerance_pct, base, "left_anti"))
+
+
 def pair_amount_gap(staged: DataFrame, base: int = LEDGER_SOURCE) -> DataFrame:
     """Every same-id pair across sources with its relative amount gap (percent of the larger)."""
     s1, s2 = _sides(staged, base, ALL_FIELDS)
@@ -306,7 +312,7 @@ _SAME = ("s1.client_id = s2.client_id AND s1.account_number = s2.account_number
          "AND s1.transaction_date = s2.transaction_date")
 
 
-def _tolerant_sql(p: str) -> str:
+def tolerant_sql(p: str) -> str:
     return (f"({_EXACT} OR ({_SAME} AND abs(s1.amount - s2.amount) * 100 "
             f"<= {p} * greatest(abs(s1.amount), abs(s2.amount))))")
 
@@ -321,7 +327,7 @@ SELECT {_S1} FROM staging s1 JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <
 WHERE s1.adapterid = 1"""
 
 TOLERANT_MATCHES_SQL = f"""WITH {STAGING_CTES}
-SELECT {_S1} FROM staging s1 JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <> 1 AND {_tolerant_sql('10')}
+SELECT {_S1} FROM staging s1 JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <> 1 AND {tolerant_sql('10')}
 WHERE s1.adapterid = 1"""
 
 PAIR_GAPS_SQL = f"""WITH {STAGING_CTES}
@@ -335,7 +341,7 @@ FROM staging s1 JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <> 1 WHERE s1.
 DAILY_MATCH_RATE_SQL = f"""WITH {STAGING_CTES},
 flagged AS (
     SELECT CAST(s1.transaction_date AS DATE) AS txn_date,
-           EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> 1 AND {_tolerant_sql('10')}) AS hit
+           EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> 1 AND {tolerant_sql('10')}) AS hit
     FROM staging s1 WHERE s1.adapterid = 1)
 SELECT txn_date, CAST(count(*) AS BIGINT) AS ledger_rows, CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS matched_rows,
        CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS match_rate
@@ -345,7 +351,7 @@ UNMATCHED_ROWS_SQL = f"""WITH {STAGING_CTES},
 flagged AS (
     SELECT s1.*,
            EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> s1.adapterid
-                   AND {_tolerant_sql('10')}) AS hit,
+                   AND {tolerant_sql('10')}) AS hit,
            (SELECT count(*) FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> s1.adapterid) AS counterparts,
            EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> s1.adapterid AND {_SAME}) AS same_time,
            EXISTS (SELECT 1 FROM staging s2 WHERE s2.id = s1.id AND s2.adapterid <> s1.adapterid
@@ -364,7 +370,7 @@ tolerances AS (SELECT * FROM (VALUES (0), (1), (2), (5), (10), (20)) t(p)),
 pairs AS (
     SELECT t.p, s1.id FROM tolerances t, staging s1
     JOIN staging s2 ON s2.id = s1.id AND s2.adapterid <> 1
-    WHERE s1.adapterid = 1 AND {_tolerant_sql('t.p')})
+    WHERE s1.adapterid = 1 AND {tolerant_sql('t.p')})
 SELECT CAST(t.p AS INTEGER) AS tolerance_pct, CAST(count(x.id) AS BIGINT) AS matched_pairs,
        CAST(count(DISTINCT x.id) AS BIGINT) AS matched_ids
 FROM tolerances t LEFT JOIN pairs x ON x.p = t.p GROUP BY t.p"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fundlens import catalog
-from fundlens.operators import feedcheck, funnel, matching, quality, reconcile, segments, totals
+from fundlens.operators import balances, breaks, customers, feedcheck, funnel, matching, quality, reconcile, segments, totals
 from fundlens.sources import feed, responses
 from fundlens.plans import brokerage_load
 from fundlens.streaming import tables as streams
@@ -39,6 +39,11 @@ CASES = {
     "filter_real_deposits": (catalog.filter_real_deposits, segments.REAL_DEPOSITS_SQL),
     "filter_lookback": (catalog.filter_lookback, segments.LOOKBACK_OPERATIONS_SQL),
     "users_with_real_account": (catalog.users_with_real_account, segments.USERS_WITH_REAL_ACCOUNT_SQL),
+    "user_master": (catalog.user_master, customers.USER_MASTER_SQL),
+    "user_profile": (catalog.user_profile, customers.USER_PROFILE_SQL),
+    "trading_retention": (catalog.trading_retention, customers.TRADING_RETENTION_SQL),
+    "first_trade_curve": (catalog.first_trade_curve, customers.FIRST_TRADE_CURVE_SQL),
+    "deposit_before_trade": (catalog.deposit_before_trade, customers.DEPOSIT_BEFORE_TRADE_SQL),
     "constraint_audit": (catalog.constraint_audit, quality.CONSTRAINT_AUDIT_SQL),
     "check_primary_keys": (catalog.check_primary_keys, quality.PRIMARY_KEY_PROBLEMS_SQL),
     "check_foreign_keys": (catalog.check_foreign_keys, quality.ORPHAN_KEYS_SQL),
@@ -56,6 +61,13 @@ CASES = {
     "duplicate_transaction_ids": (catalog.duplicate_transaction_ids, reconcile.DUPLICATE_IDS_SQL),
     "late_feed_lines": (catalog.late_feed_lines, feedcheck.LATE_LINES_SQL),
     "feed_file_summary": (catalog.feed_file_summary, feedcheck.FILE_SUMMARY_SQL),
+    "open_breaks_by_day": (catalog.open_breaks_by_day, breaks.OPEN_BREAKS_SQL),
+    "account_turnover_check": (catalog.account_turnover_check, breaks.ACCOUNT_TURNOVER_SQL),
+    "explain_unknown_feed_ids": (catalog.explain_unknown_feed_ids, breaks.UNKNOWN_FEED_IDS_SQL),
+    "split_payments": (lambda spark, folder: catalog.split_payments(spark, folder).drop("ledger_ids"),
+                       breaks.SPLIT_PAYMENTS_SQL),
+    "account_statements": (catalog.account_statements, balances.ACCOUNT_STATEMENTS_SQL),
+    "client_activity_shift": (catalog.client_activity_shift, balances.CLIENT_ACTIVITY_SHIFT_SQL),
     "client_day_month_totals": (catalog.client_day_month_totals, totals.CLIENT_DAY_MONTH_TOTALS_SQL),
     "totals_responses_flatten": (catalog.totals_responses_flatten, responses.RESPONSE_ITEMS_SQL),
     "client_daily_totals": (catalog.client_daily_totals, totals.CLIENT_DAILY_TOTALS_SQL),
