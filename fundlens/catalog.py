@@ -342,6 +342,18 @@ def totals_responses_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return responses.flatten_items(stored)
 
 
+def rejected_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.plans import rejected_inputs as job
+    b = _banking(spark, folder)
+    return job.rejected_inputs(b.ledger, b.feed_lines, tables.read_table(spark, folder, "totals_responses"),
+                               f"{new_run_dir(spark, 'rejected_inputs')}/quarantine")
+
+
+def totals_service_check(spark: SparkSession, folder: str) -> DataFrame:
+    items = responses.flatten_items(tables.read_table(spark, folder, "totals_responses"))
+    return totals.served_totals_check(items, client_day_month_totals(spark, folder))
+
+
 def client_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return totals.client_daily_totals(_banking(spark, folder).ledger)
 
@@ -401,6 +413,27 @@ def reconcile_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return publish(spark, matches, f"{run}/target")
 
 
+def reconcile_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.plans.reconcile_job import reconcile_with_report
+    b = _banking(spark, folder)
+    return reconcile_with_report(spark, b.ledger, b.feed_lines, new_run_dir(spark, "reconcile_run_report"), TOLERANCE_PCT)
+
+
+def depositors_last_30_days(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.plans import depositor_summaries as summaries
+    b = _brokerage(spark, folder)
+    root = f"{new_run_dir(spark, 'depositors_last_30_days')}/daily"
+    summaries.store_daily_depositors(b.users, b.logins, b.operations, root)
+    return summaries.depositors_up_to_each_day(summaries.read_daily_depositors(spark, root), 30)
+
+
+def operations_repair(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.plans.operations_repair import repair_operations
+    b = _brokerage(spark, folder)
+    run = new_run_dir(spark, "operations_repair")
+    return repair_operations(spark, b.operations, b.logins, f"{run}/valid", f"{run}/quarantine")
+
+
 def brokerage_load_validate(spark: SparkSession, folder: str) -> DataFrame:
     from fundlens.plans.brokerage_load import load_and_validate
     apply_required_conf(spark)
@@ -472,6 +505,15 @@ def stream_deposit_threshold_watch(spark: SparkSession, folder: str) -> DataFram
     return st.read_threshold_watch(spark, f"{run}/state", THRESHOLD)
 
 
+def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.streaming import sessions
+    b = _brokerage(spark, folder)
+    run = new_run_dir(spark, "trading_sessions")
+    _finish(sessions.track_trading_sessions(spark, tables.table_path(folder, "tb_orders"), b.logins,
+                                            f"{run}/sessions", f"{run}/checkpoint"))
+    return sessions.read_trading_sessions(spark, f"{run}/sessions")
+
+
 def stream_client_day_month_totals(spark: SparkSession, folder: str) -> DataFrame:
     from fundlens.streaming import tables as st
     run = new_run_dir(spark, "stream_client_day_month_totals")

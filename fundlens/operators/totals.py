@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.sources import responses
+
 
 def client_day_month_totals(transactions: DataFrame) -> DataFrame:
     """Sum of amounts per client, day of month and month; the year is not a key.
@@ -74,6 +76,22 @@ def heavy_clients(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
             .filter(F.col("share_estimate") >= min_share))
 
 
+def served_totals_check(items: DataFrame, computed: DataFrame) -> DataFrame:
+    """Totals last returned by the service (``items`` of its responses) beside freshly ``computed`` ones.
+
+    Of several items for one client, day and month, the one fetched last counts.
+    """
+    padded = lambda name: F.when(F.length(name) == 1, F.concat(F.lit("0"), name)).otherwise(F.col(name)).alias(name)
+    served = (items.dropna(subset=["client_id", "dtd", "dtm", "total_amount"])
+              .select("client_id", padded("dtd"), padded("dtm"),
+                      F.struct("fetched_at", "response_id", "item_no", "total_amount").alias("item"))
+              .groupBy("client_id", "dtd", "dtm").agg(F.max("item").alias("item")))
+    return (served.join(computed.withColumnRenamed("total_amount", "computed_total"), ["client_id", "dtd", "dtm"], "left")
+            .select("client_id", "dtd", "dtm", F.col("item.fetched_at").alias("served_at"),
+                    F.col("item.total_amount").alias("served_total"), "computed_total",
+                    (F.col("item.total_amount") - F.col("computed_total")).cast("decimal(28,4)").alias("difference")))
+
+
 # --- What the operators return, as DuckDB SQL -----------------------------------------------------
 
 def _staging_ctes() -> str:
@@ -102,3 +120,16 @@ FROM bank_transactions WHERE account_number IS NOT NULL GROUP BY client_id, acco
 HEAVY_CLIENTS_SQL = """WITH per_client AS (SELECT client_id, count(*) AS n FROM bank_transactions GROUP BY client_id)
 SELECT client_id, CAST(n AS DOUBLE) / (SELECT sum(n) FROM per_client) AS share_estimate
 FROM per_client WHERE CAST(n AS DOUBLE) / (SELECT sum(n) FROM per_client) >= 0.01"""
+
+SERVED_TOTALS_CHECK_SQL = f"""WITH served AS (
+    SELECT client_id, CASE WHEN len(dtd) = 1 THEN '0' || dtd ELSE dtd END AS dtd,
+           CASE WHEN len(dtm) = 1 THEN '0' || dtm ELSE dtm END AS dtm, fetched_at, response_id, item_no, total_amount
+    FROM ({responses.RESPONSE_ITEMS_SQL}) i
+    WHERE client_id IS NOT NULL AND dtd IS NOT NULL AND dtm IS NOT NULL AND total_amount IS NOT NULL),
+latest AS (
+    SELECT * FROM served QUALIFY row_number() OVER (
+        PARTITION BY client_id, dtd, dtm ORDER BY fetched_at DESC, response_id DESC, item_no DESC) = 1)
+SELECT l.client_id, l.dtd, l.dtm, l.fetched_at AS served_at, l.total_amount AS served_total,
+       c.total_amount AS computed_total, l.total_amount - c.total_amount AS difference
+FROM latest l LEFT JOIN ({CLIENT_DAY_MONTH_TOTALS_SQL}) c
+ON c.client_id = l.client_id AND c.dtd = l.dtd AND c.dtm = l.dtm"""

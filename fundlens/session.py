@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every session needs for correct results: timestamps carry no zone,
-# and the date helpers must not shift them.
+# and the date helpers must not shift them; JSON that names a key twice is valid.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings for a large cluster (hundreds of executors, tens of terabytes).

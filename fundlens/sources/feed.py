@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 HEADER = "id,client_id,account_number,transaction_date,amount"
 FIELDS = 5
 # Digits with an optional sign and at most four decimals.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+([.][0-9]{0,4})?|[.][0-9]{1,4})$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+([.][0-9]{0,4})?|[.][0-9]{1,4})\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DATE_PATTERN = "yyyy-M-d"
 DATE_DIGITS = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"

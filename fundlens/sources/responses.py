@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    # The parser stops at the end of the first value; as part of an array, anything after it is an error.
-    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    single = F.try_variant_get(whole, "$[1]", "variant").isNull()
-    return (responses.withColumn("_b", F.when(single, F.try_variant_get(whole, "$[0]", "variant")))
+    # The parser stops at the end of the first value.  Text after it may close an array or an object around
+    # the body, but not both, and a second element shows in the array.
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}")))
+    whole = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return (responses.withColumn("_b", F.when(whole, F.try_variant_get(listed, "$[0]", "variant")))
             .withColumn("_items", F.try_variant_get("_b", "$.items", "array<variant>")))
 
 
@@ -36,21 +38,22 @@ def flatten_items(responses: DataFrame) -> DataFrame:
     def text(name: str) -> Column:
         return F.try_variant_get("item", f"$.{name}", "string")
 
-    kind = F.schema_of_variant(F.try_variant_get("item", "$.client_id", "variant"))
-    # Numbers may be signed; text must be digits only.
-    usable = (kind == "BIGINT") | ((kind == "STRING") & text("client_id").rlike(r"^[0-9]+\z"))
+    is_text = F.schema_of_variant(F.try_variant_get("item", "$.client_id", "variant")) == "STRING"
+    # Numbers may be signed and written like 12.0; text must be digits only.
+    number = text("client_id").try_cast("decimal(38,15)")
+    usable = F.when(is_text, text("client_id").rlike(r"^[0-9]+\z")).otherwise(number == F.floor(number))
     return exploded.select(
         "response_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("item_no"),
-        F.when(usable, text("client_id").try_cast("bigint")).alias("client_id"),
+        F.when(usable, number.try_cast("bigint")).alias("client_id"),
         text("dtd").alias("dtd"), text("dtm").alias("dtm"),
         text("total_amount").try_cast("decimal(28,4)").alias("total_amount"))
 
 
-def unusable_responses(responses: DataFrame) -> DataFrame:
-    """Responses that give no items: ``response_id, http_status, reason``."""
+def unusable_responses(responses: DataFrame, *more: str) -> DataFrame:
+    """Responses that give no items: ``response_id, http_status, reason``, and ``more`` of their columns."""
     return (_parsed(responses).withColumn("reason", _reason())
             .filter(F.col("reason").isNotNull())
-            .select("response_id", "http_status", "reason"))
+            .select("response_id", "http_status", "reason", *more))
 
 
 # --- What the operators return, as DuckDB SQL -----------------------------------------------------
@@ -68,7 +71,9 @@ items AS (
 SELECT response_id, fetched_at, CAST(item_no AS INTEGER) AS item_no,
        CASE WHEN json_type(item, '$.client_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(item, '$.client_id') AS BIGINT)
             WHEN json_type(item, '$.client_id') = 'VARCHAR' AND regexp_full_match(json_extract_string(item, '$.client_id'), '[0-9]+')
-            THEN CAST(json_extract_string(item, '$.client_id') AS BIGINT) END AS client_id,
+            THEN CAST(json_extract_string(item, '$.client_id') AS BIGINT)
+            WHEN json_type(item, '$.client_id') = 'DOUBLE' AND CAST(json_extract(item, '$.client_id') AS DOUBLE) % 1 = 0
+            THEN CAST(json_extract(item, '$.client_id') AS BIGINT) END AS client_id,
        json_extract_string(item, '$.dtd') AS dtd, json_extract_string(item, '$.dtm') AS dtm,
        TRY_CAST(json_extract_string(item, '$.total_amount') AS DECIMAL(28,4)) AS total_amount
 FROM items"""

@@ -36,7 +36,7 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(storage.stream_path(path))
 
 
-def _run(stream: DataFrame, checkpoint: str, sink, mode: str = "append", available_now: bool = True,
+def run_stream(stream: DataFrame, checkpoint: str, sink, mode: str = "append", available_now: bool = True,
          query_name: str | None = None):
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if query_name:
@@ -76,7 +76,7 @@ def ingest_operations(spark: SparkSession, source_path: str, logins: DataFrame,
         storage.write_batch(checked.filter(F.size("rules") == 0).select(*cols), valid_path, batch_id)
         storage.write_batch(checked.filter(F.size("rules") > 0).select(*cols, "rules"), quarantine_path, batch_id)
 
-    return _run(stream, checkpoint, sink)
+    return run_stream(stream, checkpoint, sink)
 
 
 def read_valid_operations(spark: SparkSession, valid_path: str) -> DataFrame:
@@ -101,7 +101,7 @@ def track_first_deposits(spark: SparkSession, source_path: str, logins: DataFram
     firsts = (A.deposits(stream).filter(F.col("operation_date").isNotNull())
               .join(real, "login")
               .groupBy("user_uid").agg(F.min("operation_date").alias("first_deposit_at")))
-    return _run(firsts, checkpoint, lambda b, i: storage.write_batch_compacting(
+    return run_stream(firsts, checkpoint, lambda b, i: storage.write_batch_compacting(
         b, out_path, i, _first_deposit_state, compact_every), mode="update")
 
 
@@ -130,7 +130,7 @@ def track_hourly_trades(spark: SparkSession, source_path: str, out_path: str, ch
     counts = (stream.filter(F.col("order_close_date").isNotNull())
               .groupBy("login", hour_of("order_close_date").alias("hour"))
               .agg(F.count(F.lit(1)).alias("trades")))
-    return _run(counts, checkpoint, lambda b, i: storage.write_batch_compacting(
+    return run_stream(counts, checkpoint, lambda b, i: storage.write_batch_compacting(
         b, out_path, i, _hourly_state, compact_every), mode="update")
 
 
@@ -161,7 +161,7 @@ def watch_deposit_threshold(spark: SparkSession, source_path: str, logins: DataF
                 .join(real, "login")
                 .groupBy("user_uid")
                 .agg(F.count(F.lit(1)).alias("deposits"), F.sum("amount").alias("deposit_sum")))
-    return _run(per_user, checkpoint, lambda b, i: storage.write_batch_compacting(
+    return run_stream(per_user, checkpoint, lambda b, i: storage.write_batch_compacting(
         b, out_path, i, _threshold_state, compact_every), mode="update")
 
 
@@ -193,7 +193,7 @@ def track_day_month_totals(spark: SparkSession, staging_path: str, out_path: str
                            F.date_format("transaction_date", "dd").alias("dtd"),
                            F.date_format("transaction_date", "MM").alias("dtm"))
             .agg(F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("rows")))
-    return _run(sums, checkpoint, lambda b, i: storage.write_batch_compacting(
+    return run_stream(sums, checkpoint, lambda b, i: storage.write_batch_compacting(
         b, out_path, i, _totals_state, compact_every), mode="update")
 
 

@@ -7,7 +7,8 @@ import pytest
 from fundlens import catalog
 from fundlens.operators import balances, breaks, customers, feedcheck, funnel, matching, quality, reconcile, segments, totals
 from fundlens.sources import feed, responses
-from fundlens.plans import brokerage_load
+from fundlens.plans import brokerage_load, operations_repair, reconcile_job, rejected_inputs
+from fundlens.streaming import sessions
 from fundlens.streaming import tables as streams
 
 from .compare import assert_same
@@ -78,6 +79,11 @@ CASES = {
     "feed_delivery_lag_by_day": (catalog.feed_delivery_lag_by_day, feedcheck.DELIVERY_LAG_SQL),
     "reconcile_fuzzy_date_text": (catalog.reconcile_fuzzy_date_text, matching.FUZZY_PAIRS_SQL),
     "fuzzy_tolerance_sweep": (catalog.fuzzy_tolerance_sweep, matching.FUZZY_TOLERANCE_SWEEP_SQL),
+    "rejected_inputs": (catalog.rejected_inputs, rejected_inputs.REJECTED_INPUTS_SQL),
+    "totals_service_check": (catalog.totals_service_check, totals.SERVED_TOTALS_CHECK_SQL),
+    "reconcile_run_report": (catalog.reconcile_run_report, reconcile_job.RUN_REPORT_SQL),
+    "operations_repair": (catalog.operations_repair, operations_repair.REPAIRED_OPERATIONS_SQL),
+    "trading_sessions": (catalog.trading_sessions, sessions.TRADING_SESSIONS_SQL),
     "totals_refresh": (catalog.totals_refresh, totals.CLIENT_DAY_MONTH_TOTALS_SQL),
     "stream_operations_ingest": (catalog.stream_operations_ingest, streams.VALID_OPERATIONS_SQL),
     "stream_first_deposit": (catalog.stream_first_deposit, streams.FIRST_DEPOSITS_SQL),
