@@ -9,11 +9,14 @@ threshold of 1000 and a 10% reconciliation tolerance.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import (
-    balances, breaks, components, conversion, customers, feedcheck, funnel, matching, quality, reconcile, segments, totals,
+    balances, breaks, components, conversion, customers, feedcheck, funnel, matching, quality, reconcile, segments, settlement,
+    totals,
 )
 from fundlens.session import apply_required_conf, new_run_dir
 from fundlens.sources import feed, responses, tables
@@ -329,6 +332,13 @@ def split_payments(spark: SparkSession, folder: str) -> DataFrame:
     return breaks.split_payments(_staged(spark, folder), TOLERANCE_PCT)
 
 
+def reconcile_settle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged row settled once; the result is written as table ``settled`` of the work folder."""
+    path = f"{new_run_dir(spark, 'reconcile_settle')}/settled"
+    settlement.settle(_staged(spark, folder), TOLERANCE_PCT).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- totals ---------------------------------------------------------------------
 
 def client_day_month_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -514,6 +524,15 @@ def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.read_trading_sessions(spark, f"{run}/sessions")
 
 
+def stalled_users(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.streaming import stalls
+    b = _brokerage(spark, folder)
+    run = new_run_dir(spark, "stalled_users")
+    _finish(stalls.watch_stalls(spark, tables.table_path(folder, "tb_operations"), tables.table_path(folder, "tb_orders"),
+                                b.users, b.logins, f"{run}/stalls", f"{run}/checkpoint", dt.datetime.fromisoformat(AS_OF)))
+    return stalls.read_stalls(spark, f"{run}/stalls")
+
+
 def stream_client_day_month_totals(spark: SparkSession, folder: str) -> DataFrame:
     from fundlens.streaming import tables as st
     run = new_run_dir(spark, "stream_client_day_month_totals")

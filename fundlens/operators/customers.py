@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fundlens.functions.timefmt import month_start, seconds_between, ts_literal
 from fundlens.operators import accounts as A
@@ -20,7 +21,7 @@ from fundlens.operators import accounts as A
 DAY_SECONDS = 86400
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def clean_name(names: pd.Series) -> pd.Series:
     """Names in Unicode normal form C and lower case, with single spaces inside and none outside; null if blank."""
     return names.map(lambda name: " ".join(unicodedata.normalize("NFC", name).lower().split()) or None,

@@ -148,7 +148,7 @@ def candidate_edges(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) -> D
             .withColumn("rank", F.struct("tier", "gap", "v1", "v2")))
 
 
-def _assignment_rounds(edges: DataFrame) -> list[DataFrame]:
+def assignment_rounds(edges: DataFrame) -> list[DataFrame]:
     """Accepted ``(v1, v2, k)`` per round, until no candidate is left."""
     spark = edges.sparkSession
     work_root(spark)
@@ -186,7 +186,7 @@ def assign_one_to_one(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) ->
     """
     work_root(staged.sparkSession)
     edges = candidate_edges(staged, tolerance_pct).checkpoint()
-    rounds = _assignment_rounds(edges)
+    rounds = assignment_rounds(edges)
     out_cols = ["id",
                 *[F.col(f"{c}_1").alias(f"ledger_{c}") for c in FIELDS],
                 *[F.col(f"{c}_2").alias(f"feed_{c}") for c in FIELDS],

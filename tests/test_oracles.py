@@ -8,7 +8,7 @@ from fundlens import catalog
 from fundlens.operators import balances, breaks, customers, feedcheck, funnel, matching, quality, reconcile, segments, totals
 from fundlens.sources import feed, responses
 from fundlens.plans import brokerage_load, operations_repair, reconcile_job, rejected_inputs
-from fundlens.streaming import sessions
+from fundlens.streaming import sessions, stalls
 from fundlens.streaming import tables as streams
 
 from .compare import assert_same
@@ -84,6 +84,7 @@ CASES = {
     "reconcile_run_report": (catalog.reconcile_run_report, reconcile_job.RUN_REPORT_SQL),
     "operations_repair": (catalog.operations_repair, operations_repair.REPAIRED_OPERATIONS_SQL),
     "trading_sessions": (catalog.trading_sessions, sessions.TRADING_SESSIONS_SQL),
+    "stalled_users": (catalog.stalled_users, stalls.STALLED_USERS_SQL),
     "totals_refresh": (catalog.totals_refresh, totals.CLIENT_DAY_MONTH_TOTALS_SQL),
     "stream_operations_ingest": (catalog.stream_operations_ingest, streams.VALID_OPERATIONS_SQL),
     "stream_first_deposit": (catalog.stream_first_deposit, streams.FIRST_DEPOSITS_SQL),
