@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +59,6 @@ def test_similar_documents_match_brute_force(docs):
 
 
 def test_count_tree_finds_every_point_within_the_bound():
-    import numpy as np
     rng = np.random.default_rng(1)
     points = rng.integers(0, 4, (300, 32)).astype(np.uint16)
     sizes = points.sum(1).astype(np.int64)
@@ -210,9 +212,66 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     assert len(got) == 41 and {r.n_tokens for r in got} == {9, 1}
     assert all(r.score < 0 and r.bits_per_byte < 2 for r in got if r.n_tokens == 9)
     # All 256 bytes after one context have a total chance of one.
-    steps = [(" t" + chr(b), 5 if chr(b) == "h" else 0) for b in range(256)]
-    scores = context_tree.step_scores(spark.createDataFrame(steps, "step string, trained long")).collect()
-    assert len(scores) == 256 and abs(sum(10 ** r.score for r in scores) - 1) < 1e-9
+    step = lambda context, b: int.from_bytes(context + bytes([b]), "big")
+    steps = [(step(context, b), 5 if b == 104 else 0, 1) for context in (b"\n\n\n t", b"abcde") for b in range(256)]
+    scores = context_tree.step_scores(spark.createDataFrame(steps, "step long, trained long, seen long")).collect()
+    assert len(scores) == 512 and abs(sum(10 ** r.score for r in scores) - 2) < 1e-9
+
+
+def _tree_score(training, text):
+    """The context tree as plain recursion over the decisions of each byte."""
+    counts = defaultdict(lambda: [0, 0])
+
+    def decisions(spelled):
+        for at in range(5, len(spelled)):
+            for k in range(8):
+                yield spelled[at - 5:at], (k, spelled[at] >> 8 - k), spelled[at] >> 7 - k & 1
+
+    for spelled in training:
+        for context, decision, bit in decisions(spelled):
+            for depth in range(6):
+                counts[context[5 - depth:], decision][bit] += 1
+    children = defaultdict(set)
+    for context, decision in list(counts):
+        if context:
+            children[context[1:], decision].add(context)
+
+    def own(node):
+        zeros, ones = counts[node]
+        return math.lgamma(zeros + .5) + math.lgamma(ones + .5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def code(node):
+        below = [code((child, node[1])) for child in sorted(children.get(node, ()))]
+        return own(node) if not below else np.logaddexp(own(node), sum(below)) - math.log(2)
+
+    def chance(context, decision, depth=0):
+        """Chance of a one, from contexts of ``depth`` bytes on."""
+        node = context[5 - depth:], decision
+        if node not in counts:
+            return None
+        estimate = (counts[node][1] + .5) / (sum(counts[node]) + 1)
+        longer = chance(context, decision, depth + 1) if depth < 5 else None
+        weight = math.exp(own(node) - code(node)) / 2
+        return estimate if longer is None else weight * estimate + (1 - weight) * longer
+
+    total = 0.0
+    for context, decision, bit in decisions(text):
+        one = chance(context, decision)
+        one = .5 if one is None else one
+        total += math.log10(one if bit else 1 - one)
+    return total
+
+
+def test_context_tree_equals_plain_recursion(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["Tea", "the", "ten", "été", "a", "an"]) for _ in range(rng.randint(0, 9))) for _ in range(40)]
+    rows = [(k, text, "s", None) for k, text in enumerate(texts)] + [(50, None, "s", None), (51, "xyz \x1c q", "s", None)]
+    spelled = {k: context_tree.spell(context_tree.word_list(text)) for k, text, _, _ in rows}
+    training = [s for k, s in spelled.items() if not context_tree.is_held_out(k)]
+    for common in (0, 10**6):
+        got = context_tree.score_texts(spark.createDataFrame(rows, DOCS), common_words=common, common_steps=common).collect()
+        assert {r.doc_id: r.score for r in got} == pytest.approx({k: _tree_score(training, s) for k, s in spelled.items()})
 
 
 def test_context_tree_sees_the_order_of_words(spark):
