@@ -111,10 +111,11 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``most_repeated_percent`` of them in repeated windows.  ``kept``: not
     failed, and at least ``least_left`` of the text stands in lines within the
     limit.  ``without_lines`` takes the removed lines out of the texts.
+    Rows that repeat an id are judged each; an empty table gives no rows.
     """
     narrow = docs.select(F.col(id_col), F.col(text_col), F.col(host_col))
     lined = store(text_measures(line_table(narrow, text_col, host_col), text_col).drop(text_col, host_col)
-                  .withColumn("_key", F.xxhash64(id_col)), "line_quality")
+                  .withColumn("_key", F.monotonically_increasing_id()), "line_quality")
     removed = (lined.select("_key", F.explode("lines").alias("x")).select("_key", "x.line", "x.chars")
                .join(frequent_lines(lined, max_documents), "line")
                .groupBy("_key").agg(F.collect_set("line").alias("removed_lines"), F.sum("chars").alias("_removed")))

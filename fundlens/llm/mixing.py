@@ -103,7 +103,7 @@ def _fill(group: pd.DataFrame) -> pd.DataFrame:
         if 0 < size <= left:
             taken.append(key)
             left -= int(size)
-    return pd.DataFrame({"__mix_random": taken, "__mix_filled": 1})
+    return pd.DataFrame({"__mix_pattern": group["__mix_pattern"].iloc[0], "__mix_random": taken, "__mix_filled": 1})
 
 
 def source_totals(docs: DataFrame, size_col: str, sources_col: str) -> dict[tuple, int]:
@@ -116,12 +116,14 @@ def source_totals(docs: DataFrame, size_col: str, sources_col: str) -> dict[tupl
 
 
 def mix_sources(docs: DataFrame, totals: dict[tuple, int], targets: dict, size_col: str, sources_col: str,
-                id_col: str = "doc_id", repeats: int = 3, seed: int = 0, block_rows: int = 5_000) -> DataFrame:
-    """``docs`` with ``copies``: how often the mix takes each document (0 to ``repeats``).
+                id_col: str = "doc_id", repeats: int = 3, seed: int = 0, block_rows: int = 5_000,
+                copies_col: str = "copies") -> DataFrame:
+    """``docs`` with ``copies_col``: how often the mix takes each document (0 to ``repeats``).
 
     ``totals`` come from ``source_totals``; ``targets`` give words per source.
     Null sizes count as 0.  Documents without a source are not taken.  Rows
-    that share an id are taken together.  A column named ``copies`` is replaced.
+    that share an id and their sources are taken together.  A column named like ``copies_col`` is replaced.
+    An empty table gives no rows.
     """
     spark = docs.sparkSession
     patterns = sorted(totals.items(), key=str)
@@ -150,8 +152,9 @@ def mix_sources(docs: DataFrame, totals: dict[tuple, int], targets: dict, size_c
     placed = keyed.join(F.broadcast(cut), "__mix_pattern", "left")
     filled = (placed.filter(F.col("__mix_block") == F.col("__mix_cut"))
               .groupBy("__mix_pattern", "__mix_random", "__mix_left").agg(F.sum("__mix_size").alias("__mix_size"))
-              .groupBy("__mix_pattern").applyInPandas(_fill, "__mix_random long, __mix_filled int"))
+              .groupBy("__mix_pattern").applyInPandas(
+                  _fill, "__mix_pattern string, __mix_random long, __mix_filled int"))
     extra = F.when(F.col("__mix_block") < F.col("__mix_cut"), 1).otherwise(F.coalesce("__mix_filled", F.lit(0)))
-    return (placed.join(filled, "__mix_random", "left")
-            .select(*[c for c in docs.columns if c != "copies"],
-                    F.least(F.coalesce("__mix_rounds", F.lit(0)) + extra, F.lit(repeats)).cast("int").alias("copies")))
+    return (placed.join(filled, ["__mix_pattern", "__mix_random"], "left")
+            .select(*[c for c in docs.columns if c != copies_col],
+                    F.least(F.coalesce("__mix_rounds", F.lit(0)) + extra, F.lit(repeats)).cast("int").alias(copies_col)))

@@ -14,6 +14,7 @@ from fundlens.llm import (benchmark_leaks, context_tree, licenses, line_quality,
                           ranked_search, sharding, shingle_join, site_style, warc)
 from fundlens.llm.text import CAPITALS, words
 from fundlens.session import apply_required_conf, new_run_dir
+from fundlens.sources.storage import store
 
 SHARDS = 8
 BEST_DOCUMENTS = 50
@@ -40,19 +41,25 @@ def rotating_weights(sources: list) -> dict:
     return {s: 1 + k % 3 for k, s in enumerate(ordered)}
 
 
-def mixed_documents(docs: DataFrame) -> tuple[DataFrame, dict, dict]:
-    """Documents with ``size`` (words) and ``copies``, and each source's size and target in words."""
-    sized = docs.withColumns({"__mixed_words": F.size(words(F.col("text"))).cast("long"), "__mixed_sources": F.array("source")})
+def with_sizes(docs: DataFrame) -> DataFrame:
+    """``docs`` with what the mix looks at: the number of words and the sources of each."""
+    return docs.withColumns({"__mixed_words": F.size(words(F.col("text"))).cast("long"), "__mixed_sources": F.array("source")})
+
+
+def mixed_documents(sized: DataFrame, copies_col: str = "copies") -> tuple[DataFrame, dict, dict]:
+    """Documents of ``with_sizes`` with the copies that the mix takes, and each source's size and target in words."""
     totals = mixing.source_totals(sized, "__mixed_words", "__mixed_sources")
     sizes = {members[0]: size for members, size in totals.items()}
     targets = mixing.share_out(sizes, rotating_weights(list(sizes)))
-    return mixing.mix_sources(sized, totals, targets, "__mixed_words", "__mixed_sources"), sizes, targets
+    return (mixing.mix_sources(sized, totals, targets, "__mixed_words", "__mixed_sources", copies_col=copies_col),
+            sizes, targets)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with weights 1, 2, 3 over the sources takes."""
     docs = _table(spark, folder, "documents")
-    mixed, sizes, targets = mixed_documents(docs)
+    # Stored without the texts, so that they are split into words once.
+    mixed, sizes, targets = mixed_documents(store(with_sizes(docs.select("doc_id", "source", "text")).drop("text"), "sizes"))
     shares = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes],
                                    "__mixed_source string, source_size long, target double")
     return (mixed.join(shares, mixed["source"].eqNullSafe(shares["__mixed_source"]))

@@ -12,10 +12,14 @@ of a host gives its style tree.  Every node of it gets an importance:
 Branches below the least importance are taken out of every page.  Equal pages
 count once, and a node that fewer than ``least_pages`` pages have is judged by
 its presentation alone.  So is all that stands in an article or main element:
-headings that come back on many pages are part of the text there.  Nothing else
-is dropped or cut.
-
-Pages without html or host give an empty text or form a host of their own.
+headings that come back on many pages are part of the text there, and so are
+headings, paragraphs and table cells whose class or id happens to name a menu or
+the like.  Nothing else is dropped or cut.
+
+Defined cases: pages without html give an empty text, and those without a host
+form a host of their own; repeated pages count once for the tree and give a row
+each; very long pages, also of tags that are never closed, take time in
+proportion to their size; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -25,17 +29,19 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.text import store
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>""", re.S)
+# A tag left open ends where the next one starts, so no part of a page is read twice.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*+"|'[^']*+')*+)>""", re.S)
 LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements whose content is not markup.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"}
-RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>", re.I) for tag in RAW}
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^<>]*+>", re.I) for tag in RAW}
 # Elements that end the paragraph before them and form blocks.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "button", "caption", "dd", "details", "dialog", "div", "dl",
@@ -52,31 +58,54 @@ SIDE_WORDS = {
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "replies",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Elements that hold a piece of text; within an article their class or id does not say what part they play.
+PIECES = {"blockquote", "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "td", "th", "tr"}
 # Elements that an element of the same kind closes when it is left open.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
-def _node(tag: str, attributes: str) -> tuple[str, bool]:
-    """The node's name in the style tree, and whether it plays a part beside the main text."""
-    labels = " ".join("".join(m) for m in LABEL.findall(attributes)).lower() if attributes else ""
-    side = tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels))
-    return (f"{tag}.{'.'.join(labels.split())}" if labels else tag), side
+class OpenNodes:
+    """The elements open at one place of a page.  Opening and closing take the same time at any depth."""
+
+    def __init__(self):
+        # Tag, number of the path, whether within an article, and whether beside the main text.
+        self.nodes: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.places: dict[str, list[int]] = {}
+
+    def open(self, tag: str, attributes: str) -> None:
+        labels = " ".join("".join(m) for m in LABEL.findall(attributes)).lower() if attributes else ""
+        _, above, within, beside = self.nodes[-1]
+        # An article within an element that was never closed is still the article.
+        if tag in ("article", "main") and not within:
+            within, beside = True, False
+        named = not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels)) and not (within and tag in PIECES)
+        path = xxhash.xxh64_intdigest(f"{tag}.{labels}", seed=above)
+        self.places.setdefault(tag, []).append(len(self.nodes))
+        self.nodes.append((tag, path, within, beside or named or tag in SIDE_TAGS))
+
+    def close_last(self) -> None:
+        self.places[self.nodes.pop()[0]].pop()
+
+    def close(self, tag: str) -> None:
+        """Closes the last element of this kind and all within it."""
+        if self.places.get(tag):
+            place = self.places[tag][-1]
+            while len(self.nodes) > place:
+                self.close_last()
 
 
-def text_blocks(page: str | None) -> list[tuple[str | None, bool, str]]:
+def text_blocks(page: str | None) -> list[tuple[int | None, bool, str]]:
     """``(path, beside the main text, text)`` of every block with text, in page order; no path within an article."""
-    page = page or ""
-    open_nodes: list[tuple[str, str, bool]] = []
-    blocks, parts, at = [], [], 0
+    page, at = page or "", 0
+    open_nodes, blocks, parts = OpenNodes(), [], []
 
     def close_block() -> None:
         text = " ".join(entities.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            # An article within an element that was never closed is still the article.
-            first = max((k for k, n in enumerate(open_nodes) if n[0] in ("article", "main")), default=None)
-            path = "/".join(n[1] for n in open_nodes) if first is None else None
-            blocks.append((path, any(n[2] for n in open_nodes[first or 0:]), text))
+            _, path, within, beside = open_nodes.nodes[-1]
+            # As a signed number, which is what a column holds.
+            blocks.append((None if within else path - (path >> 63 << 64), beside, text))
 
     while token := TOKEN.search(page, at):
         closing, tag = token[1], (token[2] or "").lower()
@@ -91,19 +120,18 @@ def text_blocks(page: str | None) -> list[tuple[str | None, bool, str]]:
         elif tag in BLOCKS:
             close_block()
             if closing:
-                same = max((k for k, n in enumerate(open_nodes) if n[0] == tag), default=None)
-                if same is not None:
-                    del open_nodes[same:]
+                open_nodes.close(tag)
             elif tag != "hr":
-                if open_nodes and (open_nodes[-1][0] == tag in SELF_CLOSING or open_nodes[-1][0] == "p"):
-                    open_nodes.pop()
-                open_nodes.append((tag, *_node(tag, token[3])))
+                last = open_nodes.nodes[-1][0]
+                if last == "p" or (last == tag and tag in SELF_CLOSING):
+                    open_nodes.close_last()
+                open_nodes.open(tag, token[3])
     parts.append(page[at:])
     close_block()
     return blocks
 
 
-BLOCK_TABLE = "page_hash long, host string, blocks array<struct<path:string,side:boolean,text:string>>"
+BLOCK_TABLE = "page_hash long, host string, blocks array<struct<path:long,side:boolean,text:string>>"
 
 
 def page_blocks(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

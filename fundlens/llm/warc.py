@@ -12,7 +12,11 @@ writer ends each row with a separator; here it is an empty skippable frame,
 which readers of the format pass over.
 
 The dictionary is trained on a bounded sample (``sample_records`` records, the
-first ``SAMPLE_BYTES`` of each).  Null payloads are empty payloads.
+first ``SAMPLE_BYTES`` of each).
+
+Defined cases: null payloads are empty payloads; rows that repeat both id and
+payload are all responses; very long payloads are stored whole, and one task
+holds one of them at a time beside its batch; an empty table gives no records.
 """
 
 from __future__ import annotations
@@ -99,6 +103,20 @@ def read_frames(archive: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def sample_payloads(pages: DataFrame, id_col: str, uri_col: str, payload_col: str, records: int) -> list[tuple]:
+    """About ``records`` rows, never more: id, uri and the start of the payload.
+
+    Ids below a threshold on their hash are taken, so tasks send the driver no
+    payload that it does not need, however many tasks there are.
+    """
+    share = 0.8 * records / max(1, pages.count())
+    rows = pages if share >= 0.8 else pages.filter(
+        F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) < int(share * (1 << 40)))
+    start = F.substring(F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")), 1, SAMPLE_BYTES)
+    return [(r[0], r[1], bytes(r[2])) for r in
+            rows.select(id_col, F.col(uri_col).cast("string"), start).limit(records).collect()]
+
+
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: str = "url",
                    payload_col: str = "html", least_bytes: int = 0, sample_records: int = 500,
                    level: int = 3, date: str = "2024-01-01T00:00:00Z") -> None:
@@ -109,12 +127,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(uri_col).cast("string").alias("uri"),
                         payload.alias("payload")).withColumn("sha", F.sha1("payload"))
-    sampled = (pages.select(F.col(id_col).alias("id"), F.col(uri_col).cast("string").alias("uri"),
-                            F.substring(payload, 1, SAMPLE_BYTES).alias("payload"))
-               .orderBy(F.xxhash64("id")).limit(sample_records).collect())
+    sampled = sample_payloads(pages, id_col, uri_col, payload_col, sample_records)
     blank = record_bytes(0, "", b"", None, date)
-    dictionary = build_dictionary([blank] + [record_bytes(r["id"], r["uri"], bytes(r["payload"]), None, date)
-                                             for r in sampled])
+    dictionary = build_dictionary([blank] + [record_bytes(key, uri, body, None, date) for key, uri, body in sampled])
     repeated = (rows.filter(F.octet_length("payload") >= least_bytes).groupBy("sha")
                 .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
     planned = rows.join(repeated, "sha", "left").select(

@@ -5,13 +5,14 @@ from __future__ import annotations
 import functools
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundlens.llm import (benchmark_leaks, context_tree, licenses, line_quality, mixing, sharding, shingle_join,
+from fundlens.llm import (benchmark_leaks, context_tree, licenses, line_quality, mixing, queries, sharding, shingle_join,
                           site_style, tool_calls, warc)
 from fundlens.session import new_run_dir
 
@@ -111,6 +112,13 @@ def test_mix_comes_near_its_targets_and_repeats_at_most_three_times(docs):
     assert {(r.doc_id, r.copies) for r in rows} == {(r.doc_id, r.copies) for r in again}
 
 
+def test_mix_keeps_one_row_per_row_when_sources_share_ids(spark):
+    rows = [(k % 20, "word " * (1 + k % 7), "ab"[k // 20], "kept") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
+    mixed = queries.mixed_documents(queries.with_sizes(docs), "taken")[0]
+    assert mixed.count() == 40 and {r.copies for r in mixed.collect()} == {"kept"}
+
+
 def test_boilerplate_lines_go_and_copies_stay(spark):
     rng = random.Random(8)
     own = [" ".join(_words(rng, 25)) for _ in range(40)]
@@ -146,6 +154,15 @@ def test_archives_return_every_payload_once(spark):
     assert bytes(got[2].payload) == b"" and len(got[4].payload) == 300_000 and len(got[5].payload) == 24
 
 
+def test_the_sample_of_an_archive_is_bounded_however_many_tasks_there_are(spark):
+    pages = spark.range(400).repartition(100).select(F.col("id").alias("page_id"), F.lit("http://x").alias("url"),
+                                                     F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 100)).alias("html"))
+    sample = warc.sample_payloads(pages, "page_id", "url", "html", 50)
+    assert 20 < len(sample) <= 50 and sample == warc.sample_payloads(pages, "page_id", "url", "html", 50)
+    assert len(warc.sample_payloads(pages.limit(30), "page_id", "url", "html", 50)) == 30
+    assert warc.sample_payloads(pages.limit(0), "page_id", "url", "html", 50) == []
+
+
 def test_page_text_keeps_the_article_only():
     page = """<html><head><title>T</title></head><body><div class="ad">Buy<article><h1>Head &amp; line</h1><p>One
         <b>two<br>three<p>Four</article><div id="comments"><p>Nice</div><form>Name</form><p>After</body>"""
@@ -174,6 +191,19 @@ def test_headings_that_articles_share_stay(spark):
     assert got == {k: f"Summary\nStory {k}" for k in range(24)}
 
 
+def test_pieces_of_an_article_stay_whatever_they_are_called():
+    page = ('<article><h2 id="related-work">Work</h2><table><tr><td class="header">Cell</td></tr></table>'
+            '<p id="social-history">Past</p><div class="share">Share</div></article><p class="comment">Me too</p>')
+    assert [t for _, side, t in site_style.text_blocks(page) if not side] == ["Work", "Cell", "Past"]
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<div>x", "<!", '<a "', "</script ", "<td><p>x</div>"])
+def test_broken_pages_take_time_in_proportion(unit):
+    started = time.process_time()
+    site_style.text_blocks(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - started < 5
+
+
 def test_license_templates_accept_optional_and_replaceable_words():
     automaton = licenses.compile_template("granted by {{2}} to [[all]] users")
     accepts = lambda text: licenses.accepted_length(automaton, licenses.word_line(text).split(), 0)
