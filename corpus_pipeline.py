@@ -2,6 +2,12 @@
 
 Each stage takes what the one before it kept.  All but the last return the
 columns of ``documents``; the last adds each row's shard and slot.
+
+Defined cases: null and empty texts fail the quality rules; rows that share an
+id are judged by their own text, and stay or go together in the later stages;
+very long texts are read whole; further columns pass through unchanged,
+whatever their names (but ``shard`` and ``slot`` are replaced at the end); an
+empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -16,11 +22,14 @@ from fundlens.session import apply_required_conf
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules and takes boilerplate lines out of the others."""
-    ruled = line_quality.apply_quality_rules(docs).select("doc_id", "kept", "removed_lines")
-    rejected = ruled.filter("not kept").select("doc_id")
-    lost = ruled.filter("kept and removed_lines is not null").select("doc_id", "removed_lines")
-    text = line_quality.without_lines(F.col("text"), F.col("source"), F.col("removed_lines"))
-    return (docs.join(rejected, "doc_id", "left_anti").join(lost, "doc_id", "left")
+    # Rows with the same id, text and source share their verdict; their columns are named apart from those of ``docs``.
+    key = F.xxhash64("doc_id", "text", "source")
+    ruled = line_quality.apply_quality_rules(docs.select(key.alias("__row"), "text", "source"), "__row").select(
+        "__row", "kept", F.col("removed_lines").alias("__removed")).dropDuplicates(["__row"])
+    rejected = ruled.filter("not kept").select("__row")
+    lost = ruled.filter("kept and __removed is not null").select("__row", "__removed")
+    text = line_quality.without_lines(F.col("text"), F.col("source"), F.col("__removed"))
+    return (docs.withColumn("__row", key).join(rejected, "__row", "left_anti").join(lost, "__row", "left")
             .withColumns({"text": text}).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
@@ -39,8 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that sources come near their target weights."""
-    mixed, _, _ = queries.mixed_documents(docs)
-    return (mixed.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    mixed, _, _ = queries.mixed_documents(queries.with_sizes(docs), "__copies")
+    return (mixed.filter("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*docs.columns))
 
 
