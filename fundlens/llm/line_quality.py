@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.text import BREAK_CHARACTERS, store, words
+from fundlens.llm.text import BREAK_CHARACTERS, words
+from fundlens.sources.storage import store
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

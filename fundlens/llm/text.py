@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: words, slices of Arrow batches and stored intermediate tables."""
+"""Helpers shared by the corpus operators: words, and slices of Arrow batches."""
 
 from __future__ import annotations
 
@@ -7,11 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundlens.session import new_run_dir
-
 # White space that separates words: the space and the five control characters tab to carriage return.
 BREAK = r"[\x20\x09-\x0D]+"
 BREAK_CHARACTERS = " \t\n\x0b\x0c\r"
@@ -33,14 +31,3 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         stop = max(start + 1, int(np.searchsorted(ends, reach, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
-
-
-def store(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared work folder and read back.
-
-    Later readers get column pruning and filter pushdown, and losing an
-    executor costs no recomputation of what is stored.
-    """
-    path = f"{new_run_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
