@@ -100,24 +100,15 @@ def first_n_deposits(logins: DataFrame, operations: DataFrame, n: int = 3) -> Da
 def user_first_deposit(logins: DataFrame, operations: DataFrame) -> DataFrame:
     """Each user's earliest real-login deposit, how many rows share that time, one login and amount.
 
-    Deposits are first reduced to one row per (login, time) with a count and a
-    representative amount; per user, the earliest time wins and the rows at
-    that time are summed.  No user's deposits are ever sorted together.
+    Only the deposits at each user's earliest time pass the ranking, which
+    limits them before the shuffle.
     """
-    per_login_time = (A.deposits(operations).filter(F.col("operation_date").isNotNull())
-                      .groupBy("login", "operation_date")
-                      .agg(F.count(F.lit(1)).alias("n"), F.min("amount").alias("amount")))
-    owned = per_login_time.join(A.real_logins(logins), "login")
-    per_user_time = (owned.groupBy("user_uid", "operation_date")
-                     .agg(F.sum("n").alias("n"),
-                          F.min(F.struct("login", "amount")).alias("pick")))
-    first = (per_user_time.groupBy("user_uid")
-             .agg(F.min(F.struct("operation_date", "n", "pick")).alias("f")))
-    return first.select("user_uid",
-                        F.col("f.operation_date").alias("first_deposit_at"),
-                        F.col("f.n").cast("long").alias("deposits_at_first"),
-                        F.col("f.pick.login").alias("login"),
-                        F.col("f.pick.amount").alias("amount"))
+    # Of the deposits on one login, one with a known amount stands for them.
+    pick = F.min(F.struct("login", F.col("amount").isNull().alias("unknown"), "amount"))
+    first = (deposit_time_rank(logins, operations, 1).groupBy("user_uid")
+             .agg(F.min("operation_date").alias("first_deposit_at"), F.count(F.lit(1)).alias("deposits_at_first"),
+                  pick.alias("pick")))
+    return first.select("user_uid", "first_deposit_at", "deposits_at_first", "pick.login", "pick.amount")
 
 
 def user_first_trade(logins: DataFrame, orders: DataFrame) -> DataFrame:
