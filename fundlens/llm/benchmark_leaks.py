@@ -15,7 +15,12 @@ one sentence is all question.
 
 The index is built in blocks of ``block_items`` items, each scanned over all
 documents, so its size in a task is bounded whatever the size of the test set.
-Null and empty texts hold no items and are no items.
+Word frequencies and the mean length come from all items, so that scores do not
+depend on the blocks.
+
+Defined cases: null and empty texts hold no items and are no items; very long
+texts are read whole; a repeated document or item gives its rows again; further
+columns are ignored; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -24,14 +29,17 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.sources.storage import store
+
 PASSAGE, STRIDE, ENTRY, RUN, BLOCK = 128, 64, 64, 4, 32
 HITS = "item {kind}, score double, question_overlap double, answer_overlap double, first_word long, last_word long"
 
@@ -49,10 +57,33 @@ def _runs(words: list[bytes]) -> set[tuple]:
     return set(zip(*(words[k:] for k in range(n)))) if n else set()
 
 
+def _entries(words: list[bytes]) -> list[Counter]:
+    """Word counts of the entries that stand for an item; long items are indexed in pieces that fit into a passage."""
+    return [Counter(words[at:at + ENTRY]) for at in range(0, len(words), ENTRY)
+            if at == 0 or len(words) - at >= ENTRY // 2]
+
+
+class Frequencies(NamedTuple):
+    """What BM25 knows of all entries: their number, their words in all, and the entries that hold each word."""
+
+    entries: int
+    words: int
+    holding: Mapping[bytes, int]
+
+
+def frequencies(texts: Iterable[str | None]) -> Frequencies:
+    """Frequencies over the entries of ``texts``."""
+    entries = [entry for text in texts for entry in _entries(word_list(text))]
+    return Frequencies(len(entries), sum(map(Counter.total, entries)), Counter(w for entry in entries for w in entry))
+
+
 class LeakIndex:
-    """Inverted index of test items with normalised BM25 scores and block maxima."""
+    """Inverted index of test items with normalised BM25 scores and block maxima.
 
-    def __init__(self, items: list[tuple], threshold: float, k1: float = 1.2, b: float = 0.75):
+    ``known`` are the frequencies over all items, of which ``items`` may be a part.
+    """
+
+    def __init__(self, items: list[tuple], threshold: float, known: Frequencies, k1: float = 1.2, b: float = 0.75):
         self.threshold = threshold
         self.items, self.entries, entry_words = [], [], []
         for key, text in items:
@@ -63,17 +94,13 @@ class LeakIndex:
             answer = sentences[-1] if len(sentences) > 1 else []
             question = words[:len(words) - len(answer)]
             self.items.append((key, _runs(question), _runs(answer), len(words)))
-            # Long items are indexed in pieces that fit into a passage.
-            for at in range(0, len(words), ENTRY):
-                if at == 0 or len(words) - at >= ENTRY // 2:
-                    self.entries.append(len(self.items) - 1)
-                    entry_words.append(Counter(words[at:at + ENTRY]))
-        mean = sum(map(Counter.total, entry_words)) / max(1, len(entry_words))
-        spread = Counter(w for words in entry_words for w in words)
+            for entry in _entries(words):
+                self.entries.append(len(self.items) - 1)
+                entry_words.append(entry)
         postings: dict[bytes, list] = {}
         for entry, words in enumerate(entry_words):
-            scale = k1 * (1 - b + b * words.total() / mean)
-            parts = {w: math.log1p((len(entry_words) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (k1 + 1) / (n + scale)
+            scale = k1 * (1 - b + b * words.total() * known.entries / known.words)
+            parts = {w: math.log1p((known.entries - known.holding[w] + 0.5) / (known.holding[w] + 0.5)) * n * (k1 + 1) / (n + scale)
                      for w, n in words.items()}
             own = sum(parts.values())
             for w, part in parts.items():
@@ -190,6 +217,21 @@ class LeakIndex:
         return list(best.values())
 
 
+def _frequency_table(tests: DataFrame) -> DataFrame:
+    """``(word, entries, words, blocks)`` over all items: how many entries hold a word, and the blocks it is needed in.
+
+    The row of the empty word counts all entries and their words.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([(w, n, block) for block, text in zip(batch["block"], batch["text"])
+                                for entry in _entries(word_list(text)) for w, n in [(b"", entry.total()), *entry.items()]],
+                               columns=["word", "n", "block"])
+
+    return (tests.select("block", "text").mapInPandas(count, "word binary, n long, block long").groupBy("word")
+            .agg(F.count(F.lit(1)).alias("entries"), F.sum("n").alias("words"), F.collect_set("block").alias("blocks")))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.5,
                least_question: float = 0.5, least_answer: float = 0.5, block_items: int = 20_000) -> DataFrame:
@@ -199,9 +241,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     schema = f"`{id_col}` {kinds[id_col]}, " + HITS.format(kind=dict(items.dtypes)[item_col])
     tests = items.select(F.col(item_col).alias("key"), F.col(item_text_col).alias("text"))
     blocks, found = max(1, -(-tests.count() // block_items)), None
+    tests = tests.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
+    table = store(_frequency_table(tests), "benchmark_words")
     for block in range(blocks):
-        part = tests.filter(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(LeakIndex([(r["key"], r["text"]) for r in part], threshold))
+        part = tests.filter(F.col("block") == block).collect()
+        rows = {bytes(r["word"]): r for r in table.filter(F.array_contains("blocks", F.lit(block).cast("long"))).collect()}
+        total = rows.get(b"")
+        known = Frequencies(total["entries"] if total else 0, total["words"] if total else 0,
+                            {w: r["entries"] for w, r in rows.items()})
+        index = spark.sparkContext.broadcast(LeakIndex([(r["key"], r["text"]) for r in part], threshold, known))
 
         def scan(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:

@@ -224,9 +224,23 @@ def test_leaks_are_found_and_other_documents_left_alone(spark, docs):
     assert {(r.doc_id, r.item_id) for r in got} == {(5000 + k, k) for k in range(10)}
 
 
+def test_leak_scores_do_not_depend_on_the_blocks(spark):
+    rng = random.Random(6)
+    items = [(k, " ".join(_words(rng, 20 + k))) for k in range(60)] + [(5, None), (6, "")]
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    # Half of an item, so that its score depends on how rare its words are.
+    texts = spark.createDataFrame([(k, " ".join(text.split()[:len(text.split()) * 3 // 4])) for k, text in items[:60]],
+                                  "doc_id long, text string")
+    found = [{(r.doc_id, r.item_id): r.score for r in benchmark_leaks.find_leaks(texts, tests, block_items=n).collect()}
+             for n in (1000, 13)]
+    assert len(found[0]) >= 50 and found[0] == pytest.approx(found[1], rel=1e-12)
+    assert benchmark_leaks.find_leaks(texts, tests.limit(0)).isEmpty()
+
+
 def test_search_returns_all_entries_above_the_threshold():
     rng = random.Random(2)
-    index = benchmark_leaks.LeakIndex([(k, " ".join(_words(rng, 20))) for k in range(300)], 0.1)
+    items = [(k, " ".join(_words(rng, 20))) for k in range(300)]
+    index = benchmark_leaks.LeakIndex(items, 0.1, benchmark_leaks.frequencies(text for _, text in items))
     for _ in range(20):
         query = {w.encode() for w in _words(rng, 60)}
         scores = Counter()
