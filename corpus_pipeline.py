@@ -24,8 +24,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drops documents that fail the quality rules and takes boilerplate lines out of the others."""
     # Rows with the same id, text and source share their verdict; their columns are named apart from those of ``docs``.
     key = F.xxhash64("doc_id", "text", "source")
-    ruled = line_quality.apply_quality_rules(docs.select(key.alias("__row"), "text", "source"), "__row").select(
-        "__row", "kept", F.col("removed_lines").alias("__removed")).dropDuplicates(["__row"])
+    ruled = store(line_quality.apply_quality_rules(docs.select(key.alias("__row"), "text", "source"), "__row").select(
+        "__row", "kept", F.col("removed_lines").alias("__removed")).filter("not kept or __removed is not null")
+        .dropDuplicates(["__row"]), "verdicts")
     rejected = ruled.filter("not kept").select("__row")
     lost = ruled.filter("kept and __removed is not null").select("__row", "__removed")
     text = line_quality.without_lines(F.col("text"), F.col("source"), F.col("__removed"))
@@ -48,7 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that sources come near their target weights."""
-    mixed, _, _ = queries.mixed_documents(queries.with_sizes(docs), "__copies")
+    mixed, _, _ = queries.mixed_documents(store(queries.with_sizes(docs), "sized_documents"), "__copies")
     return (mixed.filter("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*docs.columns))
 
