@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import json
 import math
 import random
 import time
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from fundlens.llm import (benchmark_leaks, context_tree, licenses, line_quality, mixing, queries, sharding, shingle_join,
                           site_style, tool_calls, warc)
 from fundlens.session import new_run_dir
+from fundlens.sources.storage import store
 
 DOCS = "doc_id long, text string, source string, _size string"
 
@@ -166,14 +168,14 @@ def test_the_sample_of_an_archive_is_bounded_however_many_tasks_there_are(spark)
 def test_page_text_keeps_the_article_only():
     page = """<html><head><title>T</title></head><body><div class="ad">Buy<article><h1>Head &amp; line</h1><p>One
         <b>two<br>three<p>Four</article><div id="comments"><p>Nice</div><form>Name</form><p>After</body>"""
-    texts = [t for _, side, t in site_style.text_blocks(page) if not side]
+    texts = [t for _, _, side, t in site_style.page_parts(page)[0] if not side]
     assert texts == ["Head & line", "One two three", "Four"]
-    assert site_style.text_blocks(None) == []
+    assert site_style.page_parts(None) == ([], [])
 
 
 def test_text_after_a_script_with_a_comparison_stays():
     page = "<p>One</p><script>for(i=0;i<n;i++)f(i);</script><p>Two</p><SCRIPT>a<b</SCRIPT ><p>Three</p><script>x<y"
-    assert [t for _, _, t in site_style.text_blocks(page)] == ["One", "Two", "Three"]
+    assert [t for *_, t in site_style.page_parts(page)[0]] == ["One", "Two", "Three"]
 
 
 def test_branches_that_all_pages_share_are_removed(spark):
@@ -183,6 +185,22 @@ def test_branches_that_all_pages_share_are_removed(spark):
     assert got == {k: f"Story {k}" for k in range(12)} | {99: ""}
 
 
+def test_branches_laid_out_alike_on_all_pages_are_removed(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join(_words(rng, 6))
+    page = lambda k, around: (f"<div class=x1><ul><li>{text()}<li>{text()}</ul></div>{around[0]}<h2>own {k}</h2>"
+                              + "".join(f"<p>body {text()}</p>" for _ in range(1 + k % 7))
+                              + f"{around[1]}<div class=x2>{'<p>note</p>' * (1 + k)}</div>")
+    # No class or text tells the list from the article: only its layout never varies.
+    pages = [(k, "http://a.example/", page(k, ("<article>", "</article>"))) for k in range(30)]
+    # Without an article element, layouts don't say where the main text stands.
+    pages += [(100 + k, "http://b.example/", page(k, ("<div>", "</div>"))) for k in range(30)]
+    got = {r.page_id: r.text.split("\n") for r in site_style.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(got[k][0] == f"own {k}" and len(got[k]) == 2 + k % 7 for k in range(30))
+    assert all(got[100 + k][2] == f"own {k}" and len(got[100 + k]) == 4 + k % 7 for k in range(30))
+
+
 def test_headings_that_articles_share_stay(spark):
     page = "<body><div>Welcome back</div><{0}><h2>Summary</h2><p>Story {1}</p><nav>Next</nav></{0}></body>"
     pages = spark.createDataFrame([(k, f"http://h/{k}", page.format("main" if k % 2 else "article", k)) for k in range(24)],
@@ -194,13 +212,13 @@ def test_headings_that_articles_share_stay(spark):
 def test_pieces_of_an_article_stay_whatever_they_are_called():
     page = ('<article><h2 id="related-work">Work</h2><table><tr><td class="header">Cell</td></tr></table>'
             '<p id="social-history">Past</p><div class="share">Share</div></article><p class="comment">Me too</p>')
-    assert [t for _, side, t in site_style.text_blocks(page) if not side] == ["Work", "Cell", "Past"]
+    assert [t for _, _, side, t in site_style.page_parts(page)[0] if not side] == ["Work", "Cell", "Past"]
 
 
 @pytest.mark.parametrize("unit", ["<a ", "<div>x", "<!", '<a "', "</script ", "<td><p>x</div>"])
 def test_broken_pages_take_time_in_proportion(unit):
     started = time.process_time()
-    site_style.text_blocks(unit * (1_000_000 // len(unit)))
+    site_style.page_parts(unit * (1_000_000 // len(unit)))
     assert time.process_time() - started < 5
 
 
@@ -349,3 +367,39 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert {k: (r.status, r.step) for k, r in got.items()} == {
         "a": ("invalid", 0), "b": ("ok", 1), "p": ("cyclic", None), "q": ("cyclic", None), "": ("invalid", 0)}
     assert got["b"].record == '{"arguments":{"x":1,"y":2},"id":"b","result":"three \\"3\\"","tool":"add"}'
+
+
+def test_equal_numbers_have_one_text(spark):
+    same = [["100", "1e2", "100.0", "1.0E2", "10000e-2"], ["1.5", "1.50", "15e-1"], ["-0.001", "-1e-3", "-0.0010"],
+            ["0", "0.0", "0e5", "-0.0"], ["10000000000", "1e10"], ["1e300", "1.0e300"], ["1.25e-9", "12.5e-10"]]
+    texts = [f'{{"b": [{n}, "1.0E2 \\"2.0"], "a": {n}}}' for group in same for n in group]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    got = [r[1] for r in df.select("k", tool_calls.canonical_json(F.try_parse_json("t"))).orderBy("k").collect()]
+    for group in same:
+        forms, got = set(got[:len(group)]), got[len(group):]
+        assert len(forms) == 1
+        form = json.loads(forms.pop())
+        assert form == {"a": float(group[0]), "b": [float(group[0]), '1.0E2 "2.0']}
+
+
+def test_schemas_take_any_number_and_names_with_dots(spark):
+    # These calls are made up for the test.
+    calls = spark.createDataFrame(
+        [("c", k, str(k), "t", text, None) for k, text in enumerate(
+            ['{"a.b":1.5}', '{"a.b":1}', '{"a.b":1e9,"it\'s":"x"}', '{"a.b":"1"}', '{"a":{"b":1}}', '{"a.b":1,"it\'s":2}'])],
+        "conv_id string, turn long, call_id string, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([], "conv_id string, turn long, call_id string, content string")
+    rows = tool_calls.link_tool_calls(calls, results, {"t": {"a.b": ("NUMBER", True), "it's": ("STRING", False)}}).collect()
+    assert {r.turn: r.problems for r in rows} == {0: [], 1: [], 2: [], 3: ["a.b"], 4: ["a.b", "a"], 5: ["it's"]}
+
+
+def test_long_chains_of_calls_take_no_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tool_calls, "store", lambda df, name: stored.append(name) or store(df, name))
+    # These calls are made up for the test: each needs the one before it.
+    calls = spark.createDataFrame(
+        [("c", k, str(k), "t", "{}", [str(k - 1)]) for k in range(1000)],
+        "conv_id string, turn long, call_id string, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([("c", 5, "4", "x")], "conv_id string, turn long, call_id string, content string")
+    rows = tool_calls.link_tool_calls(calls, results, {"t": {}}).collect()
+    assert len(rows) == 1000 and {r.step for r in rows} == {0} and len(stored) < 10
