@@ -8,18 +8,21 @@ the result gives each document its connected component.
 2. Documents meet in buckets: each set has ``BANDS`` keys, each made of two of
    its minimum hashes.  A linked pair misses all of them with a probability
    below ``(1 - 0.75 ** 2) ** 24``, about 2e-9.
-3. In every bucket all members are compared with one of them.  This settles
+3. Sets are points: shingles are hashed into groups, and the counts per group
+   are the coordinates.  The sum of the smaller coordinates bounds the overlap
+   of two sets, so most pairs that are not linked are seen without their texts.
+4. In every bucket all members are compared with one of them.  This settles
    groups of near copies, however large, without forming all their pairs.
-4. Where a bucket still holds several components, its members are indexed as
-   points: shingles are hashed into groups, and the counts per group are the
-   coordinates.  The sum of the smaller coordinates bounds the overlap of two
-   sets, and that with a node's largest coordinates bounds it for all points
-   below the node, so an R-tree finds all pairs that may still be linked.
+5. Where a bucket still holds several components, its members' points are
+   indexed in an R-tree.  A node's largest coordinates bound the overlap for all
+   points below it, so the tree finds all pairs that may still be linked.
    Large buckets are searched in blocks of bounded size.
-5. Every surviving pair is verified on its texts.
+6. Every surviving pair is verified on its texts.
 
 Texts with fewer than five words are one shingle; null and blank texts have
-none and link with nothing.  Rows that share an id form one component.
+none and link with nothing.  Rows that share an id form one component.  Very
+long texts are read whole, further columns are ignored, and an empty table gives
+no rows.
 """
 
 from __future__ import annotations
@@ -138,6 +141,28 @@ def block_pairs(block: pd.DataFrame, least: float) -> list[tuple]:
     return found
 
 
+def within_bound(pairs: DataFrame, points: DataFrame, least: float) -> DataFrame:
+    """``(a, b)`` of those pairs whose count vectors leave room for a link.
+
+    ``points`` has ``id``, ``n`` and ``counts``; of an id with several rows, one is enough.
+    """
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            near = []
+            for n_a, n_b, x, y in batch[["n_a", "n_b", "counts_a", "counts_b"]].itertuples(index=False):
+                x, y = np.frombuffer(x, dtype=np.uint8), np.frombuffer(y, dtype=np.uint8)
+                groups = min(len(x), len(y))
+                overlap = int(np.minimum(folded(x, groups), folded(y, groups)).sum(dtype=np.int64))
+                near.append(overlap * (1 + least) >= least * (n_a + n_b) - 1e-6)
+            yield batch.loc[near, ["a", "b"]]
+
+    kind = dict(points.dtypes)["id"]
+    for side in ("a", "b"):
+        pairs = pairs.join(points.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
+                                         F.col("counts").alias(f"counts_{side}")), side)
+    return pairs.mapInPandas(check, f"a {kind}, b {kind}").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``(src, dst)`` of those pairs ``(a, b, src, dst)`` whose texts ``a`` and ``b`` are linked."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,6 +224,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     held = store(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "shingle_texts")
     stars = (shared.filter("id != hub")
              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+    stars = within_bound(stars, distinct, least)
     near_hubs = _components(_verified(stars.select("a", "b", F.col("a").alias("src"), F.col("b").alias("dst")), held, least))
 
     # What the hubs left open: buckets that hold several components.
