@@ -3,8 +3,9 @@
 Navigation texts, notices and other boilerplate come back line by line in
 many documents of one host.  Lines are normalised (trimmed, lower-case) and
 hashed; for every host the documents that hold a line are counted, and lines
-above the limit are removed.  A document that has lost most of its text is
-rejected.
+above the limit are removed.  The limit is a number of documents, or on large
+hosts a share of them, since ordinary short lines come back there as well.  A
+document that has lost most of its text is rejected.
 
 Copies of one text are no evidence of boilerplate, so equal texts count once.
 Texts that differ at all count as different documents: a page of shared lines
@@ -86,25 +87,31 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def line_table(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """``docs`` with ``text_hash`` and ``lines``: hash and length of each line that holds a word."""
+    """``docs`` with ``text_hash``, ``host_hash`` and ``lines``: hash and length of each line that holds a word."""
     return docs.withColumns({
+        "host_hash": F.xxhash64(F.coalesce(F.col(host_col), F.lit("\x00"))),
         "text_hash": F.xxhash64(text_col),
         "lines": F.transform(_with_words(F.col(text_col)), lambda line: F.struct(
             _line_hash(F.col(host_col), line).alias("line"), F.length(line).alias("chars")))})
 
 
-def frequent_lines(lined: DataFrame, max_documents: int = 10) -> DataFrame:
-    """``(line, documents)``: lines that more than ``max_documents`` different documents of a host hold.
+def frequent_lines(lined: DataFrame, max_documents: int = 10, max_share: float = 0.0001) -> DataFrame:
+    """``(line, documents)``: lines that too many different documents of a host hold.
 
-    ``lined`` comes from ``line_table``.
+    Too many are more than ``max_documents`` and more than ``max_share`` of the
+    host's documents.  ``lined`` comes from ``line_table``.
     """
-    lines = lined.select("text_hash", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-    return (lines.distinct().groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
-            .filter(F.col("documents") > max_documents))
+    hosts = lined.select("host_hash", "text_hash").distinct().groupBy("host_hash").agg(F.count(F.lit(1)).alias("all"))
+    lines = lined.select("host_hash", "text_hash",
+                         F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
+    # A line's hash includes its host, so it has one host only.
+    return (lines.distinct().groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.min("host_hash").alias("host_hash"))
+            .filter(F.col("documents") > max_documents).join(hosts, "host_hash")
+            .filter(F.col("documents") > max_share * F.col("all")).select("line", "documents"))
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                        max_documents: int = 10, least_left: float = 0.3, least_words: int = 20,
+                        max_documents: int = 10, max_share: float = 0.0001, least_left: float = 0.3, least_words: int = 20,
                         most_repeated_percent: int = 30) -> DataFrame:
     """One row per document: id, measures, ``removed_lines`` (hashes), ``base_failed`` and ``kept``.
 
@@ -118,7 +125,7 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lined = store(text_measures(line_table(narrow, text_col, host_col), text_col).drop(text_col, host_col)
                   .withColumn("_key", F.monotonically_increasing_id()), "line_quality")
     removed = (lined.select("_key", F.explode("lines").alias("x")).select("_key", "x.line", "x.chars")
-               .join(frequent_lines(lined, max_documents), "line")
+               .join(frequent_lines(lined, max_documents, max_share), "line")
                .groupBy("_key").agg(F.collect_set("line").alias("removed_lines"), F.sum("chars").alias("_removed")))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])

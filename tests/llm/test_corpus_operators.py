@@ -72,6 +72,25 @@ def test_count_tree_finds_every_point_within_the_bound():
         assert sorted(tree.search(points[k], sizes[k], 0.6)) == want.tolist()
 
 
+def test_the_bound_keeps_every_linked_pair(spark):
+    rng = random.Random(3)
+    texts = []
+    for k in range(40):
+        words = _words(rng, rng.choice([3, 30, 120, 130]))
+        changed = list(words)
+        for _ in range(k % 5):
+            changed[rng.randrange(len(words))] = "other"
+        texts += [" ".join(words), " ".join(changed + ["more"] * (k % 3))]
+    sets = [shingle_join.shingle_set(t) for t in texts]
+    points = spark.createDataFrame([(k, len(s), bytearray(shingle_join.group_counts(s).tobytes())) for k, s in enumerate(sets)],
+                                   "id long, n long, counts binary")
+    pairs = [(a, b) for a in range(80) for b in range(a)]
+    linked = {(a, b) for a, b in pairs if 100 * len(both := np.intersect1d(sets[a], sets[b]))
+              >= 75 * (len(sets[a]) + len(sets[b]) - len(both))}
+    near = {tuple(r) for r in shingle_join.within_bound(spark.createDataFrame(pairs, "a long, b long"), points, 0.75).collect()}
+    assert linked and linked <= near and len(near) < len(pairs) / 4
+
+
 def test_shards_hold_every_row_once_and_equal_counts(docs):
     twice = docs.unionByName(docs)
     rows = sharding.shuffle_into_shards(twice, 3).collect()
@@ -145,6 +164,15 @@ def test_shared_lines_are_found_however_much_of_a_document_they_fill(spark, n_sh
     assert {r.kept for r in got} == {n_own >= n_shared}
 
 
+def test_the_line_limit_grows_with_the_host(spark):
+    rng = random.Random(12)
+    rows = [(k, " ".join(_words(rng, 30)) + ("\nThank you all" if k % 300 < 20 else ""), "large" if k < 300 else None)
+            for k in range(340)]
+    got = {r.doc_id: r.removed_lines for r in line_quality.apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), max_share=0.1).collect()}
+    assert {k for k, removed in got.items() if removed} == set(range(300, 320))
+
+
 def test_archives_return_every_payload_once(spark):
     pages = spark.createDataFrame([(3, "http://a/", "same"), (1, "http://b/ä", "same"), (2, None, None),
                                    (4, "u", "x" * 300_000), (5, "u", warc.EMPTY_FRAME.decode() * 3)],
