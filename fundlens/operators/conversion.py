@@ -54,7 +54,9 @@ def conversion_features(users: DataFrame, logins: DataFrame, operations: DataFra
 
     Users are the uuids of ``tb_users`` with a real deposit of known time;
     their registration is the earliest known one and their country the
-    smallest normalised spelling.
+    smallest normalised spelling.  The trades reach up to the latest one: users
+    whose days are not over by then have the split ``open``, and no label
+    unless they have traded already.
     """
     real = A.real_logins(logins)
     first_per_login = (A.deposits(operations)
@@ -74,18 +76,20 @@ def conversion_features(users: DataFrame, logins: DataFrame, operations: DataFra
     logins_held = real.groupBy("user_uid").agg(F.count(F.lit(1)).alias("real_logins"))
     profile = users.groupBy("uuid").agg(F.min("registration_date").alias("registration_date"),
                                         F.min(country_key()).alias("country"))
+    week_end = F.timestamp_add("DAY", F.lit(horizon_days), F.col("first_deposit_at"))
+    # Deposits are joined to the logins first, so that trades are shuffled once.
     trades = (orders.filter(F.col("order_close_date").isNotNull())
               .select("login", "order_close_date")
-              .join(real, "login")
-              .join(first.select("user_uid", "first_deposit_at"), "user_uid")
+              .join(real.join(first, "user_uid"), "login")
               .filter((F.col("order_close_date") >= F.col("first_deposit_at"))
-                      & (F.col("order_close_date")
-                         <= F.timestamp_add("DAY", F.lit(horizon_days), F.col("first_deposit_at"))))
+                      & (F.col("order_close_date") <= week_end))
               .groupBy("user_uid").agg(F.lit(1).alias("converted")))
     base = (profile.join(first.withColumnRenamed("user_uid", "uuid"), "uuid")
             .join(first_amount.withColumnRenamed("user_uid", "uuid"), "uuid", "left")
             .join(logins_held.withColumnRenamed("user_uid", "uuid"), "uuid", "left")
             .join(trades.withColumnRenamed("user_uid", "uuid"), "uuid", "left"))
+    latest = orders.agg(F.max("order_close_date").cast("string")).first()[0]
+    over = F.coalesce(week_end <= F.lit(latest).cast("timestamp_ntz"), F.lit(False))
     reg, dep = F.col("registration_date"), F.col("first_deposit_at")
     known = reg.isNotNull() & (reg <= dep)
     return base.select(
@@ -99,8 +103,8 @@ def conversion_features(users: DataFrame, logins: DataFrame, operations: DataFra
         F.coalesce(F.dayofweek(reg), F.lit(0)).cast("double").alias("registration_weekday"),
         F.when(reg == F.date_trunc("DAY", reg), 1.0).otherwise(0.0).alias("registered_at_midnight"),
         F.coalesce(F.col("real_logins"), F.lit(0)).cast("double").alias("real_logins"),
-        F.coalesce(F.col("converted"), F.lit(0)).cast("double").alias("converted"),
-        F.when(F.pmod(F.xxhash64("uuid"), F.lit(HELD_OUT_SHARE)) == 0, F.lit("held_out"))
+        F.coalesce(F.col("converted"), F.when(over, 0)).cast("double").alias("converted"),
+        F.when(~over, F.lit("open")).when(F.pmod(F.xxhash64("uuid"), F.lit(HELD_OUT_SHARE)) == 0, F.lit("held_out"))
         .otherwise(F.lit("train")).alias("split"))
 
 
@@ -134,7 +138,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def deposit_conversion_model(users: DataFrame, logins: DataFrame, operations: DataFrame,
                              orders: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
-    """Fit the model and score every depositing user (held-out rows flagged by ``split``)."""
+    """Fit the model and score every depositing user; ``split`` tells held-out users and those whose days are not over."""
     work_root(users.sparkSession)
     features = conversion_features(users, logins, operations, orders, horizon_days).checkpoint()
     return score(fit_conversion_model(features), features)

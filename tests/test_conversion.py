@@ -65,6 +65,18 @@ def test_label_follows_the_seven_day_rule(spark):
     assert feats[1].hours_to_deposit == 24.0
     assert abs(feats[6].log_first_amount - np.log1p(50.0)) < 1e-9
     assert feats[6].real_logins == 2.0
+    # User 4's week ends a day after the latest trade but one second; the trade made settles the label.
+    assert {u for u in feats if feats[u].split == "open"} == {4}
+
+
+def test_users_whose_week_is_not_over_have_no_label(spark):
+    day = dt.timedelta(days=1)
+    users = [(u, T0, "Peru") for u in (1, 2, 3)]
+    logins = [(u, f"L{u}", "real") for u in (1, 2, 3)]
+    operations = [("deposit", T0 + k * day, f"L{u}", Decimal(10)) for u, k in ((1, 0), (2, 4), (3, 4))]
+    feats = {r.uuid: r for r in conversion.conversion_features(
+        *_tables(spark, users, logins, operations, [("L3", T0 + 5 * day), ("L9", T0 + 8 * day)])).collect()}
+    assert {u: (f.converted, f.split == "open") for u, f in feats.items()} == {1: (0.0, False), 2: (None, True), 3: (1.0, True)}
 
 
 def test_model_beats_chance_on_held_out_users(spark):
