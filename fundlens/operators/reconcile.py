@@ -79,14 +79,16 @@ def _sides(staged: DataFrame, base: int, other_cols: list[str]) -> tuple[DataFra
 
 
 def pair_condition(tolerance_pct) -> Column:
-    """Residual of the ``id`` join: exact fingerprint, or same fields and close amounts."""
-    exact = F.col("hash_val_1") == F.col("hash_val_2")
+    """What a pair must meet besides the keys of ``pair_join``: equal amounts, or equal times and close amounts.
+
+    With equal client, account and day, equal amounts mean equal fingerprints,
+    so the long fingerprints are only shipped for exact matching.
+    """
     if tolerance_pct is None:
-        return exact
-    same = ((F.col("client_id_1") == F.col("client_id_2"))
-            & (F.col("account_number_1") == F.col("account_number_2"))
-            & (F.col("transaction_date_1") == F.col("transaction_date_2")))
-    return exact | (same & within_tolerance("amount_1", "amount_2", tolerance_pct))
+        return F.col("hash_val_1") == F.col("hash_val_2")
+    return ((F.col("amount_1") == F.col("amount_2"))
+            | ((F.col("transaction_date_1") == F.col("transaction_date_2"))
+               & within_tolerance("amount_1", "amount_2", tolerance_pct)))
 
 
 def pair_join(tolerance_pct) -> Column:
@@ -100,7 +102,7 @@ def pair_join(tolerance_pct) -> Column:
     matching joins on ``(id, fingerprint)`` and ships nothing else.
     """
     if tolerance_pct is None:
-        return (F.col("id") == F.col("id_2")) & (F.col("hash_val_1") == F.col("hash_val_2"))
+        return (F.col("id") == F.col("id_2")) & pair_condition(None)
     keys = ((F.col("id") == F.col("id_2"))
             & (F.col("client_id_1") == F.col("client_id_2"))
             & (F.col("account_number_1") == F.col("account_number_2"))
@@ -168,10 +170,12 @@ def staged_versions(staged: DataFrame) -> DataFrame:
     Reports that look at a row's partners several ways work on versions: an
     exactly repeated row is joined once and weighted by ``n``, and every
     branch reads only the columns it needs of the stored versions instead of
-    staging the sources again.
+    staging the sources again.  Fingerprints follow from the other fields, so
+    they are neither shuffled nor stored.
     """
-    return storage.store(staged.groupBy("adapterid", "id", *ALL_FIELDS).agg(F.count(F.lit(1)).alias("n")),
-                         "staged_versions")
+    versions = storage.store(staged.groupBy("adapterid", *RECON_COLUMNS).agg(F.count(F.lit(1)).alias("n")),
+                             "staged_versions")
+    return versions.select("adapterid", *RECON_COLUMNS, row_fingerprint().alias("hash_val"), "n")
 
 
 def _version_sides(versions: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:

@@ -226,3 +226,10 @@ def test_one_to_one_assignment_on_stored_tables(spark, request, folder):
     got = catalog.match_candidate_assignment(spark, folder).collect()
     counted = Counter((r.id, r.ledger_amount, r.feed_amount, r.match_tier) for r in got)
     assert counted == _greedy_on_rows(_staged_rows(folder))
+
+
+def test_versions_are_stored_without_fingerprints(spark):
+    versions = reconcile.staged_versions(_staged(spark))
+    assert "hash_val" not in spark.read.parquet(*versions.inputFiles()).columns
+    assert {tuple(r) for r in versions.select("id", "hash_val").collect()} == {
+        tuple(r) for r in _staged(spark).select("id", "hash_val").collect()}
