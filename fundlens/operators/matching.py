@@ -12,7 +12,8 @@ Two refinements of the id-keyed reconciliation in ``reconcile``:
 * ``assign_one_to_one`` turns the many-to-many candidate pairs of an id into a
   one-to-one assignment.  Candidates are ordered by tier (exact before
   tolerant), then by the absolute amount gap, then by the two row versions;
-  the assignment is the greedy one in that order.  It is computed in rounds:
+  the assignment is the greedy one in that order.  A candidate without a
+  rival is taken at once.  The others are assigned in rounds:
   in each round every ledger version and every feed version picks its best
   remaining candidate (a grouped ``min``, reduced map-side), candidates that
   are picked from both ends are accepted, and the capacities (multiplicities
@@ -27,14 +28,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.money import gap_percent, within_tolerance
-from fundlens.operators.reconcile import (
-    ALL_FIELDS, DEFAULT_TOLERANCE_PCT, FEED_SOURCE, LEDGER_SOURCE, pair_join, staged_versions,
-)
+from fundlens.operators.reconcile import DEFAULT_TOLERANCE_PCT, FEED_SOURCE, LEDGER_SOURCE, pair_condition
 from fundlens.session import work_root
+from fundlens.sources import storage
 
 DEFAULT_MAX_DAY_SHIFT = 1
 DEFAULT_MAX_ACCOUNT_EDITS = 1
@@ -119,33 +119,58 @@ def fuzzy_pairs(staged: DataFrame, amount_pct=DEFAULT_TOLERANCE_PCT,
                     .otherwise(kinds).alias("match_kind")))
 
 
-def _version_key(id_col: str, prefix: str) -> Column:
+def _version_key(prefix: str) -> Column:
     """A text key naming one distinct staged row (id and every field)."""
     return F.sha1(F.encode(F.concat_ws(
-        "|", F.col(id_col).cast("string"),
-        *[F.coalesce(F.col(f"{c}_{prefix}").cast("string"), F.lit("")) for c in FIELDS]), "UTF-8"))
+        "|", F.col("id").cast("string"), F.col("client_id").cast("string"), F.col("account_number"),
+        *[F.col(f"{c}_{prefix}").cast("string") for c in VERSION]), "UTF-8"))
 
 
-def candidate_edges(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) -> DataFrame:
-    """Candidate pairs between distinct ledger and feed versions of an id.
+GROUP = ["id", "client_id", "account_number"]
+VERSION = ["transaction_date", "amount"]
 
-    Columns: the id, both versions' fields and multiplicities (``n_1``,
-    ``n_2``), their keys ``v1``/``v2``, the ``tier`` (0 exact, 1 tolerant)
-    and the absolute amount ``gap``.  ``rank`` is the total order in which
-    the greedy assignment takes candidates.
+
+def version_groups(staged: DataFrame) -> DataFrame:
+    """Distinct ledger rows (suffix ``_1``) and feed rows (``_2``) with their copies ``n``, stored for reuse.
+
+    Only rows of the same id, client, account and day can be a pair, so rows
+    are dealt by these once.  A group's only ledger row and only feed row share
+    an output row.  A group with more rows has an output row for each and is
+    ``contested``, unless all of them are of one side.
+    """
+    group = [*GROUP, "day"]
+    from_ledger = F.col("adapterid") == LEDGER_SOURCE
+    versions = (staged.select(from_ledger.alias("from_ledger"), *GROUP, *VERSION, F.to_date("transaction_date").alias("day"))
+                .repartition(*group).groupBy("from_ledger", *group, *VERSION).agg(F.count(F.lit(1)).alias("n")))
+    whole = Window.partitionBy(*group)
+    version = F.struct(*VERSION, "n")
+    found = (versions.withColumn("v1", F.when(F.col("from_ledger"), version))
+             .withColumn("v2", F.when(~F.col("from_ledger"), version))
+             .select("*", F.count("v1").over(whole).alias("in_ledger"), F.count("v2").over(whole).alias("in_feed"),
+                     F.max("v2").over(whole).alias("partner")))
+    couple = (F.col("in_ledger") == 1) & (F.col("in_feed") == 1)
+    sides = (found.filter(F.col("from_ledger") | ~couple)
+             .withColumn("v2", F.when(couple, F.col("partner")).otherwise(F.col("v2"))))
+    return storage.store(sides.select(
+        *GROUP, *[F.col(f"v{k}.{c}").alias(f"{c}_{k}") for k in (1, 2) for c in (*VERSION, "n")],
+        (~couple & (F.col("in_ledger") > 0) & (F.col("in_feed") > 0)).alias("contested")), "version_groups")
+
+
+def candidate_edges(contested: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) -> DataFrame:
+    """Candidate pairs between the ledger and feed versions of contested groups.
+
+    Columns: the shared fields, both versions' own fields and multiplicities
+    (``n_1``, ``n_2``), their keys ``v1``/``v2``, and ``rank``, the total order
+    in which the greedy assignment takes candidates: exact ones first, then by
+    the absolute amount gap.
     """
-    versions = staged_versions(staged)
-    v1 = versions.filter(F.col("adapterid") == LEDGER_SOURCE).select(
-        "id", *[F.col(c).alias(f"{c}_1") for c in ALL_FIELDS], F.col("n").alias("n_1"))
-    v1 = v1.withColumn("v1", _version_key("id", "1"))
-    v2 = versions.filter(F.col("adapterid") != LEDGER_SOURCE).select(
-        F.col("id").alias("id_2"), *[F.col(c).alias(f"{c}_2") for c in ALL_FIELDS], F.col("n").alias("n_2"))
-    v2 = v2.withColumn("v2", _version_key("id_2", "2"))
-    pairs = v1.join(v2, pair_join(tolerance_pct))
-    tier = F.when(F.col("hash_val_1") == F.col("hash_val_2"), F.lit(0)).otherwise(F.lit(1))
-    gap = F.abs(F.col("amount_1") - F.col("amount_2"))
-    return (pairs.withColumn("tier", tier).withColumn("gap", gap)
-            .withColumn("rank", F.struct("tier", "gap", "v1", "v2")))
+    day = lambda k: F.to_date(f"transaction_date_{k}").alias("day")
+    side = lambda k: contested.filter(F.col(f"n_{k}").isNotNull()).select(
+        *GROUP, day(k), *[f"{c}_{k}" for c in (*VERSION, "n")], _version_key(str(k)).alias(f"v{k}"))
+    pairs = side(1).join(side(2), [*GROUP, "day"]).filter(pair_condition(tolerance_pct))
+    tier = F.when(F.col("amount_1") == F.col("amount_2"), F.lit(0)).otherwise(F.lit(1)).alias("tier")
+    gap = F.abs(F.col("amount_1") - F.col("amount_2")).alias("gap")
+    return pairs.drop("day").withColumn("rank", F.struct(tier, gap, "v1", "v2"))
 
 
 def assignment_rounds(edges: DataFrame) -> list[DataFrame]:
@@ -174,7 +199,14 @@ def assignment_rounds(edges: DataFrame) -> list[DataFrame]:
     return accepted_rounds
 
 
-def assign_one_to_one(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) -> DataFrame:
+def _not_taken(contested: DataFrame, accepted: DataFrame, k: int) -> DataFrame:
+    """Versions of side ``k`` in contested groups with the copies ``n`` that ``accepted`` leaves of them."""
+    taken = accepted.groupBy(f"v{k}").agg(F.sum("k").alias("taken"))
+    return (contested.filter(F.col(f"n_{k}").isNotNull()).withColumn(f"v{k}", _version_key(str(k))).join(taken, f"v{k}", "left")
+            .select(*GROUP, *[f"{c}_{k}" for c in VERSION], (F.col(f"n_{k}") - F.coalesce("taken", F.lit(0))).alias("k")))
+
+
+def assign_one_to_one(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT, keep_open: bool = False) -> DataFrame:
     """One-to-one pairs of ledger and feed rows with the same id, exact before tolerant.
 
     Each ledger row and each feed row is in at most one pair.  Within an id,
@@ -182,22 +214,31 @@ def assign_one_to_one(staged: DataFrame, tolerance_pct=DEFAULT_TOLERANCE_PCT) ->
     matches (same client, account and time, amounts within
     ``tolerance_pct``) by smallest amount gap; remaining ties are broken by
     the rows' values, so the result is deterministic.  One output row per
-    pair of rows; exactly repeated rows are assigned as copies.
+    pair of rows; exactly repeated rows are assigned as copies.  With
+    ``keep_open``, rows without a partner follow, with nulls for the other
+    side and for ``match_tier``.
     """
     work_root(staged.sparkSession)
-    edges = candidate_edges(staged, tolerance_pct).checkpoint()
+    groups = version_groups(staged)
+    contested, settled = groups.filter("contested"), groups.filter("not contested")
+    edges = storage.store(candidate_edges(contested, tolerance_pct), "candidate_edges")
     rounds = assignment_rounds(edges)
-    out_cols = ["id",
-                *[F.col(f"{c}_1").alias(f"ledger_{c}") for c in FIELDS],
-                *[F.col(f"{c}_2").alias(f"feed_{c}") for c in FIELDS],
-                F.when(F.col("tier") == 0, F.lit("exact")).otherwise(F.lit("tolerant")).alias("match_tier"),
-                F.col("gap").alias("amount_gap")]
-    if not rounds:
-        return edges.select(*out_cols).filter(F.lit(False))
-    accepted = reduce(DataFrame.unionByName, rounds)
-    chosen = edges.join(accepted, ["v1", "v2"])
-    copies = F.explode(F.sequence(F.lit(1), F.col("k").cast("int")))
-    return chosen.withColumn("_copy", copies).select(*out_cols)
+    accepted = reduce(DataFrame.unionByName, rounds) if rounds else edges.select("v1", "v2", F.lit(0).alias("k")).limit(0)
+    columns = [*GROUP, *[f"{c}_{k}" for k in (1, 2) for c in VERSION], "k"]
+    # Without a rival on either side, a candidate needs no round.
+    agree = F.coalesce(pair_condition(tolerance_pct), F.lit(False))
+    copies = F.when(agree, F.least("n_1", "n_2")).otherwise(F.lit(0))
+    parts = [settled.filter(agree).withColumn("k", copies).select(*columns), edges.join(accepted, ["v1", "v2"]).select(*columns)]
+    if keep_open:
+        alone = [settled.withColumn("k", F.col(f"n_{k}") - copies).select(*GROUP, *[f"{c}_{k}" for c in VERSION], "k")
+                 .unionByName(_not_taken(contested, accepted, k)) for k in (1, 2)]
+        parts += [part.filter("k > 0") for part in alone]
+    pairs = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    field = lambda c, k: F.col(f"{c}_{k}") if c in VERSION else F.when(F.col(f"amount_{k}").isNotNull(), F.col(c))
+    tier = F.when(F.col("amount_1") == F.col("amount_2"), "exact").when(F.col("amount_1") != F.col("amount_2"), "tolerant")
+    return (pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("k").cast("int"))))
+            .select("id", *[field(c, k).alias(f"{side}_{c}") for k, side in ((1, "ledger"), (2, "feed")) for c in FIELDS],
+                    tier.alias("match_tier"), F.abs(F.col("amount_1") - F.col("amount_2")).alias("amount_gap")))
 
 
 SWEEP_DAY_SHIFTS = (0, 1, 2, 3)

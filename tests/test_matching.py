@@ -228,6 +228,21 @@ def test_one_to_one_assignment_on_stored_tables(spark, request, folder):
     assert counted == _greedy_on_rows(_staged_rows(folder))
 
 
+def test_only_candidates_with_rivals_take_part_in_rounds(spark, monkeypatch):
+    """Of four ledger rows that have candidates, two compete for one feed row."""
+    day = dt.datetime(2024, 5, 1)
+    ledger = [(i, 7, "a", day, _d(amount)) for i, amount in [(1, 10), (1, 10), (2, 100), (3, 50), (3, 52), (4, 8)]]
+    fed = [(i, 7, "a", day, _d(amount)) for i, amount in [(1, 10), (2, 95), (3, 51.5), (5, 8)]]
+    staged = reconcile.stage_sources({k: spark.createDataFrame(rows, SCHEMA) for k, rows in ((1, ledger), (2, fed))})
+    in_rounds, rounds = [], matching.assignment_rounds
+    monkeypatch.setattr(matching, "assignment_rounds", lambda edges: in_rounds.extend(edges.collect()) or rounds(edges))
+    got = Counter((r.id, r.ledger_amount, r.feed_amount, r.match_tier)
+                  for r in matching.assign_one_to_one(staged, 10, keep_open=True).collect())
+    assert got == Counter([(1, _d(10), _d(10), "exact"), (1, _d(10), None, None), (2, _d(100), _d(95), "tolerant"),
+                           (3, _d(52), _d(51.5), "tolerant"), (3, _d(50), None, None), (4, _d(8), None, None), (5, None, _d(8), None)])
+    assert sorted((r.id, r.amount_1) for r in in_rounds) == [(3, _d(50)), (3, _d(52))]
+
+
 def test_versions_are_stored_without_fingerprints(spark):
     versions = reconcile.staged_versions(_staged(spark))
     assert "hash_val" not in spark.read.parquet(*versions.inputFiles()).columns
