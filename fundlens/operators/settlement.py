@@ -66,11 +66,15 @@ def _by_fingerprint(left: DataFrame) -> DataFrame:
 
 def settle(staged: DataFrame, tolerance_pct=reconcile.DEFAULT_TOLERANCE_PCT) -> DataFrame:
     """Every staged row in exactly one output row, paired with its counterpart or alone with status ``open``."""
-    staged = storage.store(staged, "staged")
-    row = lambda side: F.struct("id", *[F.col(f"{side}_{c}").alias(c) for c in RECON_COLUMNS[1:]])
-    paired = storage.store(matching.assign_one_to_one(staged, tolerance_pct).select(
-        F.col("match_tier").alias("status"), row("ledger").alias("ledger"), row("feed").alias("feed")), "paired")
-    left = _left_over(reconcile.staged_versions(staged), paired)
+    assigned = matching.assign_one_to_one(staged, tolerance_pct, keep_open=True)
+    side = lambda name: F.struct("id", *[F.col(f"{name}_{c}").alias(c) for c in RECON_COLUMNS[1:]])
+    paired = assigned.filter("match_tier is not null").select(
+        F.col("match_tier").alias("status"), side("ledger").alias("ledger"), side("feed").alias("feed"))
+    in_ledger = F.col("ledger_amount").isNotNull()
+    alone = assigned.filter("match_tier is null").select(
+        F.when(in_ledger, reconcile.LEDGER_SOURCE).otherwise(reconcile.FEED_SOURCE).alias("adapterid"), "id",
+        *[F.coalesce(f"ledger_{c}", f"feed_{c}").alias(c) for c in RECON_COLUMNS[1:]])
+    left = reconcile.staged_versions(alone)
     fuzzy = storage.store(_fuzzy(left, tolerance_pct), "fuzzy")
     rest = _by_fingerprint(_left_over(left, fuzzy))
     return (paired.unionByName(fuzzy).unionByName(rest)

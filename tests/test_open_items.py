@@ -113,3 +113,13 @@ def test_summaries_answer_any_period(spark, small_dir, tmp_path):
     period = depositor_summaries.depositors_between(daily, dt.date(2024, 3, 2), dt.date(2024, 3, 31))
     rolling = depositor_summaries.depositors_up_to_each_day(daily).filter("day = date'2024-03-31'").drop("day")
     assert period.count() > 0 and period.exceptAll(rolling).count() == 0 and rolling.exceptAll(period).count() == 0
+
+
+def test_settling_stores_no_copy_of_settled_rows(spark, monkeypatch):
+    """Only rows without a partner are looked at again."""
+    stored, versions = [], reconcile.staged_versions
+    monkeypatch.setattr(reconcile, "staged_versions", lambda staged: stored.extend(staged.collect()) or versions(staged))
+    ledger = [(1, 7, "a", 1, "10"), (2, 7, "a", 1, "100"), (3, 7, "z", 9, "1")]
+    settled = settlement.settle(_staged(spark, ledger, [(1, 7, "a", 1, "10"), (2, 7, "a", 1, "95")]))
+    assert Counter(r.status for r in settled.collect()) == {"exact": 1, "tolerant": 1, "open": 1}
+    assert [r.id for r in stored] == [3]
