@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
+
+from pyspark.sql import Row
 
 from fundlens import schemas
 from fundlens.operators import customers
@@ -65,6 +68,17 @@ def test_stalls_are_reported_without_events_and_withdrawn_by_late_ones(spark, tm
     assert arrive([("b", at(days=7))], [("b", at(days=29))]) == [(2, "deposited", 7, 29), (4, "deposited", 4, None)]
 
 
+def test_users_of_a_bucket_share_one_state_and_one_timer():
+    calls = []
+    state = SimpleNamespace(get=lambda: iter(()), put=lambda users: calls.append(len(users)))
+    handle = SimpleNamespace(getListState=lambda *_: state, registerTimer=lambda _: calls.append("timer"))
+    watch = stalls.StallWatch(at(days=30))
+    watch.init(handle)
+    watch.handleInitialState((0,), Row(users=[{"uuid": k, "registered": at()} for k in range(3)]),
+                             SimpleNamespace(getCurrentProcessingTimeInMs=lambda: 0))
+    assert calls == [3, "timer"]
+
+
 def test_one_record_per_user_whatever_the_spelling(spark):
     rows = [(1, at(5), " España"), (1, at(2), "españa\t"), (1, None, "Spain"), (2, None, "b"), (2, at(), "A"),
             (3, None, "  "), (3, None, None), (4, at(), "New   York"), (1, at(5), "Spain"), (1, at(9), "ESPAÑA")]
