@@ -87,3 +87,12 @@ def test_totals_are_refreshed_from_the_staging_of_the_moment(spark, tmp_path, mo
     assert seen == [[10]] and total() == [25]
     (tmp_path / "totals" / "v=999999999999999-unfinished").mkdir()
     assert total() == [25]
+
+
+def test_a_batch_meets_the_ledger_in_one_join(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    spark.createDataFrame(LEDGER, schemas.TRANSACTIONS).write.parquet(path)
+    feed.parse_feed(feed.read_feed_files(spark, _files(tmp_path / "feed"))).write.parquet(str(tmp_path / "lines"))
+    pairs = feed_stream.batch_pairs(spark.read.parquet(path), spark.read.parquet(str(tmp_path / "lines")), 10)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert sorted(r.id for r in pairs.collect()) == [1, 3]
