@@ -113,28 +113,27 @@ def deposit_before_trade(logins: DataFrame, operations: DataFrame, orders: DataF
     Deposits and trades of a login are merged in time order day by day, so a
     login that trades all the time is split over many tasks.  A trade before
     the day's first deposit takes the last one of the days before, of which
-    there is one row per login and day.
+    there is one row per login and day.  Only those rows meet the real logins:
+    joined to them directly, all trades of a login would go to one task.
     """
-    real = A.real_login_names(logins)
-    deposits = (A.deposits(operations).filter("operation_date is not null").join(real, "login", "left_semi")
-                .groupBy("login", F.col("operation_date").alias("at"))
-                .agg(F.sum("amount").cast("decimal(28,4)").alias("deposit_amount")))
-    trades = (orders.filter("order_close_date is not null").join(real, "login", "left_semi")
-              .groupBy("login", F.col("order_close_date").alias("at")).agg(F.count(F.lit(1)).alias("trades")))
-    deposit = F.struct(F.col("at").alias("deposit_at"), "deposit_amount")
-    merged = (deposits.select("login", "at", deposit.alias("deposit"), F.lit(0).cast("long").alias("trades"))
-              .unionByName(trades.withColumn("deposit", F.lit(None)))
-              .withColumn("day", F.to_date("at")))
-    # A deposit comes before the trades of the same second.
-    so_far = Window.partitionBy("login", "day").orderBy("at", "trades").rowsBetween(Window.unboundedPreceding, 0)
+    deposits = A.deposits(operations).selectExpr("login", "operation_date as at", "amount", "false as is_trade")
+    trades = orders.selectExpr("login", "order_close_date as at", "null as amount", "true as is_trade")
+    # Dealt out once, for all windows within a day.
+    merged = (deposits.unionByName(trades).withColumn("day", F.to_date("at")).filter("day is not null")
+              .repartition("login", "day"))
+    amount = F.sum("amount").over(Window.partitionBy("login", "day", "at")).cast("decimal(28,4)")
+    deposit = F.struct(F.col("at").alias("deposit_at"), amount.alias("deposit_amount"))
+    merged = merged.withColumn("deposit", F.when(~F.col("is_trade"), deposit))
     days_before = Window.partitionBy("login").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = (merged.groupBy("login", "day").agg(F.max("deposit").alias("last"))
+               .join(A.real_login_names(logins), "login")
                .select("login", "day", F.last("last", ignorenulls=True).over(days_before).alias("carried")))
-    found = (merged.withColumn("deposit", F.last("deposit", ignorenulls=True).over(so_far)).filter("trades > 0")
+    # By time, not by row: a deposit comes before the trades of the same second.
+    so_far = Window.partitionBy("login", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (merged.withColumn("deposit", F.last("deposit", ignorenulls=True).over(so_far)).filter("is_trade")
              .join(carried, ["login", "day"]).withColumn("deposit", F.coalesce("deposit", "carried")))
-    return (found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("trades"))))
-            .select("login", F.col("at").alias("order_close_date"), "deposit.deposit_at", "deposit.deposit_amount",
-                    seconds_between(F.col("deposit.deposit_at"), F.col("at")).alias("seconds_since")))
+    return found.select("login", F.col("at").alias("order_close_date"), "deposit.deposit_at", "deposit.deposit_amount",
+                        seconds_between(F.col("deposit.deposit_at"), F.col("at")).alias("seconds_since"))
 
 
 # --- What the operators return, as DuckDB SQL, as of 2024-07-01 -----------------------------------

@@ -94,3 +94,29 @@ def test_recent_registrations_do_not_pull_the_curve_down(spark):
     curve = [tuple(r) for r in customers.first_trade_curve(users, logins, orders, START).orderBy("day").collect()]
     assert [row[:4] for row in curve] == [("x", 0, 4, 1), ("x", 2, 2, 1)]
     assert [round(row[4], 9) for row in curve] == [0.25, 0.625]
+
+
+def test_trades_of_one_login_are_dealt_out_by_day(spark):
+    """Also where the logins are too many to be sent to every task."""
+    logins = spark.createDataFrame([(1, "a", "real"), (2, "a", "cent"), (1, "b", "demo"), (1, "c", "real")], schemas.LOGINS)
+    deposits = [("a", at(5), "10"), ("a", at(5), "2.5"), ("a", at(9), None), ("a", at(5, days=2), "7"), ("b", at(), "1")]
+    operations = spark.createDataFrame([("deposit", when, login, amount and Decimal(amount)) for login, when, amount in deposits]
+                                       + [("withdrawal", at(6), "a", Decimal(3)), ("deposit", None, "a", Decimal(4))],
+                                       schemas.OPERATIONS)
+    orders = spark.createDataFrame([("a", at(4)), ("a", at(5)), ("a", at(5)), ("a", at(10)), ("a", at(days=2)), ("a", at(5, days=2)),
+                                    ("a", at(days=9)), ("a", None), ("b", at(5)), ("c", at(5))], schemas.ORDERS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = customers.deposit_before_trade(logins, operations, orders)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = [tuple(r) for r in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    in_time_order = plan[plan.index("Window [last(deposit"):]
+    assert "day#" in in_time_order.split("hashpartitioning(")[1].split(")")[0]
+    first, second = (at(5), Decimal("12.5")), (at(5, days=2), Decimal(7))
+    want = [("a", at(4), None, None, None), ("a", at(5), *first, 0), ("a", at(5), *first, 0), ("a", at(10), at(9), None, 60),
+            ("a", at(days=2), at(9), None, 2 * 86400 - 540), ("a", at(5, days=2), *second, 0),
+            ("a", at(days=9), *second, 7 * 86400 - 300), ("c", at(5), None, None, None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
